@@ -43,7 +43,7 @@ def serial_to_date(serial: Column) -> Column:
 
 def parse_iso_date(text: Column) -> Column:
     """'YYYY-MM-DD' text to DATE; unparsable text becomes null, not an error."""
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def days_since_epoch(d: Column) -> Column:

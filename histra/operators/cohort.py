@@ -180,3 +180,98 @@ def cohort_sizes(keyed: DataFrame, **flag_args) -> DataFrame:
         .groupBy("drug_conviction_history")
         .agg(F.count(F.lit(1)).alias("n_persons"))
     )
+
+
+# Reference SQL (DuckDB) of the cohort queries. The person sums follow the
+# reference rule literally: 0/1 products that are null when a factor is.
+def _labels_sql() -> str:
+    from histra.operators.groom import KEYED_SENTENCES
+
+    return KEYED_SENTENCES + """
+, f AS (
+  SELECT *,
+    CAST(substr(offense_arrest_cd, 1, 1) = 'C' AS INTEGER) AS d,
+    CAST(bdate > DATE '1996-01-01' AS INTEGER) AS a
+  FROM s
+)
+, p AS (
+  SELECT person_id,
+    CASE WHEN count(d * (1 - a)) = count(*) THEN sum(d * (1 - a)) END AS b_sum,
+    CASE WHEN count(d * a) = count(*) THEN count(*) FILTER (WHERE d * a > 0) END AS a_sum
+  FROM f GROUP BY person_id
+)
+, lab AS (
+  SELECT person_id, b_sum, a_sum,
+    CASE WHEN b_sum > 0 AND a_sum = 0 THEN 'before_1996'
+         WHEN b_sum = 0 AND a_sum > 0 THEN 'after_1996'
+         WHEN b_sum > 0 AND a_sum > 0 THEN 'before_after'
+         WHEN b_sum = 0 AND a_sum = 0 THEN 'never' END AS label
+  FROM p
+)
+, hr AS (
+  SELECT f.*, lab.label AS drug_conviction_history
+  FROM f JOIN lab ON f.person_id IS NOT DISTINCT FROM lab.person_id
+  WHERE lab.label IS NOT NULL
+)
+"""
+
+
+HISTORY_ROWS_SQL = _labels_sql() + """
+SELECT source_row, person_id, drug_conviction_history FROM hr
+"""
+
+HISTORY_YEAR_SQL = _labels_sql() + """
+SELECT drug_conviction_history, CAST(year(bdate) AS INTEGER) AS year, grp AS offense_group,
+  offense_arrest_cd, offense_arrest,
+  count(*) AS n_convictions,
+  CASE WHEN count(offense_count) = count(*) THEN CAST(sum(offense_count) AS BIGINT) END AS n_offense_counts,
+  count(DISTINCT (person_id, bdate)) AS n_people
+FROM hr WHERE year(bdate) BETWEEN 1970 AND 2014
+GROUP BY drug_conviction_history, year(bdate), grp, offense_arrest_cd, offense_arrest
+"""
+
+HISTORY_YEAR_PERSONS_SQL = _labels_sql() + """
+SELECT drug_conviction_history, CAST(year(bdate) AS INTEGER) AS year,
+  count(DISTINCT person_id) + max(CASE WHEN person_id IS NULL THEN 1 ELSE 0 END) AS n_persons,
+  count(DISTINCT (person_id, bdate)) AS n_person_dates,
+  count(*) AS n_convictions
+FROM hr WHERE year(bdate) BETWEEN 1970 AND 2014
+GROUP BY drug_conviction_history, year(bdate)
+"""
+
+HISTORY_UNPIVOT_SQL = _labels_sql() + """
+SELECT f.source_row, u.drug_conviction_history, u.value
+FROM f JOIN lab ON f.person_id IS NOT DISTINCT FROM lab.person_id,
+  (SELECT 'before_1996' AS drug_conviction_history, lab.b_sum > 0 AND lab.a_sum = 0 AS value
+   UNION ALL SELECT 'after_1996', lab.b_sum = 0 AND lab.a_sum > 0
+   UNION ALL SELECT 'before_after', lab.b_sum > 0 AND lab.a_sum > 0
+   UNION ALL SELECT 'never', lab.b_sum = 0 AND lab.a_sum = 0) AS u
+"""
+
+COHORT_FLAGS_CHECK_SQL = _labels_sql() + """
+SELECT person_id,
+  CAST(CAST(b_sum > 0 AND a_sum = 0 AS INTEGER) + CAST(b_sum = 0 AND a_sum > 0 AS INTEGER)
+     + CAST(b_sum > 0 AND a_sum > 0 AS INTEGER) + CAST(b_sum = 0 AND a_sum = 0 AS INTEGER) AS INTEGER) AS n_true,
+  CASE WHEN b_sum IS NULL OR a_sum IS NULL THEN 'missing'
+       WHEN (b_sum > 0) OR (a_sum > 0) OR (b_sum = 0 AND a_sum = 0) THEN 'ok' ELSE 'violation' END AS status
+FROM lab
+"""
+
+PERSON_YEAR_FLAGS_SQL = _labels_sql() + """
+, pp AS (
+  SELECT person_id,
+    coalesce(bool_or(coalesce(d = 1, false)), false) AS drug_ever,
+    coalesce(bool_or(coalesce(d = 1 AND a = 1, false)), false) AS drug_after
+  FROM f GROUP BY person_id
+)
+, k AS (SELECT DISTINCT person_id, CAST(year(bdate) AS INTEGER) AS year, grp AS offense_group FROM f)
+SELECT k.person_id, k.year, k.offense_group, pp.drug_ever, pp.drug_after,
+  pp.drug_ever AND NOT pp.drug_after AS drug_before
+FROM k JOIN pp ON k.person_id IS NOT DISTINCT FROM pp.person_id
+"""
+
+CATEGORY_COHORT_COUNTS_SQL = _labels_sql() + """
+SELECT county, grp AS offense_group, count(*) AS n_convictions,
+  count(DISTINCT person_id) + max(CASE WHEN person_id IS NULL THEN 1 ELSE 0 END) AS n_persons
+FROM f GROUP BY county, grp
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histra.functions.nullsafe import distinct_tuples, distinct_with_null, poison_sum
+from histra.functions.nullsafe import distinct_with_null, poison_sum
 
 MAIN_GROUPS = ["A", "B", "C", "D"]
 MAIN_YEARS = (1970, 2014)
@@ -143,22 +143,60 @@ def head_pairs(keyed: DataFrame, n: int = 6) -> DataFrame:
     )
 
 
-def person_date_pairs(keyed: DataFrame) -> DataFrame:
-    """Distinct person-day pairs (helper shared by cohort counts)."""
-    return keyed.select("person_id", "begin_date").distinct()
-
-
-__all__ = [
-    "approx_group_year_people",
-    "conviction_counts",
-    "conviction_frequency",
-    "distinct_tuples",
-    "group_people_single",
-    "group_year_people",
-    "head_pairs",
-    "offense_freq_single",
-    "offense_freq_single_multi",
-    "person_date_pairs",
-    "person_distinct_dates",
-    "single_record_persons",
-]
+
+# Reference SQL (DuckDB) of the frequency tables.
+def _keyed_sql() -> str:
+    from histra.operators.groom import KEYED_SENTENCES
+
+    return KEYED_SENTENCES
+
+
+CONVICTION_FREQUENCY_SQL = """
+SELECT n_convictions, count(*) AS n_people
+FROM (SELECT idnumbercomb, count(*) AS n_convictions FROM sentence_rows GROUP BY idnumbercomb)
+GROUP BY n_convictions
+"""
+
+_SINGLE = _keyed_sql() + """
+, one AS (
+  SELECT person_id, max(offense_count) AS offense_count, max(grp) AS grp
+  FROM s GROUP BY person_id HAVING count(*) = 1
+)
+"""
+
+OFFENSE_FREQ_SINGLE_SQL = _SINGLE + """
+SELECT offense_count AS n_offense_counts, count(*) AS n_people FROM one GROUP BY offense_count
+"""
+
+OFFENSE_FREQ_SINGLE_MULTI_SQL = _SINGLE + """
+SELECT offense_count AS n_offense_counts, count(*) AS n_people FROM one
+WHERE offense_count <> 1 GROUP BY offense_count
+"""
+
+GROUP_PEOPLE_SINGLE_SQL = _SINGLE + """
+SELECT grp AS offense_group,
+  count(DISTINCT person_id) + max(CASE WHEN person_id IS NULL THEN 1 ELSE 0 END) AS n_people,
+  CASE WHEN count(offense_count) = count(*) THEN CAST(sum(offense_count) AS BIGINT) END AS n_offenses
+FROM one GROUP BY grp
+"""
+
+GROUP_YEAR_PEOPLE_SQL = _keyed_sql() + """
+SELECT grp AS offense_group, CAST(year(bdate) AS INTEGER) AS year,
+  count(DISTINCT person_id) + max(CASE WHEN person_id IS NULL THEN 1 ELSE 0 END) AS n_people
+FROM s
+WHERE year(bdate) BETWEEN 1970 AND 2014 AND grp IN ('A', 'B', 'C', 'D')
+GROUP BY grp, year(bdate)
+"""
+
+PERSON_DISTINCT_DATES_SQL = _keyed_sql() + """
+SELECT person_id,
+  count(DISTINCT bdate) + max(CASE WHEN bdate IS NULL THEN 1 ELSE 0 END) AS n_convictions,
+  count(*) AS n_offenses
+FROM s GROUP BY person_id
+"""
+
+HEAD_PAIRS_SQL = """
+SELECT idnumbercomb AS person_id, count(*) AS n_convictions
+FROM sentence_rows WHERE idnumbercomb IS NOT NULL
+GROUP BY idnumbercomb ORDER BY idnumbercomb LIMIT 6
+"""

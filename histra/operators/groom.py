@@ -136,3 +136,45 @@ def groom_roster(roster: DataFrame, sentinel: _dt.date = SENTINEL) -> DataFrame:
 def discharge_dates(raw: DataFrame) -> DataFrame:
     """Spreadsheet day numbers of the discharge column as dates."""
     return raw.select("source_row", dates.serial_to_date(F.col("actual_dschrg_dt")).alias("discharge_date"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests as an
+# independent statement of each result. KEYED_SENTENCES is the shared
+# preamble: UTC day of begin_date with the sentinel as null, first character
+# of the code as group.
+KEYED_SENTENCES = """
+WITH s AS (
+  SELECT *,
+    idnumbercomb AS person_id,
+    CASE WHEN epoch_us(begin_date) = -5364662400000000 THEN NULL
+         ELSE DATE '1970-01-01' + CAST(floor(epoch_us(begin_date) / 86400000000.0) AS INTEGER)
+    END AS bdate,
+    CASE WHEN length(offense_arrest_cd) > 0 THEN substr(offense_arrest_cd, 1, 1) END AS grp
+  FROM sentence_rows
+)
+"""
+
+DERIVE_KEYS_SQL = KEYED_SENTENCES + """
+SELECT source_row,
+  coalesce(CAST(person_id AS VARCHAR), 'NA') || '-' || coalesce(offense_arrest_cd, 'NA') AS conviction_id,
+  CAST(year(bdate) AS INTEGER) AS year,
+  CAST(month(bdate) AS INTEGER) AS month,
+  grp AS offense_group
+FROM s
+"""
+
+SERIAL_DATES_SQL = """
+SELECT source_row, DATE '1899-12-30' + actual_dschrg_dt AS discharge_date FROM sentence_rows
+"""
+
+GROOM_SENTINEL_SQL = """
+SELECT source_row,
+  CASE WHEN epoch_us(begin_date) = -5364662400000000 THEN NULL ELSE begin_date END AS begin_date,
+  nullif(offense_begin_date, '1800-01-01') AS offense_begin_date,
+  CASE WHEN epoch_us(parole_eligibility_date) = -5364662400000000 THEN NULL
+       ELSE parole_eligibility_date END AS parole_eligibility_date,
+  CASE WHEN epoch_us(tentative_release_date) = -5364662400000000 THEN NULL
+       ELSE tentative_release_date END AS tentative_release_date,
+  actual_dschrg_dt
+FROM sentence_rows
+"""

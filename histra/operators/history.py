@@ -129,3 +129,37 @@ def timeline_columns(timeline: DataFrame, extra: list[str] | None = None) -> Dat
         F.col("days_since_previous").cast("int"),
     ]
     return timeline.select(*cols)
+
+
+# Reference SQL (DuckDB) of the timeline and person totals; see
+# histra.operators.groom.KEYED_SENTENCES for the shared preamble.
+def _keyed_sql() -> str:
+    from histra.operators.groom import KEYED_SENTENCES
+
+    return KEYED_SENTENCES
+
+
+CONVICTION_TIMELINE_SQL = _keyed_sql() + """
+, f AS (
+  SELECT *, substr(offense_arrest_cd, 1, 1) = 'C' AS drug, bdate > DATE '1996-01-01' AS aft FROM s
+)
+SELECT source_row, person_id, bdate AS begin_date, offense_arrest_cd,
+  CAST(row_number() OVER w AS INTEGER) AS conviction_order,
+  count(*) OVER (PARTITION BY person_id) AS total_n_convictions,
+  drug AS drug_related,
+  CASE WHEN drug IS NOT NULL THEN count(drug) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END
+    AS drug_order,
+  aft AS after_1996,
+  CAST(bdate - lag(bdate) OVER w AS INTEGER) AS days_since_previous
+FROM f
+WINDOW w AS (PARTITION BY person_id ORDER BY bdate ASC NULLS LAST, offense_arrest_cd ASC NULLS LAST, source_row)
+"""
+
+PERSON_TOTALS_SQL = """
+SELECT source_row, idnumbercomb AS person_id,
+  count(*) OVER p AS total_n_convictions,
+  CASE WHEN count(offense_count) OVER p = count(*) OVER p THEN CAST(sum(offense_count) OVER p AS BIGINT) END
+    AS total_n_offenses
+FROM sentence_rows
+WINDOW p AS (PARTITION BY idnumbercomb)
+"""

@@ -94,3 +94,37 @@ def all_levels(flagged: DataFrame) -> DataFrame:
         .otherwise(4)
     )
     return agg.select(level.cast("int").alias("level"), p, d, g, *MEASURES)
+
+
+# Reference SQL (DuckDB) of the four levels and their union.
+def _level_sql(keys: list[str], level: int | None = None) -> str:
+    from histra.operators.groom import KEYED_SENTENCES
+
+    cols = {"person_id": "person_id", "begin_date": "bdate", "offense_group": "grp"}
+    sel = ", ".join(f"{cols[k]} AS {k}" for k in keys)
+    grp = ", ".join(cols[k] for k in keys)
+    return KEYED_SENTENCES + f"""
+, f AS (SELECT *, substr(offense_arrest_cd, 1, 1) = 'C' AS drug, bdate > DATE '1996-01-01' AS aft FROM s)
+SELECT {sel},
+  CASE WHEN count(offense_count) = count(*) THEN CAST(sum(offense_count) AS BIGINT) END AS n_offense_counts,
+  count(*) AS n_convictions,
+  count(*) FILTER (WHERE drug) AS n_drug_related,
+  count(*) FILTER (WHERE aft) AS n_after_1996,
+  count(*) FILTER (WHERE drug AND aft) AS n_drug_related_after_1996
+FROM f GROUP BY {grp}
+"""
+
+
+AGG_PERSON_DATE_GROUP_SQL = _level_sql(LEVEL_KEYS[1])
+AGG_PERSON_DATE_SQL = _level_sql(LEVEL_KEYS[2])
+AGG_PERSON_GROUP_SQL = _level_sql(LEVEL_KEYS[3])
+AGG_PERSON_SQL = _level_sql(LEVEL_KEYS[4])
+
+AGG_ALL_LEVELS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT {lvl} AS level, person_id,
+  {"begin_date" if "begin_date" in LEVEL_KEYS[lvl] else "CAST(NULL AS DATE) AS begin_date"},
+  {"offense_group" if "offense_group" in LEVEL_KEYS[lvl] else "CAST(NULL AS VARCHAR) AS offense_group"},
+  n_offense_counts, n_convictions, n_drug_related, n_after_1996, n_drug_related_after_1996
+FROM ({_level_sql(LEVEL_KEYS[lvl])})"""
+    for lvl in (1, 2, 3, 4)
+)

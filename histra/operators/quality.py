@@ -314,3 +314,77 @@ def table_shape(name: str, df: DataFrame) -> DataFrame:
         F.lit(n_cols).cast("int").alias("n_columns"),
         F.coalesce(F.col("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
     )
+
+
+# Reference SQL (DuckDB) of the profiles and checks.
+_SENTINEL_US = "-5364662400000000"
+
+SHADOW_SQL = f"""
+SELECT source_row,
+  CASE WHEN idnumbercomb IS NULL THEN 'NA' ELSE '!NA' END AS idnumbercomb_NA,
+  CASE WHEN begin_date IS NULL OR epoch_us(begin_date) = {_SENTINEL_US} THEN 'NA' ELSE '!NA' END AS begin_date_NA,
+  CASE WHEN offense_arrest_cd IS NULL THEN 'NA' ELSE '!NA' END AS offense_arrest_cd_NA,
+  CASE WHEN offense_count IS NULL THEN 'NA' ELSE '!NA' END AS offense_count_NA
+FROM sentence_rows
+"""
+
+COMISSING_SQL = f"""
+WITH p AS (
+  SELECT idnumbercomb IS NULL AS person_missing,
+    (begin_date IS NULL OR epoch_us(begin_date) = {_SENTINEL_US}) AS date_missing,
+    offense_arrest_cd IS NULL AS code_missing, offense_count IS NULL AS count_missing
+  FROM sentence_rows
+)
+SELECT person_missing, date_missing, code_missing, count_missing, count(*) AS n_rows,
+  CAST(CAST(person_missing AS INTEGER) + CAST(date_missing AS INTEGER) + CAST(code_missing AS INTEGER)
+       + CAST(count_missing AS INTEGER) AS INTEGER) AS n_missing_vars
+FROM p GROUP BY ALL
+"""
+
+VALIDATE_IDS_SQL = """
+SELECT count(*) AS n_rows,
+  count(*) FILTER (WHERE subject_id IS NULL) AS n_null,
+  count(*) FILTER (WHERE subject_id <= 0) AS n_nonpositive,
+  count(*) - count(DISTINCT subject_id) - count(*) FILTER (WHERE subject_id IS NULL) AS n_duplicate,
+  (count(*) FILTER (WHERE subject_id IS NULL) = 0 AND count(*) FILTER (WHERE subject_id <= 0) = 0
+   AND count(*) - count(DISTINCT subject_id) - count(*) FILTER (WHERE subject_id IS NULL) = 0) AS passed
+FROM study_subjects
+"""
+
+INGEST_CHECK_SENTENCES_SQL = f"""
+WITH r AS (
+  SELECT source_row, concat_ws(',',
+    CASE WHEN idnumbercomb IS NULL THEN 'person_missing' END,
+    CASE WHEN begin_date IS NULL OR epoch_us(begin_date) = {_SENTINEL_US} THEN 'date_missing' END,
+    CASE WHEN begin_date > recorded_at THEN 'date_after_record' END,
+    CASE WHEN offense_arrest_cd IS NULL OR NOT regexp_full_match(offense_arrest_cd, '[A-Z][0-9]{{2}}')
+         THEN 'code_invalid' END,
+    CASE WHEN offense_count IS NULL OR offense_count < 1 THEN 'count_invalid' END) AS reasons
+  FROM sentence_rows
+)
+SELECT source_row, reasons FROM r WHERE reasons <> ''
+"""
+
+
+def column_cardinality_sql(columns: list[str]) -> str:
+    """Distinct values per column, null counting as one value."""
+    parts = [
+        f"SELECT '{c}' AS variable, count(DISTINCT \"{c}\") + max(CASE WHEN \"{c}\" IS NULL THEN 1 ELSE 0 END)"
+        f" AS n_distinct FROM sentence_rows"
+        for c in columns
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _sentence_columns() -> list[str]:
+    from histra.sources.schemas import SENTENCE_ROWS
+
+    return [f.name for f in SENTENCE_ROWS.fields]
+
+
+COLUMN_CARDINALITY_SQL = column_cardinality_sql(_sentence_columns())
+
+DEDUPE_SENTENCE_ROWS_SQL = (
+    "SELECT min(source_row) AS source_row, count(*) AS n_copies FROM sentence_rows GROUP BY "
+    + ", ".join(f'"{c}"' for c in _sentence_columns() if c != "source_row")
+)

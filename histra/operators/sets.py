@@ -89,3 +89,52 @@ def id_union(a: DataFrame, b: DataFrame, name_a: str = "in_sentences", name_b: s
     """Every distinct id of either set and where it occurs."""
     m = membership({"a": a, "b": b}, value="id_number")
     return m.select("id_number", F.col("in_a").alias(name_a), F.col("in_b").alias(name_b))
+
+
+# Reference SQL (DuckDB) of the set queries.
+VENN_TWO_SQL = """
+WITH a AS (SELECT DISTINCT id_number FROM sentence_rows),
+     b AS (SELECT DISTINCT id_number FROM inmate_roster),
+     c AS (
+       SELECT (SELECT count(*) FROM a) AS n_a, (SELECT count(*) FROM b) AS n_b,
+              (SELECT count(*) FROM (SELECT id_number FROM a INTERSECT SELECT id_number FROM b)) AS n_both,
+              (SELECT count(*) FROM (SELECT id_number FROM a UNION SELECT id_number FROM b)) AS n_total)
+SELECT n_a, n_b, n_both, n_total,
+  100.0 * (n_a - n_both) / n_total AS pct_a_only,
+  100.0 * (n_b - n_both) / n_total AS pct_b_only,
+  100.0 * n_both / n_total AS pct_both
+FROM c
+"""
+
+
+def _person_sets_sql() -> str:
+    from histra.operators.groom import KEYED_SENTENCES
+
+    return KEYED_SENTENCES + """
+, m AS (
+  SELECT person_id,
+    coalesce(bool_or(substr(offense_arrest_cd, 1, 1) = 'C'), false) AS in_a,
+    coalesce(bool_or(bdate > DATE '1996-01-01'), false) AS in_b,
+    count(*) >= 2 AS in_c
+  FROM s GROUP BY person_id
+)
+"""
+
+
+VENN_THREE_SQL = _person_sets_sql() + """
+SELECT count(*) FILTER (WHERE in_a) AS n_a, count(*) FILTER (WHERE in_b) AS n_b,
+  count(*) FILTER (WHERE in_c) AS n_c, count(*) FILTER (WHERE in_a AND in_b) AS n_ab,
+  count(*) FILTER (WHERE in_a AND in_c) AS n_ac, count(*) FILTER (WHERE in_b AND in_c) AS n_bc,
+  count(*) FILTER (WHERE in_a AND in_b AND in_c) AS n_abc
+FROM m
+"""
+
+SET_DIFFERENCE_SQL = _person_sets_sql() + """
+SELECT person_id FROM m WHERE in_c AND NOT in_a AND NOT in_b
+"""
+
+SET_UNION_SQL = """
+SELECT id_number, bool_or(src = 'a') AS in_sentences, bool_or(src = 'b') AS in_roster
+FROM (SELECT id_number, 'a' AS src FROM sentence_rows UNION ALL SELECT id_number, 'b' FROM inmate_roster)
+GROUP BY id_number
+"""

@@ -300,3 +300,22 @@ def subject_smooth(
             fit = (swy - slope * swx) / sw + slope * x0
         out.append((i + 1, float(x0), float(fit), int(total)))
     return spark.createDataFrame(out, "point int, x double, smooth double, n_points bigint")
+
+
+# Reference SQL (DuckDB) of the per-subject trend and the age histogram.
+SUBJECT_TREND_SQL = """
+SELECT subject_id,
+  CASE WHEN max(fu_year) > min(fu_year) THEN regr_slope(metric, fu_year) END AS slope,
+  CASE WHEN max(fu_year) > min(fu_year) THEN regr_intercept(metric, fu_year) END AS intercept,
+  count(*) AS n_points
+FROM visit_waves WHERE metric IS NOT NULL GROUP BY subject_id
+"""
+
+MISSING_HIST_SQL = """
+WITH b AS (
+  SELECT CAST(floor(age_at_visit / 5.0) * 5 AS DOUBLE) AS bin_start,
+    CASE WHEN metric IS NULL THEN 'NA' ELSE '!NA' END AS metric_na
+  FROM visit_waves
+), c AS (SELECT bin_start, metric_na, count(*) AS n FROM b GROUP BY ALL)
+SELECT bin_start, metric_na, n, n / (5.0 * sum(n) OVER (PARTITION BY metric_na)) AS density FROM c
+"""

@@ -25,6 +25,7 @@ from histra.operators import (
     sets,
     trend,
 )
+from histra.plans import stages
 from histra.sources import tables
 
 
@@ -618,3 +619,43 @@ def glm_vcov_ci(spark: SparkSession, root: str) -> DataFrame:
         glm.vcov_ci(fit), "term_a string, term_b string, covariance double, ci_low double, ci_high double"
     )
 
+
+
+# ---------------------------------------------------------------- stages
+
+
+def greet_sentences(spark: SparkSession, root: str) -> DataFrame:
+    """Stage one into a fresh run folder; the groomed sentences returned."""
+    out = tables.new_run_folder(spark, "greet")
+    stages.greet_sentences(spark, root, out)
+    return stages.greeted_sentences(spark, out)
+
+
+def aggregate_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Stages one and two; the conviction-level rows returned."""
+    work = tables.new_run_folder(spark, "aggregate")
+    stages.greet_sentences(spark, root, f"{work}/groomed")
+    stages.aggregate_levels(spark, f"{work}/groomed", f"{work}/aggregated")
+    return stages.conviction_rows(spark, f"{work}/aggregated")
+
+
+def cohort_report(spark: SparkSession, root: str) -> DataFrame:
+    """All three stages; the cohort roll-up returned."""
+    return stages.run_stages(spark, root, tables.new_run_folder(spark, "cohort_report"))
+
+
+def run_stages(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Restartable three-stage run under ``work`` (a fresh folder by default)."""
+    return stages.run_stages(spark, root, work or tables.new_run_folder(spark, "run_stages"))
+
+
+def history_exploration(spark: SparkSession, root: str) -> DataFrame:
+    """Exploration tables written; people per group and year returned."""
+    out = tables.new_run_folder(spark, "exploration")
+    stages.history_exploration(spark, root, out)
+    return tables.read_table(spark, out, "group_year_people")
+
+
+def codebook_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned codebook written as CSV and read back."""
+    return stages.codebook_csv_roundtrip(spark, root, tables.new_run_folder(spark, "codebook_csv"))
