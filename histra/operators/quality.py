@@ -158,22 +158,37 @@ def column_cardinality(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_column_cardinality(df: DataFrame, rsd: float = 0.01, exact_below: int = 400) -> DataFrame:
+def long_values(df: DataFrame) -> DataFrame:
+    """(variable, value) per cell: every column's values as text in one
+    column, so one grouped aggregate covers all columns."""
+    cells = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).cast("string").alias("value")) for c in df.columns])
+    )
+    return df.select(cells.alias("_c")).select("_c.variable", "_c.value")
+
+
+def approx_column_cardinality(df: DataFrame, rsd: float = 0.015, exact_below: int = 400) -> DataFrame:
     """Approximate distinct non-null values per column.
 
-    One pass of HyperLogLog++ sketches; columns estimated below
+    The table is read once in long form and one HyperLogLog++ sketch per
+    column is built by a grouped partial aggregation (a sketch per column
+    in a single wide buffer would make the aggregation buffer, and its
+    generated code, grow with the column count). Columns estimated below
     ``exact_below`` are then counted exactly, which is cheap because they
-    have few values. Only the per-column estimates (one row) reach the
-    Spark driver.
+    have few values.
     """
-    est = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in df.columns]).first().asDict()
-    small = [c for c, v in est.items() if v < exact_below]
-    exact = {}
-    if small:
-        exact = df.agg(*[F.count_distinct(c).alias(c) for c in small]).first().asDict()
-    rows = [(c, int(exact.get(c, est[c]))) for c in df.columns]
-    spark = df.sparkSession
-    return spark.createDataFrame(rows, "variable string, approx_distinct bigint")
+    long = long_values(df)
+    est = long.groupBy("variable").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+    small = est.where(F.col("approx_distinct") < exact_below).select("variable")
+    exact = (
+        long.join(F.broadcast(small), "variable", "left_semi")
+        .groupBy("variable")
+        .agg(F.count_distinct("value").alias("exact_distinct"))
+    )
+    return est.join(exact, "variable", "left").select(
+        "variable",
+        F.coalesce(F.col("exact_distinct"), F.col("approx_distinct")).cast("bigint").alias("approx_distinct"),
+    )
 
 
 def data_dictionary(df: DataFrame, codebook: DataFrame) -> DataFrame:
