@@ -65,11 +65,91 @@ def attach_person_totals(keyed: DataFrame) -> DataFrame:
     return keyed.join(totals, keyed["person_id"].eqNullSafe(totals["_p"]), "inner").drop("_p")
 
 
+def _null_safe_key(c: str) -> list[Column]:
+    """A nullable key as two non-null columns (value or stand-in, is-null
+    flag), so equi-joins and partitioning on it keep nulls as one group."""
+    return [
+        F.coalesce(F.col(c), F.lit(_NULL_STANDIN[c])).alias(f"_{c}_v"),
+        F.col(c).isNull().alias(f"_{c}_n"),
+    ]
+
+
+# Stand-ins used only together with an is-null flag, never alone.
+_NULL_STANDIN = {"person_id": 0, "begin_date": _dt.date(1970, 1, 1)}
+_DAY_KEYS = ["_person_id_v", "_person_id_n", "_begin_date_v", "_begin_date_n"]
+
+
 def conviction_timeline(
     keyed: DataFrame, flag_group: str = FLAG_GROUP, cutoff: _dt.date = CUTOFF
 ) -> DataFrame:
     """Per-record history measures.
 
+    conviction_order: 1..n in history order; total_n_convictions: n;
+    drug_related: flagged group (null for a null code); drug_order: running
+    count of records with a known drug flag, null where it is unknown;
+    after_1996: strictly after the cut-off (null for a null day);
+    days_since_previous: days from the previous record of the person.
+
+    The order is split in two levels so that no task holds a whole person:
+    records are windowed per (person, day) -- a person's days spread over
+    many tasks -- and a per-(person, day) summary, at most one row per
+    calendar day of a person's history, carries what earlier days
+    contribute (rows before, known drug flags before, the previous day).
+    Rows and summary share the same (person, day) partitioning, so the
+    rows are shuffled once, as with a single per-person window.
+    """
+    drug = drug_flag(F.col("offense_arrest_cd"), flag_group)
+    base = keyed.withColumns(
+        {"drug_related": drug, "after_1996": after_flag(F.col("begin_date"), cutoff)}
+    ).select("*", *_null_safe_key("person_id"), *_null_safe_key("begin_date"))
+
+    days = base.groupBy(*_DAY_KEYS).agg(
+        F.count(F.lit(1)).alias("_day_rows"), F.count("drug_related").alias("_day_drug")
+    )
+    person = Window.partitionBy("_person_id_v", "_person_id_n")
+    by_day = person.orderBy(F.col("_begin_date_n").asc(), F.col("_begin_date_v").asc())
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(
+        *_DAY_KEYS,
+        F.coalesce(F.sum("_day_rows").over(before), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("_day_drug").over(before), F.lit(0)).alias("_drug_before"),
+        F.sum("_day_rows").over(person).alias("total_n_convictions"),
+        F.lag(F.when(~F.col("_begin_date_n"), F.col("_begin_date_v"))).over(by_day).alias("_prev_day"),
+    )
+
+    in_day = Window.partitionBy(*_DAY_KEYS).orderBy(
+        F.col("offense_arrest_cd").asc_nulls_last(), F.col("source_row").asc()
+    )
+    running = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = base.withColumns(
+        {
+            "_pos": F.row_number().over(in_day),
+            "_drug_run": F.count("drug_related").over(running),
+        }
+    )
+    joined = rows.join(days, _DAY_KEYS, "inner")
+    gap = F.when(
+        F.col("_pos") == 1, F.datediff(F.col("begin_date"), F.col("_prev_day"))
+    ).otherwise(F.datediff(F.col("begin_date"), F.col("begin_date")))
+    return joined.withColumns(
+        {
+            "conviction_order": F.col("_rows_before") + F.col("_pos"),
+            "drug_order": F.when(
+                F.col("drug_related").isNotNull(), F.col("_drug_before") + F.col("_drug_run")
+            ),
+            "days_since_previous": gap,
+        }
+    ).drop(*_DAY_KEYS, "_pos", "_drug_run", "_rows_before", "_drug_before", "_prev_day")
+
+
+def conviction_timeline_person_window(
+    keyed: DataFrame, flag_group: str = FLAG_GROUP, cutoff: _dt.date = CUTOFF
+) -> DataFrame:
+    """Per-record history measures with one window over each whole person.
+
+    Same result as :func:`conviction_timeline`; kept as the plain statement
+    of the rules (one exchange, but a person is one task).
+
     conviction_order: 1..n in history order; total_n_convictions: n;
     drug_related: flagged group (null for a null code); drug_order: running
     count of records with a known drug flag, null where it is unknown;

@@ -108,3 +108,13 @@ def test_missing_counts(spark):
     assert sum(patterns.values()) == 11
     incomplete = sum(n for p, n in patterns.items() if any(p))
     assert incomplete == 4
+
+
+def test_two_level_timeline_equals_person_window(spark, data_dir):
+    from histra.sources import tables
+
+    for root in (f"{data_dir}/odd", f"{data_dir}/sf0.001"):
+        keyed = groom.sentence_keys(tables.read_raw(spark, root, "sentence_rows"))
+        a = history.timeline_columns(history.conviction_timeline(keyed))
+        b = history.timeline_columns(history.conviction_timeline_person_window(keyed))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
