@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from histra.functions import text
-from histra.functions.nullsafe import distinct_with_null
 from histra.operators.groom import SENTINEL, person_day
 
 # The key variables of a sentence record and the names of their markers.
@@ -152,21 +151,38 @@ def comissing_clustered(raw: DataFrame, sentinel: _dt.date = SENTINEL) -> DataFr
 
 def column_cardinality(df: DataFrame) -> DataFrame:
     """Exact distinct values per column, a null counting as one value."""
-    one = df.agg(*[distinct_with_null(c).alias(c) for c in df.columns])
-    return one.unpivot([], df.columns, "variable", "n_distinct").select(
-        "variable", F.col("n_distinct").cast("bigint")
-    )
+    return value_profile(df).select("variable", F.col("n_distinct").cast("bigint"))
+
+
+def _as_text(df: DataFrame, c: str) -> Column:
+    """Injective text form of a cell: timestamps as epoch microseconds (a
+    local-time rendering could merge two instants), other types as cast."""
+    from pyspark.sql import types as T
+
+    if isinstance(df.schema[c].dataType, T.TimestampType):
+        return F.unix_micros(F.col(c)).cast("string")
+    return F.col(c).cast("string")
 
 
 def long_values(df: DataFrame) -> DataFrame:
     """(variable, value) per cell: every column's values as text in one
     column, so one grouped aggregate covers all columns."""
     cells = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).cast("string").alias("value")) for c in df.columns])
+        F.array(*[F.struct(F.lit(c).alias("variable"), _as_text(df, c).alias("value")) for c in df.columns])
     )
     return df.select(cells.alias("_c")).select("_c.variable", "_c.value")
 
 
+def value_profile(df: DataFrame) -> DataFrame:
+    """Per column: distinct values (null counted as one value when present)
+    and null cells, from one two-phase aggregation over the long form."""
+    per_value = long_values(df).groupBy("variable", "value").agg(F.count(F.lit(1)).alias("_n"))
+    return per_value.groupBy("variable").agg(
+        F.count(F.lit(1)).alias("n_distinct"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).alias("n_missing"),
+    )
+
+
 def approx_column_cardinality(df: DataFrame, rsd: float = 0.015, exact_below: int = 400) -> DataFrame:
     """Approximate distinct non-null values per column.
 
@@ -204,23 +220,9 @@ def data_dictionary(df: DataFrame, codebook: DataFrame) -> DataFrame:
     first_desc = clean.groupBy("variable").agg(
         F.min_by("description", "field_name").alias("description")
     )
-    stats = df.agg(
-        *[distinct_with_null(c).alias(f"d_{c}") for c in df.columns],
-        *[F.count_if(F.col(c).isNull()).alias(f"m_{c}") for c in df.columns],
-    )
-    stack = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("variable"),
-                    F.col(f"d_{c}").cast("bigint").alias("n_distinct"),
-                    F.col(f"m_{c}").cast("bigint").alias("n_missing"),
-                )
-                for c in df.columns
-            ]
-        )
+    per_col = value_profile(df).select(
+        "variable", F.col("n_distinct").cast("bigint"), F.col("n_missing").cast("bigint")
     )
-    per_col = stats.select(stack.alias("s")).select("s.*")
     return (
         types.join(F.broadcast(first_desc), "variable", "left")
         .join(per_col, "variable", "inner")
