@@ -56,6 +56,4 @@ PAIRS = [
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
 def test_matches_sql(spark, data_dir, job, sql, which):
     root = f"{data_dir}/{which}"
-    if job is jobs.validate_ids and which == "odd":
-        pytest.skip("the odd copy repeats subject ids on purpose; see test_validate_ids_fails")
     assert_same(job(spark, root), duck(root), sql, digits=8)
