@@ -279,6 +279,9 @@ class LogitFit:
 
     @property
     def aicc(self) -> float:
+        # undefined unless at least two residual degrees of freedom remain
+        if self.n - self.k - 1 <= 0:
+            return float("nan")
         return self.aic + 2 * self.k * (self.k + 1) / (self.n - self.k - 1)
 
 
@@ -459,7 +462,8 @@ def null_deviance_binomial(y_mean: float, n: int) -> float:
 
 
 def rank_models(fits: list[LogitFit], keep: int = 100) -> list[tuple[int, LogitFit]]:
-    """Converged fits ranked by AICc (ties by formula), best ``keep`` kept."""
-    ok = [f for f in fits if f.converged]
+    """Converged fits with a defined AICc ranked by it (ties by formula), best
+    ``keep`` kept."""
+    ok = [f for f in fits if f.converged and math.isfinite(f.aicc)]
     ok.sort(key=lambda f: (f.aicc, f.formula))
     return list(enumerate(ok[:keep], start=1))
