@@ -5,11 +5,11 @@ ascending, nulls last, codes in code-point order), then by the source row
 id, which makes the order total and therefore reproducible: Spark has no
 stable sort, so ties must be broken by an explicit key.
 
-All window expressions share one partitioning and one ordering, so the plan
-has a single exchange on ``person_id`` and a single sort for all of them.
-Jobs that need only person totals (no order) do not use a window: they use
-a partial aggregation joined back, which adaptive execution can split when
-one person holds a large share of the rows.
+The numbering is split into levels (runs of records inside a day, days
+inside a person) so that neither a person nor a single day with a large
+share of the rows becomes one task. Jobs that need only person totals (no
+order) do not use a window: they use a partial aggregation joined back,
+which adaptive execution can split when one person holds many rows.
 """
 
 from __future__ import annotations
@@ -75,12 +75,21 @@ def _null_safe_key(c: str) -> list[Column]:
 
 
 # Stand-ins used only together with an is-null flag, never alone.
-_NULL_STANDIN = {"person_id": 0, "begin_date": _dt.date(1970, 1, 1)}
-_DAY_KEYS = ["_person_id_v", "_person_id_n", "_begin_date_v", "_begin_date_n"]
+_NULL_STANDIN = {"person_id": 0, "begin_date": _dt.date(1970, 1, 1), "offense_arrest_cd": ""}
+_PERSON_KEYS = ["_person_id_v", "_person_id_n"]
+_DAY_KEYS = _PERSON_KEYS + ["_begin_date_v", "_begin_date_n"]
+_RUN_KEYS = _DAY_KEYS + ["_offense_arrest_cd_n", "_offense_arrest_cd_v", "_block"]
+
+# Upper bound on the rows of one run: the innermost window holds at most
+# this many records, however many share a person, day and offense code.
+RUN_ROWS = 1 << 20
 
 
 def conviction_timeline(
-    keyed: DataFrame, flag_group: str = FLAG_GROUP, cutoff: _dt.date = CUTOFF
+    keyed: DataFrame,
+    flag_group: str = FLAG_GROUP,
+    cutoff: _dt.date = CUTOFF,
+    run_rows: int = RUN_ROWS,
 ) -> DataFrame:
     """Per-record history measures.
 
@@ -90,23 +99,55 @@ def conviction_timeline(
     after_1996: strictly after the cut-off (null for a null day);
     days_since_previous: days from the previous record of the person.
 
-    The order is split in two levels so that no task holds a whole person:
-    records are windowed per (person, day) -- a person's days spread over
-    many tasks -- and a per-(person, day) summary, at most one row per
-    calendar day of a person's history, carries what earlier days
-    contribute (rows before, known drug flags before, the previous day).
-    Rows and summary share the same (person, day) partitioning, so the
-    rows are shuffled once, as with a single per-person window.
+    The history order (day, code, source row) is cut into three levels so
+    that no task holds a whole person or a whole day:
+
+    * a run is the records of one person, day and code whose source rows
+      fall in one block of ``run_rows`` consecutive ids, so it holds at
+      most ``run_rows`` records; records are numbered inside their run;
+    * runs are summed and ordered inside their (person, day), giving what
+      earlier runs of the day contribute;
+    * days are summed and ordered inside their person -- at most one row
+      per calendar day -- giving what earlier days contribute (rows, known
+      drug flags, the previous day).
+
+    The records are shuffled once, on the run key; only the narrow run and
+    day summaries move between the levels.
     """
     drug = drug_flag(F.col("offense_arrest_cd"), flag_group)
-    base = keyed.withColumns(
-        {"drug_related": drug, "after_1996": after_flag(F.col("begin_date"), cutoff)}
-    ).select("*", *_null_safe_key("person_id"), *_null_safe_key("begin_date"))
+    base = (
+        keyed.withColumns(
+            {"drug_related": drug, "after_1996": after_flag(F.col("begin_date"), cutoff)}
+        )
+        .select(
+            "*",
+            *_null_safe_key("person_id"),
+            *_null_safe_key("begin_date"),
+            *_null_safe_key("offense_arrest_cd"),
+            F.coalesce(F.expr(f"source_row div {int(run_rows)}"), F.lit(-1)).alias("_block"),
+        )
+    )
+
+    # map-side combined: only one narrow row per run and map task moves
+    runs = base.groupBy(*_RUN_KEYS).agg(
+        F.count(F.lit(1)).alias("_run_rows"), F.count("drug_related").alias("_run_drug")
+    )
+    in_day = Window.partitionBy(*_DAY_KEYS).orderBy(
+        F.col("_offense_arrest_cd_n").asc(), F.col("_offense_arrest_cd_v").asc(), F.col("_block").asc()
+    )
+    earlier = in_day.rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(
+        *_RUN_KEYS,
+        "_run_rows",
+        "_run_drug",
+        F.coalesce(F.sum("_run_rows").over(earlier), F.lit(0)).alias("_day_rows_before"),
+        F.coalesce(F.sum("_run_drug").over(earlier), F.lit(0)).alias("_day_drug_before"),
+    )
 
-    days = base.groupBy(*_DAY_KEYS).agg(
-        F.count(F.lit(1)).alias("_day_rows"), F.count("drug_related").alias("_day_drug")
+    days = runs.groupBy(*_DAY_KEYS).agg(
+        F.sum("_run_rows").alias("_day_rows"), F.sum("_run_drug").alias("_day_drug")
     )
-    person = Window.partitionBy("_person_id_v", "_person_id_n")
+    person = Window.partitionBy(*_PERSON_KEYS)
     by_day = person.orderBy(F.col("_begin_date_n").asc(), F.col("_begin_date_v").asc())
     before = by_day.rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(
@@ -116,21 +157,32 @@ def conviction_timeline(
         F.sum("_day_rows").over(person).alias("total_n_convictions"),
         F.lag(F.when(~F.col("_begin_date_n"), F.col("_begin_date_v"))).over(by_day).alias("_prev_day"),
     )
-
-    in_day = Window.partitionBy(*_DAY_KEYS).orderBy(
-        F.col("offense_arrest_cd").asc_nulls_last(), F.col("source_row").asc()
+    offsets = (
+        runs.join(days, _DAY_KEYS, "inner")
+        .select(
+            *_RUN_KEYS,
+            (F.col("_rows_before") + F.col("_day_rows_before")).alias("_rows_before"),
+            (F.col("_drug_before") + F.col("_day_drug_before")).alias("_drug_before"),
+            (F.col("_day_rows_before") == 0).alias("_first_run"),
+            "total_n_convictions",
+            "_prev_day",
+        )
+        .repartition(*_RUN_KEYS)
     )
-    running = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = base.withColumns(
+
+    in_run = Window.partitionBy(*_RUN_KEYS).orderBy(F.col("source_row").asc())
+    running = in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = base.repartition(*_RUN_KEYS).withColumns(
         {
-            "_pos": F.row_number().over(in_day),
+            "_pos": F.row_number().over(in_run),
             "_drug_run": F.count("drug_related").over(running),
         }
     )
-    joined = rows.join(days, _DAY_KEYS, "inner")
-    gap = F.when(
-        F.col("_pos") == 1, F.datediff(F.col("begin_date"), F.col("_prev_day"))
-    ).otherwise(F.datediff(F.col("begin_date"), F.col("begin_date")))
+    joined = rows.join(offsets, _RUN_KEYS, "inner")
+    first_of_day = F.col("_first_run") & (F.col("_pos") == 1)
+    gap = F.when(first_of_day, F.datediff(F.col("begin_date"), F.col("_prev_day"))).otherwise(
+        F.datediff(F.col("begin_date"), F.col("begin_date"))
+    )
     return joined.withColumns(
         {
             "conviction_order": F.col("_rows_before") + F.col("_pos"),
@@ -139,7 +191,7 @@ def conviction_timeline(
             ),
             "days_since_previous": gap,
         }
-    ).drop(*_DAY_KEYS, "_pos", "_drug_run", "_rows_before", "_drug_before", "_prev_day")
+    ).drop(*_RUN_KEYS, "_pos", "_drug_run", "_rows_before", "_drug_before", "_first_run", "_prev_day")
 
 
 def conviction_timeline_person_window(

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
+import pytest
+
 from histra.operators import cohort, explore, groom, history, levels
 from tests.fixture import edge_sentences
 
@@ -110,11 +114,26 @@ def test_missing_counts(spark):
     assert incomplete == 4
 
 
-def test_two_level_timeline_equals_person_window(spark, data_dir):
+@pytest.mark.parametrize("run_rows", [history.RUN_ROWS, 3, 1])
+def test_levelled_timeline_equals_person_window(spark, data_dir, run_rows):
     from histra.sources import tables
 
     for root in (f"{data_dir}/odd", f"{data_dir}/sf0.001"):
         keyed = groom.sentence_keys(tables.read_raw(spark, root, "sentence_rows"))
-        a = history.timeline_columns(history.conviction_timeline(keyed))
+        a = history.timeline_columns(history.conviction_timeline(keyed, run_rows=run_rows))
         b = history.timeline_columns(history.conviction_timeline_person_window(keyed))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_one_hot_day_is_split_into_runs(spark):
+    """A single person-day holding every record, with codes and nulls."""
+    rows = [
+        (i, 7, _dt.date(2001, 5, 5), [None, "C1", "A2", "C1"][i % 4], 1) for i in range(1, 41)
+    ] + [(41, 7, None, "C9", 1), (42, 7, _dt.date(1990, 1, 1), "B1", 1)]
+    keyed = spark.createDataFrame(
+        rows, "source_row bigint, person_id int, begin_date date, offense_arrest_cd string, offense_count int"
+    )
+    a = history.timeline_columns(history.conviction_timeline(keyed, run_rows=4))
+    b = history.timeline_columns(history.conviction_timeline_person_window(keyed))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert sorted(r[0] for r in a.select("conviction_order").collect()) == list(range(1, 43))

@@ -21,9 +21,13 @@ def test_member_filter_reaches_scan(spark, small):
 
 
 def test_timeline_shuffles_rows_once(spark, small):
-    plan = jobs.conviction_timeline(spark, small)._jdf.queryExecution().executedPlan().toString()
-    scans = plan.count("FileScan parquet")
-    assert scans == 2  # rows once, per-day summary once (partial aggregate)
+    df = jobs.conviction_timeline(spark, small)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # records once, the map-side combined run summary once (reused by the
+    # day summary)
+    assert plan.count("FileScan parquet") == 2
+    assert "ReusedExchange" in plan
 
 
 def test_validate_ids_fails_on_repeated_ids(spark, data_dir):
