@@ -43,24 +43,31 @@ def sample_values(df: DataFrame, column: str, n: int, show_all: bool = False, se
     return drawn
 
 
-def sample_strata(keyed: DataFrame, sizes: dict[int, int] | None = None, seed: int = 0) -> DataFrame:
-    """Persons drawn per conviction-count stratum, ``sizes[n]`` from stratum n.
-
-    Missing persons are not drawn. Fails when a stratum holds fewer persons
-    than asked for.
-    """
-    sizes = dict(STRATUM_SIZES if sizes is None else sizes)
+def strata_draw(keyed: DataFrame, sizes: dict[int, int], seed: int = 0) -> DataFrame:
+    """The lazy draw of :func:`sample_strata` (not size-checked)."""
     counts = conviction_counts(keyed).where(
         F.col("person_id").isNotNull() & F.col("n_convictions").isin(list(sizes))
     )
     quota = F.create_map(*[x for k, v in sizes.items() for x in (F.lit(k), F.lit(v))])
     w = Window.partitionBy("n_convictions").orderBy(_draw_key("person_id", seed), F.col("person_id"))
-    drawn = (
+    # the constant bound lets Spark keep only the best rows of each stratum
+    # in every map task before the shuffle (a window group limit), so a
+    # stratum holding most persons ships at most that many rows per task
+    return (
         counts.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") <= quota[F.col("n_convictions")])
+        .where((F.col("_rank") <= F.lit(max(sizes.values()))) & (F.col("_rank") <= quota[F.col("n_convictions")]))
         .select("person_id", "n_convictions")
-        .checkpoint(eager=True)
     )
+
+
+def sample_strata(keyed: DataFrame, sizes: dict[int, int] | None = None, seed: int = 0) -> DataFrame:
+    """Persons drawn per conviction-count stratum, ``sizes[n]`` from stratum n.
+
+    Missing persons are not drawn. Fails when a stratum holds fewer persons
+    than asked for.
+    """
+    sizes = dict(STRATUM_SIZES if sizes is None else sizes)
+    drawn = strata_draw(keyed, sizes, seed).checkpoint(eager=True)
     got = {r["n_convictions"]: r["count"] for r in drawn.groupBy("n_convictions").count().collect()}
     short = {k: (got.get(k, 0), v) for k, v in sizes.items() if got.get(k, 0) < v}
     if short:

@@ -44,3 +44,12 @@ def test_ingest_check_fails_on_missing_column(spark, small, tmp_path):
     raw.write.parquet(str(tmp_path / "sentence_rows.parquet"))
     with pytest.raises(tables.SchemaMismatch):
         jobs.ingest_check_sentences(spark, str(tmp_path))
+
+
+def test_strata_draw_limits_before_shuffle(spark, small):
+    from histra.operators import groom, sampling
+
+    keyed = groom.sentence_keys(tables.read_raw(spark, small, "sentence_rows"))
+    plan = _plan(sampling.strata_draw(keyed, sampling.STRATUM_SIZES))
+    limits = [ln for ln in plan.splitlines() if "WindowGroupLimit" in ln]
+    assert any(ln.rstrip().endswith("Partial") for ln in limits)
