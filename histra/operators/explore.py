@@ -6,7 +6,7 @@ the original analysis counts unique values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from histra.functions.nullsafe import distinct_with_null, poison_sum
@@ -143,6 +143,28 @@ def head_pairs(keyed: DataFrame, n: int = 6) -> DataFrame:
     )
 
 
+def person_gap_profile(keyed: DataFrame) -> DataFrame:
+    """Per person, days between consecutive distinct sentence days: how many
+    gaps, and their minimum, median (mean of the two middle gaps when their
+    number is even) and maximum; n_dates counts the distinct known days.
+
+    Records without a known day carry no gap and are left out; a person
+    with one known day has n_gaps 0 and null gap measures. The window runs
+    over distinct (person, day) pairs -- at most one row per calendar day
+    of a person -- so a person with many records on few days stays small.
+    """
+    days = keyed.select("person_id", "begin_date").where(F.col("begin_date").isNotNull()).distinct()
+    w = Window.partitionBy("person_id").orderBy("begin_date")
+    gaps = days.withColumn("gap", F.datediff("begin_date", F.lag("begin_date").over(w)))
+    return gaps.groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("n_dates"),
+        F.count("gap").alias("n_gaps"),
+        F.min("gap").alias("min_gap"),
+        F.median("gap").alias("median_gap"),
+        F.max("gap").alias("max_gap"),
+    )
+
+
 
 # Reference SQL (DuckDB) of the frequency tables.
 def _keyed_sql() -> str:
@@ -195,6 +217,16 @@ SELECT person_id,
 FROM s GROUP BY person_id
 """
 
+PERSON_GAP_PROFILE_SQL = _keyed_sql() + """
+, d AS (SELECT DISTINCT person_id, bdate FROM s WHERE bdate IS NOT NULL)
+, g AS (
+  SELECT person_id, CAST(bdate - lag(bdate) OVER (PARTITION BY person_id ORDER BY bdate) AS INTEGER) AS gap FROM d
+)
+SELECT person_id, count(*) AS n_dates, count(gap) AS n_gaps, min(gap) AS min_gap,
+  CAST(quantile_cont(gap, 0.5) AS DOUBLE) AS median_gap, max(gap) AS max_gap
+FROM g GROUP BY person_id
+"""
+
 HEAD_PAIRS_SQL = """
 SELECT idnumbercomb AS person_id, count(*) AS n_convictions
 FROM sentence_rows WHERE idnumbercomb IS NOT NULL

@@ -137,3 +137,15 @@ def test_one_hot_day_is_split_into_runs(spark):
     b = history.timeline_columns(history.conviction_timeline_person_window(keyed))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert sorted(r[0] for r in a.select("conviction_order").collect()) == list(range(1, 43))
+
+
+def test_person_gap_profile_by_hand(spark):
+    d = _dt.date
+    rows = [
+        (1, 5, d(2000, 1, 1)), (2, 5, d(2000, 1, 1)), (3, 5, d(2000, 1, 3)),
+        (4, 5, d(2000, 1, 10)), (5, 5, None), (6, 8, d(1999, 4, 4)), (7, None, d(2001, 1, 1)),
+        (8, None, d(2001, 1, 5)), (9, 9, None),
+    ]
+    keyed = spark.createDataFrame(rows, "source_row bigint, person_id int, begin_date date")
+    got = {r["person_id"]: tuple(r)[1:] for r in explore.person_gap_profile(keyed).collect()}
+    assert got == {5: (3, 2, 2, 4.5, 7), 8: (1, 0, None, None, None), None: (2, 1, 4, 4.0, 4)}
