@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from histra.functions.nullsafe import (
@@ -173,6 +173,27 @@ def category_cohort_counts(keyed: DataFrame, cohort: str | None = None, **flag_a
     )
 
 
+def county_cohort_share(keyed: DataFrame, **flag_args) -> DataFrame:
+    """Per county of commitment and drug-history label: labelled persons
+    with a record in the county, all labelled persons of the county, and
+    the label's share of them. A person with records in several counties
+    counts in each; a null county is one county, a null person one person.
+
+    Distinct (county, person) pairs are a partial aggregation, and the
+    county totals a window over the small (county, label) table.
+    """
+    pairs = (
+        history_rows(keyed, **flag_args)
+        .select("county", "person_id", "drug_conviction_history")
+        .distinct()
+    )
+    counts = pairs.groupBy("county", "drug_conviction_history").agg(F.count(F.lit(1)).alias("n_persons"))
+    county = Window.partitionBy("county")
+    return counts.withColumn("county_persons", F.sum("n_persons").over(county)).withColumn(
+        "share", F.col("n_persons") / F.col("county_persons")
+    )
+
+
 def cohort_sizes(keyed: DataFrame, **flag_args) -> DataFrame:
     """Persons per label (labels without persons are absent)."""
     return (
@@ -270,6 +291,14 @@ SELECT k.person_id, k.year, k.offense_group, pp.drug_ever, pp.drug_after,
 FROM k JOIN pp ON k.person_id IS NOT DISTINCT FROM pp.person_id
 """
 
+COUNTY_COHORT_SHARE_SQL = _labels_sql() + """
+, cp AS (SELECT DISTINCT county, person_id, drug_conviction_history FROM hr)
+SELECT county, drug_conviction_history, count(*) AS n_persons,
+  CAST(sum(count(*)) OVER (PARTITION BY county) AS BIGINT) AS county_persons,
+  count(*) / sum(count(*)) OVER (PARTITION BY county) AS share
+FROM cp GROUP BY county, drug_conviction_history
+"""
+
 CATEGORY_COHORT_COUNTS_SQL = _labels_sql() + """
 SELECT county, grp AS offense_group, count(*) AS n_convictions,
   count(DISTINCT person_id) + max(CASE WHEN person_id IS NULL THEN 1 ELSE 0 END) AS n_persons

@@ -184,6 +184,11 @@ def person_year_flags(spark: SparkSession, root: str) -> DataFrame:
     return cohort.person_year_flags(_keyed(spark, root))
 
 
+def county_cohort_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each drug-history label among the labelled persons of each county."""
+    return cohort.county_cohort_share(_keyed(spark, root))
+
+
 def category_cohort_counts(
     spark: SparkSession, root: str, cohort_label: str | None = None, out: str | None = None
 ) -> DataFrame:
