@@ -194,6 +194,28 @@ def county_cohort_share(keyed: DataFrame, **flag_args) -> DataFrame:
     )
 
 
+def cohort_transition_years(
+    keyed: DataFrame, flag_group: str = FLAG_GROUP, cutoff: _dt.date = CUTOFF
+) -> DataFrame:
+    """For persons with drug convictions both before and after the cut-off,
+    the year of their first drug conviction after it, counted per year.
+
+    The first such day is a per-person minimum (a partial aggregation), so
+    a person with many records adds one row per map task to the shuffle.
+    """
+    both = history_rows(keyed, flag_group, cutoff).where(
+        F.col("drug_conviction_history") == "before_after"
+    )
+    after = both.where(
+        drug_flag(F.col("offense_arrest_cd"), flag_group) & after_flag(F.col("begin_date"), cutoff)
+    )
+    first = after.groupBy("person_id").agg(F.min("begin_date").alias("_first"))
+    return (
+        first.groupBy(F.year("_first").alias("first_after_year"))
+        .agg(F.count(F.lit(1)).alias("n_persons"))
+    )
+
+
 def cohort_sizes(keyed: DataFrame, **flag_args) -> DataFrame:
     """Persons per label (labels without persons are absent)."""
     return (
@@ -299,6 +321,15 @@ SELECT county, drug_conviction_history, count(*) AS n_persons,
 FROM cp GROUP BY county, drug_conviction_history
 """
 
+COHORT_TRANSITION_YEARS_SQL = _labels_sql() + """
+, fa AS (
+  SELECT person_id, min(bdate) AS first_after FROM hr
+  WHERE drug_conviction_history = 'before_after' AND d = 1 AND a = 1
+  GROUP BY person_id
+)
+SELECT CAST(year(first_after) AS INTEGER) AS first_after_year, count(*) AS n_persons FROM fa GROUP BY 1
+"""
+
 CATEGORY_COHORT_COUNTS_SQL = _labels_sql() + """
 SELECT county, grp AS offense_group, count(*) AS n_convictions,
   count(DISTINCT person_id) + max(CASE WHEN person_id IS NULL THEN 1 ELSE 0 END) AS n_persons

@@ -189,6 +189,11 @@ def county_cohort_share(spark: SparkSession, root: str) -> DataFrame:
     return cohort.county_cohort_share(_keyed(spark, root))
 
 
+def cohort_transition_years(spark: SparkSession, root: str) -> DataFrame:
+    """Persons drug-convicted before and after the cut-off, by year of their first drug conviction after it."""
+    return cohort.cohort_transition_years(_keyed(spark, root))
+
+
 def category_cohort_counts(
     spark: SparkSession, root: str, cohort_label: str | None = None, out: str | None = None
 ) -> DataFrame:

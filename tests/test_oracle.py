@@ -39,6 +39,7 @@ PAIRS = [
     (jobs.person_year_flags, cohort.PERSON_YEAR_FLAGS_SQL),
     (jobs.category_cohort_counts, cohort.CATEGORY_COHORT_COUNTS_SQL),
     (jobs.county_cohort_share, cohort.COUNTY_COHORT_SHARE_SQL),
+    (jobs.cohort_transition_years, cohort.COHORT_TRANSITION_YEARS_SQL),
     (jobs.venn_two, sets.VENN_TWO_SQL),
     (jobs.venn_three, sets.VENN_THREE_SQL),
     (jobs.set_difference, sets.SET_DIFFERENCE_SQL),
