@@ -90,11 +90,14 @@ def group_year_people(
     )
 
 
-def approx_group_year_people(keyed: DataFrame, rsd: float = 0.01, exact_below: int = 400) -> DataFrame:
+def approx_group_year_people(keyed: DataFrame, rsd: float = 0.02, exact_below: int = 400) -> DataFrame:
     """Approximate distinct non-null persons per (group, year), all groups
     and years, with small groups counted exactly.
 
     A HyperLogLog++ sketch per group gives the estimate in one aggregation.
+    A relative standard deviation of 2 % puts about 99 % of the sketched
+    groups within 5 % of the truth, with a quarter of the sketch memory
+    (4,096 registers) that 1 % would take.
     Groups whose estimate is small are recounted exactly: the set of such
     keys is bounded by the key domain (groups x years), the recount reads
     only their rows, and its distinct step is a two-phase aggregation.
