@@ -106,11 +106,15 @@ def shared_work_root(spark: SparkSession) -> str:
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``
     (read from the session, never overridden). Only when the setting is
-    absent, as in local tests, a fresh folder is created for this process.
+    absent in a local session, as in tests, a fresh folder is created for
+    this process; a cluster session without it is refused, since a
+    machine-local folder would not survive the loss of that machine.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="histra-")
