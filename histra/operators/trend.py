@@ -183,9 +183,12 @@ def kernel_density(
     """Gaussian kernel density per group, evaluated at ``points`` evenly
     spaced values from the group's minimum to its maximum.
 
-    Bandwidth per group comes from exact moments and quartiles. Each
-    partition then adds its rows' kernels at the grid points (numpy over
-    Arrow batches) and emits one partial curve per group; the partial
+    Bandwidth per group comes from exact moments and quartiles. Repeated
+    values are first collapsed into (value, count) pairs by a partial
+    aggregation -- measured values have a bounded number of distinct
+    values, so this shrinks large inputs to a fixed size. Each partition
+    then adds the weighted kernels of its values at the grid points (numpy
+    over Arrow batches) and emits one partial curve per group; the partial
     curves are summed by a small aggregation.
     """
     spark = df.sparkSession
@@ -214,10 +217,11 @@ def kernel_density(
             for g, sub in pdf.groupby("g"):
                 lo, hi, bw, _ = params[g]
                 x = sub["v"].to_numpy()
+                c = sub["c"].to_numpy(dtype="float64")
                 for start in range(0, len(x), 2048):
                     chunk = x[start : start + 2048]
                     z = (grids[g][None, :] - chunk[:, None]) / bw
-                    acc[g] += np.exp(-0.5 * z * z).sum(axis=0)
+                    acc[g] += c[start : start + 2048] @ np.exp(-0.5 * z * z)
         rows = []
         for g, a in acc.items():
             if a.any():
@@ -225,7 +229,8 @@ def kernel_density(
         if rows:
             yield pd.concat(rows, ignore_index=True)
 
-    sums = data.mapInPandas(partial, "g string, point int, s double")
+    weighted = data.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
+    sums = weighted.mapInPandas(partial, "g string, point int, s double")
     curve = sums.groupBy("g", "point").agg(F.sum("s").alias("s"))
     grid_rows = [
         (g, i + 1, float(x), float(1.0 / (p[3] * p[2] * math.sqrt(2 * math.pi))))
