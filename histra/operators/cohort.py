@@ -273,6 +273,15 @@ FROM hr WHERE year(bdate) BETWEEN 1970 AND 2014
 GROUP BY drug_conviction_history, year(bdate), grp, offense_arrest_cd, offense_arrest
 """
 
+PIVOT_GROUP_YEAR_SQL = _labels_sql() + """
+SELECT grp AS offense_group,
+""" + "".join(
+    f"  CAST(count(*) FILTER (WHERE year(bdate) = {y}) AS BIGINT) AS y{y},\n" for y in range(YEARS[0], YEARS[1] + 1)
+) + """  CAST(count(*) AS BIGINT) AS total
+FROM hr WHERE year(bdate) BETWEEN 1970 AND 2014
+GROUP BY grp
+"""
+
 HISTORY_YEAR_PERSONS_SQL = _labels_sql() + """
 SELECT drug_conviction_history, CAST(year(bdate) AS INTEGER) AS year,
   count(DISTINCT person_id) + max(CASE WHEN person_id IS NULL THEN 1 ELSE 0 END) AS n_persons,

@@ -401,6 +401,47 @@ def _sentence_columns() -> list[str]:
 
 COLUMN_CARDINALITY_SQL = column_cardinality_sql(_sentence_columns())
 
+
+def _missing_cell_sql(name: str, kind: str) -> str:
+    """Missing after the sentinel rule: null, or the conversion-error day
+    (midnight UTC for timestamps, the day for dates, its text for text)."""
+    c = f'"{name}"'
+    if kind == "timestamp":
+        return f"({c} IS NULL OR epoch_us({c}) = -5364662400000000)"
+    if kind == "date":
+        return f"({c} IS NULL OR {c} = DATE '1800-01-01')"
+    if kind == "string":
+        return f"({c} IS NULL OR {c} = '1800-01-01')"
+    return f"({c} IS NULL)"
+
+
+def _sentence_cells() -> list[tuple[str, str]]:
+    from histra.sources.schemas import SENTENCE_ROWS
+
+    return [(f.name, _missing_cell_sql(f.name, f.dataType.typeName())) for f in SENTENCE_ROWS.fields]
+
+
+MISSING_BY_VARIABLE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS variable, count(*) FILTER (WHERE {cond}) AS n_missing,"
+    f" CAST(100 AS DOUBLE) * count(*) FILTER (WHERE {cond}) / count(*) AS pct_missing,"
+    f" printf('%.1f%%', CAST(100 AS DOUBLE) * count(*) FILTER (WHERE {cond}) / count(*)) AS label"
+    f" FROM sentence_rows"
+    for name, cond in _sentence_cells()
+)
+
+MISSING_SUMMARY_SQL = (
+    "WITH m AS (SELECT "
+    + ", ".join(f"CAST({cond} AS INTEGER) AS m{i}" for i, (_, cond) in enumerate(_sentence_cells()))
+    + " FROM sentence_rows)\nSELECT "
+    + f"CAST(100 AS DOUBLE) * ({' + '.join(f'sum(m{i})' for i in range(len(_sentence_cells())))})"
+    + f" / (count(*) * {len(_sentence_cells())}) AS pct_cells, "
+    + f"CAST(100 AS DOUBLE) * ({' + '.join(f'max(m{i})' for i in range(len(_sentence_cells())))})"
+    + f" / {len(_sentence_cells())} AS pct_variables, "
+    + "CAST(100 AS DOUBLE) * count(*) FILTER (WHERE "
+    + " + ".join(f"m{i}" for i in range(len(_sentence_cells())))
+    + " > 0) / count(*) AS pct_rows FROM m"
+)
+
 DEDUPE_SENTENCE_ROWS_SQL = (
     "SELECT min(source_row) AS source_row, count(*) AS n_copies FROM sentence_rows GROUP BY "
     + ", ".join(f'"{c}"' for c in _sentence_columns() if c != "source_row")

@@ -272,6 +272,25 @@ def flow_totals(spark: SparkSession, root: str) -> DataFrame:
     return agg.select(kind.alias("kind"), "axis1", "axis2", F.col("weight").cast("bigint"))
 
 
+# Reference SQL (DuckDB) of the grouped sum and the flow weights with their
+# default parameters: sums are null when any summed value is null.
+GROUPED_SUM_SQL = groom.KEYED_SENTENCES + """
+SELECT grp AS offense_group, county,
+  CASE WHEN count(offense_count) = count(*) THEN CAST(sum(offense_count) AS BIGINT) END AS offense_count
+FROM s GROUP BY grp, county
+"""
+
+_FLOW_WEIGHT = "CASE WHEN count(docket_count) = count(*) THEN CAST(sum(docket_count) AS BIGINT) END"
+FLOW_TOTALS_SQL = groom.KEYED_SENTENCES + f"""
+, k AS (SELECT grp AS axis1, felony_msdmnr_cd AS axis2, docket_count FROM s)
+SELECT 'flow' AS kind, axis1, axis2, {_FLOW_WEIGHT} AS weight FROM k GROUP BY axis1, axis2
+UNION ALL
+SELECT 'axis1', axis1, NULL, {_FLOW_WEIGHT} FROM k GROUP BY axis1
+UNION ALL
+SELECT 'axis2', NULL, axis2, {_FLOW_WEIGHT} FROM k GROUP BY axis2
+"""
+
+
 # ---------------------------------------------------------------- sampling
 
 
