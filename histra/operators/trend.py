@@ -316,6 +316,29 @@ SELECT subject_id,
 FROM visit_waves WHERE metric IS NOT NULL GROUP BY subject_id
 """
 
+SUBJECT_TREND_CLOCKS_SQL = """
+WITH v AS (SELECT * FROM visit_waves WHERE metric IS NOT NULL)
+, c AS (
+  SELECT subject_id, 'age' AS clock, age_at_visit AS x, metric FROM v WHERE age_at_visit BETWEEN 60 AND 100
+  UNION ALL
+  SELECT subject_id, 'fu_year', fu_year, metric FROM v WHERE fu_year BETWEEN 0 AND 20
+  UNION ALL
+  SELECT subject_id, 'date', CAST(date_at_visit - DATE '1970-01-01' AS DOUBLE), metric FROM v
+  WHERE date_at_visit IS NOT NULL
+)
+SELECT subject_id, clock,
+  CASE WHEN max(x) > min(x) THEN regr_slope(metric, x) END AS slope,
+  CASE WHEN max(x) > min(x) THEN regr_intercept(metric, x) END AS intercept,
+  count(*) AS n_points
+FROM c GROUP BY subject_id, clock
+"""
+
+MISSING_SHIFTED_SQL = """
+WITH r AS (SELECT min(metric) AS lo, max(metric) AS hi FROM visit_waves)
+SELECT subject_id, wave, fu_year AS x, coalesce(metric, lo - 0.1 * (hi - lo)) AS y, metric IS NULL AS is_missing
+FROM visit_waves, r
+"""
+
 MISSING_HIST_SQL = """
 WITH b AS (
   SELECT CAST(floor(age_at_visit / 5.0) * 5 AS DOUBLE) AS bin_start,
