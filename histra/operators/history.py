@@ -167,7 +167,6 @@ def conviction_timeline(
             "total_n_convictions",
             "_prev_day",
         )
-        .repartition(*_RUN_KEYS)
     )
 
     in_run = Window.partitionBy(*_RUN_KEYS).orderBy(F.col("source_row").asc())
