@@ -53,3 +53,24 @@ def test_strata_draw_limits_before_shuffle(spark, small):
     plan = _plan(sampling.strata_draw(keyed, sampling.STRATUM_SIZES))
     limits = [ln for ln in plan.splitlines() if "WindowGroupLimit" in ln]
     assert any(ln.rstrip().endswith("Partial") for ln in limits)
+
+
+def test_timeline_without_broadcasts_shuffles_rows_once(spark, small):
+    """As on large inputs, where no side of the timeline joins is small."""
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = jobs.conviction_timeline(spark, small)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "BroadcastExchange" not in plan
+    assert plan.count("FileScan parquet") == 2
+    assert plan.count("REPARTITION_BY_COL") == 1
