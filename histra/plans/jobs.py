@@ -272,6 +272,15 @@ def flow_totals(spark: SparkSession, root: str) -> DataFrame:
     return agg.select(kind.alias("kind"), "axis1", "axis2", F.col("weight").cast("bigint"))
 
 
+# Reference SQL (DuckDB) of the codebook lookup with its default names:
+# blanks to '_', lower case, one pass of '__' to '_', the literal
+# '(month&year)' removed and '/' to '_'.
+CODEBOOK_LOOKUP_SQL = """
+SELECT field_name, description, sample_data FROM field_codebook
+WHERE replace(replace(replace(lower(replace(field_name, ' ', '_')), '__', '_'), '(month&year)', ''), '/', '_')
+  IN ('begin_date', 'offense_arrest_cd', 'offense_arrest')
+"""
+
 # Reference SQL (DuckDB) of the grouped sum and the flow weights with their
 # default parameters: sums are null when any summed value is null.
 GROUPED_SUM_SQL = groom.KEYED_SENTENCES + """

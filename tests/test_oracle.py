@@ -53,6 +53,7 @@ PAIRS = [
     (jobs.subject_trend, trend.SUBJECT_TREND_SQL),
     (jobs.subject_trend_clocks, trend.SUBJECT_TREND_CLOCKS_SQL),
     (jobs.missing_shifted, trend.MISSING_SHIFTED_SQL),
+    (jobs.codebook_lookup, jobs.CODEBOOK_LOOKUP_SQL),
     (jobs.grouped_sum, jobs.GROUPED_SUM_SQL),
     (jobs.flow_totals, jobs.FLOW_TOTALS_SQL),
     (jobs.pivot_group_year, cohort.PIVOT_GROUP_YEAR_SQL),
