@@ -189,21 +189,27 @@ def approx_column_cardinality(df: DataFrame, rsd: float = 0.015, exact_below: in
     The table is read once in long form and one HyperLogLog++ sketch per
     column is built by a grouped partial aggregation (a sketch per column
     in a single wide buffer would make the aggregation buffer, and its
-    generated code, grow with the column count). Columns estimated below
-    ``exact_below`` are then counted exactly, which is cheap because they
-    have few values.
+    generated code, grow with the column count). The estimates -- one row
+    per column -- come back to the Spark driver, and only the columns
+    estimated below ``exact_below`` are read again and counted exactly, so
+    the second scan is pruned to those few low-cardinality columns.
     """
-    long = long_values(df)
-    est = long.groupBy("variable").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
-    small = est.where(F.col("approx_distinct") < exact_below).select("variable")
-    exact = (
-        long.join(F.broadcast(small), "variable", "left_semi")
-        .groupBy("variable")
-        .agg(F.count_distinct("value").alias("exact_distinct"))
-    )
-    return est.join(exact, "variable", "left").select(
-        "variable",
-        F.coalesce(F.col("exact_distinct"), F.col("approx_distinct")).cast("bigint").alias("approx_distinct"),
+    spark = df.sparkSession
+    est = long_values(df).groupBy("variable").agg(F.approx_count_distinct("value", rsd).alias("n"))
+    estimates = {r["variable"]: int(r["n"]) for r in est.collect()}
+    counts = dict(estimates)
+    small = [c for c in df.columns if estimates.get(c, 0) < exact_below]
+    if small:
+        exact = (
+            long_values(df.select(*small))
+            .groupBy("variable")
+            .agg(F.count_distinct("value").alias("n"))
+            .collect()
+        )
+        counts.update({c: 0 for c in small})
+        counts.update({r["variable"]: int(r["n"]) for r in exact})
+    return spark.createDataFrame(
+        [(c, counts.get(c, 0)) for c in df.columns], "variable string, approx_distinct bigint"
     )
 
 
