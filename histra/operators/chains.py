@@ -26,12 +26,25 @@ def link_edges(raw: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(node, label) with label = smallest node id of the node's component."""
+class NotConverged(RuntimeError):
+    """Labels still changed after the allowed number of rounds."""
+
+
+def components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """(node, label) with label = smallest node id of the node's component.
+
+    Rounds run until no label changes; labels only decrease, so this ends.
+    ``max_rounds`` bounds the work: exceeding it raises rather than
+    returning labels that are not final.
+    """
     shared_work_root(nodes.sparkSession)
     edges = edges.checkpoint(eager=True)
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise NotConverged(f"labels still changing after {max_rounds} rounds")
+        rounds += 1
         # smallest label among the node and its neighbours
         from_nbrs = edges.join(labels, edges["dst"] == labels["node"]).select(
             edges["src"].alias("node"), labels["label"].alias("label")

@@ -47,6 +47,8 @@ def test_long_chain(spark):
     nodes = both.select(F.col("src").alias("node")).distinct()
     got = dict(map(tuple, chains.components(nodes, both).collect()))
     assert got == {**{i: 1 for i in range(1, 41)}, 100: 100, 101: 100}
+    with pytest.raises(chains.NotConverged):
+        chains.components(nodes, both, max_rounds=1)
 
 
 def test_golden_sets(spark):
