@@ -25,7 +25,8 @@ from histra.functions.nullsafe import (
     poison_count_if,
     poison_sum,
 )
-from histra.operators.history import CUTOFF, FLAG_GROUP, after_flag, drug_flag
+from histra.operators.history import CUTOFF, FLAG_GROUP, after_flag, day_gaps, drug_flag
+from histra.operators.ranks import quantiles
 
 LABELS = ["before_1996", "after_1996", "before_after", "never"]
 YEARS = (1970, 2014)
@@ -216,6 +217,27 @@ def cohort_transition_years(
     )
 
 
+def cohort_gap_profile(keyed: DataFrame, flag_group: str = FLAG_GROUP, cutoff: _dt.date = CUTOFF) -> DataFrame:
+    """Per drug-history label: number of gaps between consecutive distinct
+    sentence days of its persons, and their quartiles (linear
+    interpolation between order statistics).
+
+    The quartiles are exact order statistics from a range-partitioned sort,
+    so a label holding most persons still spreads over all tasks.
+    """
+    gaps = day_gaps(keyed).where(F.col("gap").isNotNull())
+    labelled = _join_person(gaps, person_labels(keyed, flag_group, cutoff))
+    values = labelled.select("drug_conviction_history", F.col("gap").cast("double").alias("gap"))
+    q = quantiles(values, "drug_conviction_history", "gap", [0.25, 0.5, 0.75], rule="linear")
+    return q.select(
+        "drug_conviction_history",
+        F.col("n").alias("n_gaps"),
+        F.col("q_0").alias("q1"),
+        F.col("q_1").alias("median"),
+        F.col("q_2").alias("q3"),
+    )
+
+
 def cohort_sizes(keyed: DataFrame, **flag_args) -> DataFrame:
     """Persons per label (labels without persons are absent)."""
     return (
@@ -339,6 +361,18 @@ COHORT_TRANSITION_YEARS_SQL = _labels_sql() + """
 SELECT CAST(year(first_after) AS INTEGER) AS first_after_year, count(*) AS n_persons FROM fa GROUP BY 1
 """
 
+COHORT_GAP_PROFILE_SQL = _labels_sql() + """
+, dd AS (SELECT DISTINCT person_id, bdate FROM s WHERE bdate IS NOT NULL)
+, g AS (
+  SELECT person_id, CAST(bdate - lag(bdate) OVER (PARTITION BY person_id ORDER BY bdate) AS DOUBLE) AS gap FROM dd
+)
+SELECT lab.label AS drug_conviction_history, count(*) AS n_gaps,
+  quantile_cont(gap, 0.25) AS q1, quantile_cont(gap, 0.5) AS median, quantile_cont(gap, 0.75) AS q3
+FROM g JOIN lab ON g.person_id IS NOT DISTINCT FROM lab.person_id
+WHERE g.gap IS NOT NULL AND lab.label IS NOT NULL
+GROUP BY lab.label
+"""
+
 CATEGORY_COHORT_COUNTS_SQL = _labels_sql() + """
 SELECT county, grp AS offense_group, count(*) AS n_convictions,
   count(DISTINCT person_id) + max(CASE WHEN person_id IS NULL THEN 1 ELSE 0 END) AS n_persons

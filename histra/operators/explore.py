@@ -6,10 +6,11 @@ the original analysis counts unique values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histra.functions.nullsafe import distinct_with_null, poison_sum
+from histra.operators.history import day_gaps
 
 MAIN_GROUPS = ["A", "B", "C", "D"]
 MAIN_YEARS = (1970, 2014)
@@ -156,10 +157,7 @@ def person_gap_profile(keyed: DataFrame) -> DataFrame:
     over distinct (person, day) pairs -- at most one row per calendar day
     of a person -- so a person with many records on few days stays small.
     """
-    days = keyed.select("person_id", "begin_date").where(F.col("begin_date").isNotNull()).distinct()
-    w = Window.partitionBy("person_id").orderBy("begin_date")
-    gaps = days.withColumn("gap", F.datediff("begin_date", F.lag("begin_date").over(w)))
-    return gaps.groupBy("person_id").agg(
+    return day_gaps(keyed).groupBy("person_id").agg(
         F.count(F.lit(1)).alias("n_dates"),
         F.count("gap").alias("n_gaps"),
         F.min("gap").alias("min_gap"),

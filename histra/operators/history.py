@@ -228,6 +228,16 @@ def conviction_timeline_person_window(
     )
 
 
+def day_gaps(keyed: DataFrame) -> DataFrame:
+    """(person_id, begin_date, gap): each distinct known sentence day of a
+    person with the days since the person's previous one (null for the
+    first). The window runs over distinct (person, day) pairs, at most one
+    row per calendar day of a person."""
+    days = keyed.select("person_id", "begin_date").where(F.col("begin_date").isNotNull()).distinct()
+    w = Window.partitionBy("person_id").orderBy("begin_date")
+    return days.withColumn("gap", F.datediff("begin_date", F.lag("begin_date").over(w)))
+
+
 TIMELINE_COLUMNS = [
     "source_row",
     "person_id",

@@ -194,6 +194,11 @@ def cohort_transition_years(spark: SparkSession, root: str) -> DataFrame:
     return cohort.cohort_transition_years(_keyed(spark, root))
 
 
+def cohort_gap_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Quartiles of the days between consecutive sentence days, per drug-history label."""
+    return cohort.cohort_gap_profile(_keyed(spark, root))
+
+
 def category_cohort_counts(
     spark: SparkSession, root: str, cohort_label: str | None = None, out: str | None = None
 ) -> DataFrame:

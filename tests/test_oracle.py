@@ -40,6 +40,7 @@ PAIRS = [
     (jobs.category_cohort_counts, cohort.CATEGORY_COHORT_COUNTS_SQL),
     (jobs.county_cohort_share, cohort.COUNTY_COHORT_SHARE_SQL),
     (jobs.cohort_transition_years, cohort.COHORT_TRANSITION_YEARS_SQL),
+    (jobs.cohort_gap_profile, cohort.COHORT_GAP_PROFILE_SQL),
     (jobs.venn_two, sets.VENN_TWO_SQL),
     (jobs.venn_three, sets.VENN_THREE_SQL),
     (jobs.set_difference, sets.SET_DIFFERENCE_SQL),
