@@ -147,6 +147,18 @@ def head_pairs(keyed: DataFrame, n: int = 6) -> DataFrame:
     )
 
 
+def county_year_persons(keyed: DataFrame) -> DataFrame:
+    """Distinct non-null persons and records per county of commitment and
+    sentence year; the county as stored (the out-of-state code is a county
+    of its own) and a null county or year are keys. The distinct step is a
+    two-phase aggregation, so a county holding most records still spreads.
+    """
+    return keyed.groupBy("county", F.year("begin_date").alias("year")).agg(
+        F.count_distinct("person_id").alias("n_persons"),
+        F.count(F.lit(1)).alias("n_records"),
+    )
+
+
 def person_gap_profile(keyed: DataFrame) -> DataFrame:
     """Per person, days between consecutive distinct sentence days: how many
     gaps, and their minimum, median (mean of the two middle gaps when their
@@ -218,6 +230,11 @@ SELECT person_id,
 FROM s GROUP BY person_id
 """
 
+COUNTY_YEAR_PERSONS_SQL = _keyed_sql() + """
+SELECT county, CAST(year(bdate) AS INTEGER) AS year, count(DISTINCT person_id) AS n_persons, count(*) AS n_records
+FROM s GROUP BY county, year(bdate)
+"""
+
 PERSON_GAP_PROFILE_SQL = _keyed_sql() + """
 , d AS (SELECT DISTINCT person_id, bdate FROM s WHERE bdate IS NOT NULL)
 , g AS (

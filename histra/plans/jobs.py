@@ -144,6 +144,11 @@ def person_distinct_dates(spark: SparkSession, root: str) -> DataFrame:
     return explore.person_distinct_dates(_keyed(spark, root))
 
 
+def county_year_persons(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct persons and records per county of commitment and year."""
+    return explore.county_year_persons(_keyed(spark, root))
+
+
 def person_gap_profile(spark: SparkSession, root: str) -> DataFrame:
     """Days between a person's consecutive sentence days: count, min, median, max."""
     return explore.person_gap_profile(_keyed(spark, root))
