@@ -67,8 +67,8 @@ def repeated_words(words: F.Column) -> F.Column:
 
 def js_distance(p: F.Column, q: F.Column) -> F.Column:
     """Jensen-Shannon distance (0 to 1) of two histograms of counts; 0 if one is empty."""
-    shares = lambda x: _let(F.aggregate(x, F.lit(0.0), lambda a, b: a + b), lambda total: F.transform(x, lambda v: v / total))
-    part = lambda a, m: F.when(a > 0, a * F.log2(a / m)).otherwise(0.0)
+    shares = lambda x: _let(F.aggregate(x, F.lit(0.0), lambda a, b: a + b), lambda total: F.transform(x, lambda v: F.try_divide(v, total)))
+    part = lambda a, m: F.when(a > 0, a * F.log2(F.try_divide(a, m))).otherwise(0.0)
     terms = F.zip_with(shares(p), shares(q), lambda a, b: (part(a, (a + b) / 2) + part(b, (a + b) / 2)) / 2)
     total = F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)
     return F.coalesce(F.sqrt(F.greatest(total, F.lit(0.0))), F.lit(0.0))

@@ -8,11 +8,17 @@ one row per row of its main table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from histra.llm import exact_dedup, licences, mixing, quality, simhash, warc
+from histra.llm import exact_dedup, language, licences, mixing, pieces, quality, simhash, vocabulary, warc
 from histra.sources.tables import new_run_folder, table_path
 
 
+def fold(parts: int = 5) -> F.Column:
+    """Part of the data that a document belongs to, by its id alone."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts
+
+
 def exact_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents have equal texts, and which of them stays."""
     return exact_dedup.copy_groups(spark.read.parquet(table_path(tables, "documents")))
@@ -42,3 +48,18 @@ def licence_scan(spark: SparkSession, tables: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Counts, distances from the language and verdict of every document."""
     return quality.judge(spark.read.parquet(table_path(tables, "documents")))
+
+
+def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document; fold 0 is held out from learning."""
+    docs = spark.read.parquet(table_path(tables, "documents"))
+    known = vocabulary.load(vocabulary.default_model())
+    langs, chance = language.learn(docs.where(fold() != 0), known)
+    found = language.identify(docs.select("doc_id", "text"), langs, chance, known)
+    return found.select("row.doc_id", "lang_pred", "score").select("doc_id", (fold() == 0).alias("held_out"), "lang_pred", "score")
+
+
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document as SentencePiece ids, decoded again as a check."""
+    docs = spark.read.parquet(table_path(tables, "documents"))
+    return pieces.encoded_documents(docs, vocabulary.load(vocabulary.default_model()))
