@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histra.llm import exact_dedup, language, licences, mixing, pieces, quality, simhash, vocabulary, warc
+from histra.llm import exact_dedup, kneser_ney, language, licences, mixing, pieces, quality, simhash, vocabulary, warc
 from histra.sources.tables import new_run_folder, table_path
 
 
@@ -63,3 +63,10 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document as SentencePiece ids, decoded again as a check."""
     docs = spark.read.parquet(table_path(tables, "documents"))
     return pieces.encoded_documents(docs, vocabulary.load(vocabulary.default_model()))
+
+
+def model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Language-model score of every document; fold 1 is held out from learning."""
+    docs = spark.read.parquet(table_path(tables, "documents"))
+    scored = kneser_ney.score(docs, docs.where(fold() != 1))
+    return scored.select("doc_id", (fold() == 1).alias("held_out"), *scored.columns[1:])
