@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histra.llm import exact_dedup, kneser_ney, language, licences, mixing, pieces, quality, simhash, vocabulary, warc
+from histra.llm import exact_dedup, kneser_ney, language, licences, mixing, pieces, quality, simhash, toxicity, vocabulary, warc
 from histra.sources.tables import new_run_folder, table_path
 
 
@@ -70,3 +70,11 @@ def model_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = spark.read.parquet(table_path(tables, "documents"))
     scored = kneser_ney.score(docs, docs.where(fold() != 1))
     return scored.select("doc_id", (fold() == 1).alias("held_out"), *scored.columns[1:])
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document; fold 0 is held out from learning."""
+    docs = spark.read.parquet(table_path(tables, "documents"))
+    labels = spark.read.parquet(table_path(tables, "labels")).where(fold() != 0).select("doc_id", "toxic")
+    scored = toxicity.score(docs, toxicity.learn(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return scored.select("doc_id", (fold() == 0).alias("held_out"), "score", "predicted")
