@@ -39,7 +39,8 @@ def heavy_winners(rows: DataFrame) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(digest, {SKETCH_ITEMS})").alias("sketch")
     )
     frequent = (
-        sketches.agg(F.expr(f"approx_top_k_combine(sketch, {SKETCH_ITEMS})").alias("sketch"))
+        sketches.groupBy(F.lit(0).alias("all"))  # grouped, since the sketch of a task without rows can't be merged
+        .agg(F.expr(f"approx_top_k_combine(sketch, {SKETCH_ITEMS})").alias("sketch"))
         .select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {MAX_WINNERS})")).alias("x"))
         .where("x.count > 1")
         .select(F.col("x.item").alias("digest"))
