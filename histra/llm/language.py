@@ -50,7 +50,7 @@ class Lattice:
     length together."""
 
     def __init__(self, pieces: Pieces) -> None:
-        kept = [i for i, p in enumerate(pieces.text) if len(p) <= LONGEST and not p.strip(BLANK) == ""]
+        kept = [i for i, p in enumerate(pieces.text) if len(p) <= LONGEST]
         hashes = self._hash([pieces.text[i] for i in kept])
         order = np.argsort(hashes)
         self.hashes, self.of = hashes[order], np.asarray(kept)[order]
