@@ -304,8 +304,9 @@ def logistic_fits(
 
     Scopes are 'pooled' (all rows, when ``pooled``) and each value of
     ``scope_col``. Rows are complete cases on the response and all
-    ``predictors``. A fit that hits a singular information matrix or does
-    not converge is reported with ``converged=False``.
+    ``predictors``. A fit that hits a singular information matrix or whose
+    deviance and coefficients don't both settle, as with separated data, is
+    reported with ``converged=False``.
     """
     shared_work_root(df.sparkSession)
     data = complete_cases(df, [response, *predictors])
@@ -366,15 +367,20 @@ def logistic_fits(
                 pos_i += 1
             dev = float(vals.get(pos_i, 0.0))
             old = prev_dev.get((s, m))
-            if old is not None and abs(dev - old) / (abs(dev) + 0.1) < tol:
-                _finish(fits[(s, m)], beta[(s, m)], h, dev, m, mean, scale)
-                active.discard((s, m))
-                continue
             try:
-                beta[(s, m)] = np.linalg.solve(h, g)
+                stepped = np.linalg.solve(h, g)
             except np.linalg.LinAlgError:
+                stepped = np.full(k, np.nan)
+            if not np.isfinite(stepped).all():
+                active.discard((s, m))
+                continue
+            # separated data settle in deviance while the coefficients still grow
+            move = np.abs(stepped - beta[(s, m)]).max() / max(1.0, np.abs(stepped).max())
+            if old is not None and abs(dev - old) / (abs(dev) + 0.1) < tol and move < 1e-6:
+                _finish(fits[(s, m)], beta[(s, m)], h, dev, m, mean, scale)
                 active.discard((s, m))
                 continue
+            beta[(s, m)] = stepped
             prev_dev[(s, m)] = dev
     return fits
 
@@ -405,13 +411,13 @@ def _irls_partial_sums(state: dict, cols: dict, n_pred: int):
                     if not sel.any():
                         continue
                     x, y = x_all[sel][:, idx], y_all[sel]
-                eta = np.clip(x @ b, -30.0, 30.0)
-                mu = 1.0 / (1.0 + np.exp(-eta))
+                eta = x @ b
+                mu = 0.5 * (1.0 + np.tanh(0.5 * eta))  # can't overflow
                 w = mu * (1.0 - mu)
                 xtwx = x.T @ (x * w[:, None])
                 iu = np.triu_indices(len(idx))
                 g = x.T @ (w * eta + y - mu)
-                dev = -2.0 * np.where(y > 0.5, np.log(mu), np.log1p(-mu)).sum()
+                dev = 2.0 * (np.logaddexp(0.0, eta) - y * eta).sum()
                 vec = np.concatenate([xtwx[iu], g, [dev]])
                 key = (s, mi)
                 acc[key] = acc[key] + vec if key in acc else vec

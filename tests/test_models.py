@@ -81,3 +81,13 @@ def test_anova_partial_of_last_term_equals_sequential(subjects):
     rows = glm.anova(fit, m)
     assert math.isclose(rows[-1][2], rows[-1][3], rel_tol=1e-9)
     assert math.isclose(sum(r[2] for r in rows), fit.sst - fit.rss, rel_tol=1e-9)
+
+
+def test_separated_data_have_no_logistic_fit(spark):
+    """Made-up rows: x tells the outcome exactly in one study, exactly for half of the rows in another."""
+    full = [("full", float(x), int(x > 5)) for x in range(12)]
+    half = [("half", float(i % 2), int(i % 2 or i % 4 == 0)) for i in range(24)]
+    mixed = [("mixed", float(i % 7), int(i * 37 % 11 > 4)) for i in range(60)]
+    df = spark.createDataFrame(full + half + mixed, "study string, x double, y int")
+    fits = glm.logistic_fits(df, "y", ["x"], [("x",)], scope_col="study", pooled=False)
+    assert {study: fit.converged for (study, _), fit in fits.items()} == {"full": False, "half": False, "mixed": True}
