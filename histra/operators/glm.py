@@ -452,6 +452,17 @@ def _finish(fit: LogitFit, b_std: np.ndarray, info: np.ndarray, dev: float, m, m
     fit.converged = bool(np.all(np.isfinite(fit.estimate)) and np.all(np.diag(fit.cov) > 0))
 
 
+class NotFitted(ArithmeticError):
+    """A fit that a report depends on has no finite solution."""
+
+
+def settled(fit: LogitFit) -> LogitFit:
+    """``fit`` itself, or a clear error where it did not converge."""
+    if not fit.converged:
+        raise NotFitted(f"the logistic model {fit.formula} did not converge on {fit.n} rows; some term may separate the outcomes")
+    return fit
+
+
 def logistic_table(fit: LogitFit) -> list[tuple]:
     rows = []
     for name, est, var in zip(fit.terms, fit.estimate, np.diag(fit.cov)):

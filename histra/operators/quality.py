@@ -275,7 +275,7 @@ def validate_ids(df: DataFrame, column: str) -> DataFrame:
 
 # Check names, in the order they are reported.
 CHECKS = ["person_missing", "date_missing", "date_after_record", "code_invalid", "count_invalid"]
-CODE_PATTERN = r"^[A-Z][0-9]{2}$"
+CODE_PATTERN = r"^[A-Z][0-9]{2}\z"  # unlike $, \z does not match before a final line break
 
 
 def check_reasons(raw: DataFrame, sentinel: _dt.date = SENTINEL) -> DataFrame:

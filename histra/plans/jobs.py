@@ -497,7 +497,7 @@ def glm_gaussian(spark: SparkSession, root: str) -> DataFrame:
 def _binomial_full(spark: SparkSession, root: str) -> glm.LogitFit:
     preds = glm.SUBJECT_MEASURES
     fits = glm.logistic_fits(_subjects(spark, root), glm.BINOMIAL_RESPONSE, preds, [tuple(preds)])
-    return fits[("pooled", tuple(preds))]
+    return glm.settled(fits[("pooled", tuple(preds))])
 
 
 def glm_binomial(spark: SparkSession, root: str) -> DataFrame:
@@ -513,7 +513,7 @@ def glm_info(spark: SparkSession, root: str) -> DataFrame:
     fits = glm.logistic_fits(
         _subjects(spark, root), glm.BINOMIAL_RESPONSE, preds, [tuple(preds), ()]
     )
-    full, null = fits[("pooled", tuple(preds))], fits[("pooled", ())]
+    full, null = glm.settled(fits[("pooled", tuple(preds))]), glm.settled(fits[("pooled", ())])
     k = full.k
     binom = (
         "binomial", full.n, full.log_lik, full.deviance, null.deviance, full.aic, full.bic, full.aicc,

@@ -91,3 +91,10 @@ def test_separated_data_have_no_logistic_fit(spark):
     df = spark.createDataFrame(full + half + mixed, "study string, x double, y int")
     fits = glm.logistic_fits(df, "y", ["x"], [("x",)], scope_col="study", pooled=False)
     assert {study: fit.converged for (study, _), fit in fits.items()} == {"full": False, "half": False, "mixed": True}
+
+
+def test_reports_refuse_a_fit_without_solution(spark):
+    df = spark.createDataFrame([(float(x), int(x > 5)) for x in range(12)], "x double, y int")
+    fit = glm.logistic_fits(df, "y", ["x"], [("x",)])[("pooled", ("x",))]
+    with pytest.raises(glm.NotFitted, match="did not converge"):
+        glm.settled(fit)
