@@ -159,6 +159,23 @@ def county_year_persons(keyed: DataFrame) -> DataFrame:
     )
 
 
+PERSON_COUNTY_MOVES_SQL = """
+SELECT idnumbercomb AS person_id, count(DISTINCT county_cd) AS n_counties
+FROM sentence_rows WHERE idnumbercomb IS NOT NULL GROUP BY 1
+"""
+
+
+def person_county_moves(raw: DataFrame) -> DataFrame:
+    """Distinct known counties of commitment per person, dated or not.
+
+    Codes count as stored, the out-of-state code as one county; a person
+    whose counties are all null has 0. Records without a person are left
+    out, since they may belong to different people.
+    """
+    known = raw.where(F.col("idnumbercomb").isNotNull())
+    return known.groupBy(F.col("idnumbercomb").alias("person_id")).agg(F.count_distinct("county_cd").alias("n_counties"))
+
+
 def person_gap_profile(keyed: DataFrame) -> DataFrame:
     """Per person, days between consecutive distinct sentence days: how many
     gaps, and their minimum, median (mean of the two middle gaps when their

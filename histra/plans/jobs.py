@@ -149,6 +149,16 @@ def county_year_persons(spark: SparkSession, root: str) -> DataFrame:
     return explore.county_year_persons(_keyed(spark, root))
 
 
+def person_county_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Counties of commitment per person. How many persons have more than
+    one is written beside the rows, as table ``persons_moved``."""
+    folder = tables.new_run_folder(spark, "county_moves")
+    tables.write_table(explore.person_county_moves(tables.read_raw(spark, root, "sentence_rows")), folder, "person_counties")
+    rows = tables.read_table(spark, folder, "person_counties")
+    tables.write_table(rows.agg(F.count_if(F.col("n_counties") > 1).alias("n_persons_moved")), folder, "persons_moved")
+    return rows
+
+
 def person_gap_profile(spark: SparkSession, root: str) -> DataFrame:
     """Days between a person's consecutive sentence days: count, min, median, max."""
     return explore.person_gap_profile(_keyed(spark, root))
