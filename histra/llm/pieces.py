@@ -32,8 +32,8 @@ from histra.llm.vocabulary import BLANK, Pieces
 #: Pieces never hold a blank after another character, so these parts of a text are encoded one by one.
 PART = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 #: Characters of text indexed together, and parts that a task remembers.
-BLOCK = 2_000_000
-REMEMBERED = 500_000
+BLOCK = 1_000_000
+REMEMBERED = 200_000
 #: End of a part in the indexed text; in UTF-8 no byte has this value.
 STOP = b"\xff"
 
@@ -174,7 +174,8 @@ def decode(ids: F.Column, pieces: Pieces) -> F.Column:
     table = {i: p.replace(BLANK, " ").encode() for i, p in zip(pieces.ids, pieces.text)} | {i: bytes([b]) for b, i in enumerate(pieces.byte_ids)}
 
     def run(lists: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else b"".join(map(table.__getitem__, x))[1:].decode("utf-8", "replace") for x in lists.to_pylist()], pa.string())
+        # one text at a time: a batch's ids as Python numbers would take many times its size
+        return pa.array([b"".join(map(table.__getitem__, x.as_py()))[1:].decode("utf-8", "replace") if x.is_valid else None for x in lists], pa.string())
 
     run.__annotations__ = {"lists": pa.Array, "return": pa.Array}
     return F.arrow_udf(run, "string")(ids)
