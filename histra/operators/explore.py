@@ -6,7 +6,7 @@ the original analysis counts unique values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from histra.functions.nullsafe import distinct_with_null, poison_sum
@@ -195,6 +195,64 @@ def person_gap_profile(keyed: DataFrame) -> DataFrame:
     )
 
 
+def day_steps(keyed: DataFrame) -> DataFrame:
+    """(person_id, groups, next_groups, gap): every sentence day of a known
+    person that has a later one, with the distinct offense groups of both
+    days and the days between them.
+
+    A day's groups are a set of single characters, null included, combined
+    map-side; the window sees one row per calendar day of a person.
+    """
+    known = keyed.where(F.col("person_id").isNotNull() & F.col("begin_date").isNotNull())
+    days = known.groupBy("person_id", "begin_date").agg(F.collect_set(F.struct("offense_group")).alias("groups"))
+    w = Window.partitionBy("person_id").orderBy("begin_date")
+    steps = days.select(
+        "person_id",
+        "groups",
+        F.lead("groups").over(w).alias("next_groups"),
+        F.datediff(F.lead("begin_date").over(w), "begin_date").alias("gap"),
+    )
+    return steps.where(F.col("gap").isNotNull())
+
+
+def next_sentence_gap_by_group(keyed: DataFrame) -> DataFrame:
+    """Quartiles of the days to a person's next sentence day, by offense
+    group of the earlier day; a gap counts once for each group of that day.
+
+    Equal gaps are counted before they are ranked, so a group has at most
+    one row per possible number of days, however many people it holds.
+    """
+    gaps = day_steps(keyed).select(F.inline("groups"), "gap")
+    counted = gaps.groupBy("offense_group", "gap").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("offense_group")
+    placed = counted.withColumns({"up_to": F.sum("n").over(group.orderBy("gap")), "n_gaps": F.sum("n").over(group)})
+
+    def quartile(p: float):
+        place = F.greatest(F.lit(1.0), F.least(F.col("n_gaps").cast("double"), F.col("n_gaps") * p + 0.5))
+        low = F.floor(place)
+        value = lambda rank: F.min(F.when(F.col("up_to") >= rank, F.col("gap")))
+        below, above = value(low), value(F.least(low + 1, F.col("n_gaps")))
+        return below + (place - low) * (above - below)
+
+    return placed.groupBy("offense_group", "n_gaps").agg(
+        quartile(0.25).alias("q1"), quartile(0.5).alias("median"), quartile(0.75).alias("q3")
+    )
+
+
+def offense_transitions(keyed: DataFrame) -> DataFrame:
+    """Which offense group follows which from one sentence day of a person to
+    the next: steps, distinct persons and the share of all steps that leave
+    the earlier group. A step counts once for every pair of groups."""
+    leaving = day_steps(keyed).select("person_id", "next_groups", F.inline("groups").alias("from_group"))
+    totals = leaving.groupBy(F.col("from_group").alias("_from")).agg(F.count(F.lit(1)).alias("_steps"))
+    pairs = leaving.select("person_id", "from_group", F.inline("next_groups").alias("to_group"))
+    counts = pairs.groupBy("from_group", "to_group").agg(
+        F.count(F.lit(1)).alias("n_steps"), F.count_distinct("person_id").alias("n_persons")
+    )
+    return counts.join(totals, F.col("from_group").eqNullSafe(F.col("_from"))).select(
+        "from_group", "to_group", "n_steps", "n_persons", (F.col("n_steps") / F.col("_steps")).alias("share")
+    )
+
 
 # Reference SQL (DuckDB) of the frequency tables.
 def _keyed_sql() -> str:
@@ -262,6 +320,41 @@ SELECT person_id, count(*) AS n_dates, count(gap) AS n_gaps, min(gap) AS min_gap
 FROM g GROUP BY person_id
 """
 
+_STEPS = _keyed_sql() + """
+, g AS (SELECT DISTINCT person_id, bdate, grp FROM s WHERE person_id IS NOT NULL AND bdate IS NOT NULL)
+, d AS (SELECT DISTINCT person_id, bdate FROM g)
+, n AS (SELECT person_id, bdate, lead(bdate) OVER (PARTITION BY person_id ORDER BY bdate) AS next_day FROM d)
+, f AS (SELECT n.*, g.grp AS from_group FROM n JOIN g USING (person_id, bdate) WHERE next_day IS NOT NULL)
+"""
+
+NEXT_SENTENCE_GAP_BY_GROUP_SQL = _STEPS + """
+, x AS (
+  SELECT from_group, list(CAST(next_day - bdate AS DOUBLE) ORDER BY next_day - bdate) AS v, count(*) AS n
+  FROM f GROUP BY from_group
+)
+, h AS (
+  SELECT *, p, greatest(1, least(n, CAST(n * p + 0.5 AS DOUBLE))) AS h
+  FROM x, (VALUES (0.25), (0.5), (0.75)) AS ps(p)
+)
+, q AS (
+  SELECT from_group, n, p,
+    v[CAST(floor(h) AS BIGINT)] + (h - floor(h)) * (v[least(n, CAST(floor(h) AS BIGINT) + 1)] - v[CAST(floor(h) AS BIGINT)]) AS q
+  FROM h
+)
+SELECT from_group AS offense_group, n AS n_gaps,
+  max(q) FILTER (WHERE p = 0.25) AS q1, max(q) FILTER (WHERE p = 0.5) AS median, max(q) FILTER (WHERE p = 0.75) AS q3
+FROM q GROUP BY from_group, n
+"""
+
+OFFENSE_TRANSITIONS_SQL = _STEPS + """
+, t AS (SELECT from_group, count(*) AS steps FROM f GROUP BY from_group)
+, c AS (
+  SELECT f.from_group, g.grp AS to_group, count(*) AS n_steps, count(DISTINCT f.person_id) AS n_persons
+  FROM f JOIN g ON g.person_id = f.person_id AND g.bdate = f.next_day GROUP BY f.from_group, g.grp
+)
+SELECT c.*, n_steps / steps AS share FROM c JOIN t ON c.from_group IS NOT DISTINCT FROM t.from_group
+"""
+
 HEAD_PAIRS_SQL = """
 SELECT idnumbercomb AS person_id, count(*) AS n_convictions
 FROM sentence_rows WHERE idnumbercomb IS NOT NULL

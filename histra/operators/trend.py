@@ -64,7 +64,7 @@ def clock_points(visits: DataFrame) -> DataFrame:
         F.struct(F.lit("fu_year").alias("clock"), F.col("fu_year").alias("x")),
         F.struct(F.lit("date").alias("clock"), days_since_epoch(F.col("date_at_visit")).alias("x")),
     )
-    long = pts.select("subject_id", "metric", F.inline(clocks))
+    long = pts.select("subject_id", "wave", "metric", F.inline(clocks))
     keep = (
         ((F.col("clock") == "age") & F.col("x").between(*AGE_LIMITS))
         | ((F.col("clock") == "fu_year") & F.col("x").between(*FU_LIMITS))
@@ -81,6 +81,14 @@ def subject_trend_clocks(visits: DataFrame) -> DataFrame:
     )
 
 
+def subject_series(visits: DataFrame) -> DataFrame:
+    """Each subject's measures in order, once per clock: the points behind
+    ``subject_trend_clocks``. Repeated visits stay; NaN counts as missing."""
+    order = Window.partitionBy("subject_id", "clock").orderBy("x", "wave", "metric")
+    points = clock_points(visits.where(~F.isnan("metric")))
+    return points.select("subject_id", "clock", F.row_number().over(order).alias("position"), "x", "metric")
+
+
 def box_stats(visits: DataFrame, group: str = "study_name", value: str = "metric") -> DataFrame:
     """Quartiles (h = n*p + 0.5 rule), fences, whiskers, notches and the
     outlier count per group, from exact order statistics."""
@@ -316,16 +324,19 @@ SELECT subject_id,
 FROM visit_waves WHERE metric IS NOT NULL GROUP BY subject_id
 """
 
-SUBJECT_TREND_CLOCKS_SQL = """
+_CLOCK_POINTS = """
 WITH v AS (SELECT * FROM visit_waves WHERE metric IS NOT NULL)
 , c AS (
-  SELECT subject_id, 'age' AS clock, age_at_visit AS x, metric FROM v WHERE age_at_visit BETWEEN 60 AND 100
+  SELECT subject_id, 'age' AS clock, age_at_visit AS x, metric, wave FROM v WHERE age_at_visit BETWEEN 60 AND 100
   UNION ALL
-  SELECT subject_id, 'fu_year', fu_year, metric FROM v WHERE fu_year BETWEEN 0 AND 20
+  SELECT subject_id, 'fu_year', fu_year, metric, wave FROM v WHERE fu_year BETWEEN 0 AND 20
   UNION ALL
-  SELECT subject_id, 'date', CAST(date_at_visit - DATE '1970-01-01' AS DOUBLE), metric FROM v
+  SELECT subject_id, 'date', CAST(date_at_visit - DATE '1970-01-01' AS DOUBLE), metric, wave FROM v
   WHERE date_at_visit IS NOT NULL
 )
+"""
+
+SUBJECT_TREND_CLOCKS_SQL = _CLOCK_POINTS + """
 SELECT subject_id, clock,
   CASE WHEN max(x) > min(x) THEN regr_slope(metric, x) END AS slope,
   CASE WHEN max(x) > min(x) THEN regr_intercept(metric, x) END AS intercept,
@@ -333,6 +344,12 @@ SELECT subject_id, clock,
 FROM c GROUP BY subject_id, clock
 """
 
+SUBJECT_SERIES_SQL = _CLOCK_POINTS + """
+SELECT subject_id, clock,
+  CAST(row_number() OVER (PARTITION BY subject_id, clock ORDER BY x, wave, metric) AS INTEGER) AS position, x, metric
+FROM c WHERE NOT isnan(metric)
+"""
+
 MISSING_SHIFTED_SQL = """
 WITH r AS (SELECT min(metric) AS lo, max(metric) AS hi FROM visit_waves)
 SELECT subject_id, wave, fu_year AS x, coalesce(metric, lo - 0.1 * (hi - lo)) AS y, metric IS NULL AS is_missing

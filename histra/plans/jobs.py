@@ -164,6 +164,16 @@ def person_gap_profile(spark: SparkSession, root: str) -> DataFrame:
     return explore.person_gap_profile(_keyed(spark, root))
 
 
+def next_sentence_gap_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Quartiles of the days to the next sentence day, by offense group of the earlier day."""
+    return explore.next_sentence_gap_by_group(_keyed(spark, root))
+
+
+def offense_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Which offense group follows which on a person's next sentence day."""
+    return explore.offense_transitions(_keyed(spark, root))
+
+
 def head_pairs(spark: SparkSession, root: str) -> DataFrame:
     return explore.head_pairs(_keyed(spark, root))
 
@@ -459,6 +469,11 @@ def subject_trend_clocks(spark: SparkSession, root: str) -> DataFrame:
     return trend.subject_trend_clocks(_visits(spark, root))
 
 
+def subject_series(spark: SparkSession, root: str) -> DataFrame:
+    """Every subject's measures in order, by age, follow-up year and date."""
+    return trend.subject_series(_visits(spark, root))
+
+
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
     return trend.box_stats(_visits(spark, root))
 

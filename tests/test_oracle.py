@@ -29,6 +29,9 @@ PAIRS = [
     (jobs.person_distinct_dates, explore.PERSON_DISTINCT_DATES_SQL),
     (jobs.head_pairs, explore.HEAD_PAIRS_SQL),
     (jobs.person_gap_profile, explore.PERSON_GAP_PROFILE_SQL),
+    (jobs.next_sentence_gap_by_group, explore.NEXT_SENTENCE_GAP_BY_GROUP_SQL),
+    (jobs.offense_transitions, explore.OFFENSE_TRANSITIONS_SQL),
+    (jobs.subject_series, trend.SUBJECT_SERIES_SQL),
     (jobs.county_year_persons, explore.COUNTY_YEAR_PERSONS_SQL),
     (jobs.history_rows, cohort.HISTORY_ROWS_SQL),
     (jobs.history_unpivot, cohort.HISTORY_UNPIVOT_SQL),
