@@ -51,3 +51,13 @@ def flag_product(a: str | Column, b: str | Column) -> Column:
     unknown factor times zero stays unknown here.
     """
     return _col(a).cast("int") * _col(b).cast("int")
+
+
+def approx_distinct(value: Column, precision: int = 13) -> Column:
+    """Approximate number of distinct non-null values, 0 if there are none.
+
+    Values enter the sketch as 64-bit hashes, since it takes few types and
+    skips empty text. Its 2**precision registers keep small sets exactly.
+    """
+    hashed = F.when(value.isNotNull(), F.xxhash64(value))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, precision)), F.lit(0))

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from histra.functions.nullsafe import distinct_with_null, poison_sum
+from histra.functions.nullsafe import approx_distinct, distinct_with_null, poison_sum
 from histra.operators.history import day_gaps
+from histra.operators.ranks import quantile
 
 MAIN_GROUPS = ["A", "B", "C", "D"]
 MAIN_YEARS = (1970, 2014)
@@ -91,40 +92,12 @@ def group_year_people(
     )
 
 
-def approx_group_year_people(keyed: DataFrame, rsd: float = 0.02, exact_below: int = 400) -> DataFrame:
+def approx_group_year_people(keyed: DataFrame) -> DataFrame:
     """Approximate distinct non-null persons per (group, year), all groups
-    and years, with small groups counted exactly.
-
-    A HyperLogLog++ sketch per group gives the estimate in one aggregation.
-    A relative standard deviation of 2 % puts about 99 % of the sketched
-    groups within 5 % of the truth, with a quarter of the sketch memory
-    (4,096 registers) that 1 % would take.
-    Groups whose estimate is small are recounted exactly: the set of such
-    keys is bounded by the key domain (groups x years), the recount reads
-    only their rows, and its distinct step is a two-phase aggregation.
-    """
-    rows = keyed.select("offense_group", F.year("begin_date").alias("year"), "person_id")
-    est = rows.groupBy("offense_group", "year").agg(
-        F.approx_count_distinct("person_id", rsd).alias("approx_people")
-    )
-    small_keys = est.where(F.col("approx_people") < exact_below).select("offense_group", "year")
-    on = [
-        rows["offense_group"].eqNullSafe(small_keys["offense_group"]),
-        rows["year"].eqNullSafe(small_keys["year"]),
-    ]
-    exact = (
-        rows.join(F.broadcast(small_keys), on, "left_semi")
-        .groupBy("offense_group", "year")
-        .agg(F.count_distinct("person_id").alias("exact_people"))
-    )
-    key = [
-        est["offense_group"].eqNullSafe(exact["offense_group"]),
-        est["year"].eqNullSafe(exact["year"]),
-    ]
-    return est.join(exact, key, "left").select(
-        est["offense_group"],
-        est["year"],
-        F.coalesce(exact["exact_people"], est["approx_people"]).cast("bigint").alias("approx_people"),
+    and years: one mergeable sketch each, exact for small groups and within
+    about 2 % for large ones."""
+    return keyed.groupBy("offense_group", F.year("begin_date").alias("year")).agg(
+        approx_distinct(F.col("person_id")).alias("approx_people")
     )
 
 
@@ -225,17 +198,12 @@ def next_sentence_gap_by_group(keyed: DataFrame) -> DataFrame:
     gaps = day_steps(keyed).select(F.inline("groups"), "gap")
     counted = gaps.groupBy("offense_group", "gap").agg(F.count(F.lit(1)).alias("n"))
     group = Window.partitionBy("offense_group")
-    placed = counted.withColumns({"up_to": F.sum("n").over(group.orderBy("gap")), "n_gaps": F.sum("n").over(group)})
-
-    def quartile(p: float):
-        place = F.greatest(F.lit(1.0), F.least(F.col("n_gaps").cast("double"), F.col("n_gaps") * p + 0.5))
-        low = F.floor(place)
-        value = lambda rank: F.min(F.when(F.col("up_to") >= rank, F.col("gap")))
-        below, above = value(low), value(F.least(low + 1, F.col("n_gaps")))
-        return below + (place - low) * (above - below)
-
-    return placed.groupBy("offense_group", "n_gaps").agg(
-        quartile(0.25).alias("q1"), quartile(0.5).alias("median"), quartile(0.75).alias("q3")
+    placed = counted.select(
+        "offense_group", "gap", F.sum("n").over(group.orderBy("gap")).alias("up_to"), F.sum("n").over(group).alias("n")
+    )
+    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    return placed.groupBy("offense_group").agg(
+        F.max("n").alias("n_gaps"), *(quantile("gap", p, "half").alias(name) for name, p in quartiles.items())
     )
 
 

@@ -10,8 +10,10 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from histra.functions import text
+from histra.functions.nullsafe import approx_distinct
 from histra.operators.groom import SENTINEL, person_day
 
 # The key variables of a sentence record and the names of their markers.
@@ -155,12 +157,14 @@ def column_cardinality(df: DataFrame) -> DataFrame:
 
 
 def _as_text(df: DataFrame, c: str) -> Column:
-    """Injective text form of a cell: timestamps as epoch microseconds (a
-    local-time rendering could merge two instants), other types as cast."""
-    from pyspark.sql import types as T
-
-    if isinstance(df.schema[c].dataType, T.TimestampType):
+    """Injective short text form of a cell: timestamps as epoch microseconds
+    (a local-time rendering could merge two instants), text of 64 bytes or
+    more as its digest of 64 hex digits, so that no long text is shuffled."""
+    kind = df.schema[c].dataType
+    if isinstance(kind, T.TimestampType):
         return F.unix_micros(F.col(c)).cast("string")
+    if isinstance(kind, T.StringType):
+        return F.when(F.octet_length(c) >= 64, F.sha2(c, 256)).otherwise(F.col(c))
     return F.col(c).cast("string")
 
 
@@ -183,34 +187,11 @@ def value_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_column_cardinality(df: DataFrame, rsd: float = 0.015, exact_below: int = 400) -> DataFrame:
-    """Approximate distinct non-null values per column.
-
-    The table is read once in long form and one HyperLogLog++ sketch per
-    column is built by a grouped partial aggregation (a sketch per column
-    in a single wide buffer would make the aggregation buffer, and its
-    generated code, grow with the column count). The estimates -- one row
-    per column -- come back to the Spark driver, and only the columns
-    estimated below ``exact_below`` are read again and counted exactly, so
-    the second scan is pruned to those few low-cardinality columns.
-    """
-    spark = df.sparkSession
-    est = long_values(df).groupBy("variable").agg(F.approx_count_distinct("value", rsd).alias("n"))
-    estimates = {r["variable"]: int(r["n"]) for r in est.collect()}
-    counts = dict(estimates)
-    small = [c for c in df.columns if estimates.get(c, 0) < exact_below]
-    if small:
-        exact = (
-            long_values(df.select(*small))
-            .groupBy("variable")
-            .agg(F.count_distinct("value").alias("n"))
-            .collect()
-        )
-        counts.update({c: 0 for c in small})
-        counts.update({r["variable"]: int(r["n"]) for r in exact})
-    return spark.createDataFrame(
-        [(c, counts.get(c, 0)) for c in df.columns], "variable string, approx_distinct bigint"
-    )
+def approx_column_cardinality(df: DataFrame) -> DataFrame:
+    """Approximate distinct non-null values per column: one pass over the
+    table with a sketch per column, small counts exact."""
+    counts = df.agg(*[approx_distinct(F.col(c)).alias(c) for c in df.columns])
+    return counts.unpivot([], df.columns, "variable", "approx_distinct")
 
 
 def data_dictionary(df: DataFrame, codebook: DataFrame) -> DataFrame:

@@ -1,122 +1,64 @@
 """Exact order statistics per group without sending a group to one task.
 
-The rows are range-partitioned on (group, value) and sorted inside each
-partition, so every partition holds a contiguous slice of the global order
-and a large group spreads over many partitions. A row's rank inside its
-group is then
+Equal values are counted first, combined map-side, so a value that holds most
+of the rows is one row from then on. The distinct values are range-partitioned
+on (group, value): every partition holds a contiguous slice of the global
+order, and a large group spreads over many partitions. The rows of a group up
+to and including a value are then
 
-    rows of the group in earlier partitions
-    + its position inside the partition - the group's first position there
-    + 1
+    rows of the group in earlier slices + rows up to the value in its slice
 
-The per-(partition, group) table behind the first two terms has at most
-``partitions + groups`` rows; it is checkpointed, its size is checked, and
-it is broadcast only under that bound. Positions come from
-``monotonically_increasing_id``, which is deterministic once the sorted
-slice is checkpointed.
+and the value at a rank is the smallest one that reaches it.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from histra.sources.tables import shared_work_root
 
-BROADCAST_ROWS = 200_000
-
-
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
 
-def ranked(df: DataFrame, group: str, value: str, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Rows (group, value, _rank) and per-group counts (group, n).
-
-    Null values are left out; ties get consecutive ranks in arbitrary order,
-    which does not change any order statistic.
-    """
-    shared_work_root(df.sparkSession)
-    n_parts = partitions or _partitions(df)
-    order = [F.col(group).asc_nulls_last(), F.col(value).asc()]
-    sliced = (
-        df.select(group, value)
-        .where(F.col(value).isNotNull())
-        .repartitionByRange(n_parts, *order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_pid": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
-        .checkpoint(eager=True)
-    )
-    per_part = sliced.groupBy("_pid", group).agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt")
-    )
-    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).checkpoint(
-        eager=True
-    )
-    small = offsets.count() <= BROADCAST_ROWS
-    right = offsets.select(
-        F.col("_pid").alias("_rpid"),
-        F.col(group).alias("_g"),
-        F.col("_first").alias("_rfirst"),
-        F.col("_before").alias("_rbefore"),
+def ranked(df: DataFrame, group: str, value: str) -> DataFrame:
+    """(group, value, up_to, n) per distinct non-null value of a group: how
+    many of its rows have this value or a smaller one, and how many it has."""
+    spark = df.sparkSession
+    shared_work_root(spark)
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_rows"))
+    # written once: a repeated task could otherwise draw other slice bounds
+    sliced = counted.repartitionByRange(slices, group, value).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    of_group = Window.partitionBy("_group")
+    earlier = of_group.orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    sums = (
+        sliced.groupBy(F.col(group).alias("_group"), F.col("_slice").alias("_of"))
+        .agg(F.sum("_rows").alias("_sum"))
+        .withColumns({"_before": F.coalesce(F.sum("_sum").over(earlier), F.lit(0)), "n": F.sum("_sum").over(of_group)})
     )
-    right = F.broadcast(right) if small else right
-    cond = (F.col("_pid") == F.col("_rpid")) & F.col(group).eqNullSafe(F.col("_g"))
-    out = sliced.join(right, cond, "inner").select(
-        F.col(group),
-        F.col(value),
-        (F.col("_rbefore") + F.col("_pos") - F.col("_rfirst") + 1).alias("_rank"),
+    in_slice = Window.partitionBy("_slice", group).orderBy(value)
+    return (
+        sliced.withColumn("_up_to", F.sum("_rows").over(in_slice))
+        .join(sums, (F.col("_slice") == F.col("_of")) & F.col(group).eqNullSafe(F.col("_group")))
+        .select(group, value, (F.col("_before") + F.col("_up_to")).alias("up_to"), "n")
     )
-    counts = offsets.groupBy(group).agg(F.sum("_cnt").cast("bigint").alias("n"))
-    return out, counts
 
 
-def _positions(n: int, p: float, rule: str) -> tuple[int, int, float]:
-    """Lower rank, upper rank and weight of quantile ``p`` among ``n`` values.
+def quantile(value: str, p: float, rule: str = "linear") -> Column:
+    """Aggregate over the rows of :func:`ranked`: quantile ``p`` of the ``n``
+    values of a group, interpolated between the two ranks around h.
 
     rule 'half' : h = n*p + 0.5 (clamped to 1..n)
     rule 'linear': h = (n-1)*p + 1
     """
-    h = n * p + 0.5 if rule == "half" else (n - 1) * p + 1
-    h = min(max(h, 1.0), float(n))
-    lo = int(math.floor(h))
-    hi = min(lo + 1, n)
-    return lo, hi, h - lo
-
-
-def quantiles(
-    df: DataFrame, group: str, value: str, probs: list[float], rule: str = "linear"
-) -> DataFrame:
-    """Exact quantiles per group: (group, n, q_<i> for each prob).
-
-    Only the rows at the needed ranks (two per quantile and group) are
-    picked out of the ranked slices; the group list must be small, as it is
-    for the study and missing-marker groupings this is used for.
-    """
-    spark = df.sparkSession
-    rows, counts = ranked(df, group, value)
-    sizes = [(r[group], int(r["n"])) for r in counts.collect()]
-    targets = []
-    for g, n in sizes:
-        for i, p in enumerate(probs):
-            lo, hi, w = _positions(n, p, rule)
-            targets.append((g, i, lo, hi, w))
-    schema = f"_g {counts.schema[group].dataType.simpleString()}, _i int, _lo long, _hi long, _w double"
-    tdf = spark.createDataFrame(targets, schema)
-    need = tdf.select("_g", F.explode(F.array("_lo", "_hi")).alias("_r")).distinct()
-    picked = rows.join(
-        F.broadcast(need), rows[group].eqNullSafe(need["_g"]) & (rows["_rank"] == need["_r"]), "inner"
-    ).select(F.col("_g"), F.col("_r"), F.col(value).alias("_v"))
-    lo = picked.select(F.col("_g").alias("_gl"), F.col("_r").alias("_rl"), F.col("_v").alias("_vl"))
-    hi = picked.select(F.col("_g").alias("_gh"), F.col("_r").alias("_rh"), F.col("_v").alias("_vh"))
-    q = (
-        tdf.join(lo, tdf["_g"].eqNullSafe(lo["_gl"]) & (tdf["_lo"] == lo["_rl"]))
-        .join(hi, tdf["_g"].eqNullSafe(hi["_gh"]) & (tdf["_hi"] == hi["_rh"]))
-        .select("_g", "_i", (F.col("_vl") + F.col("_w") * (F.col("_vh") - F.col("_vl"))).alias("_q"))
-    )
-    wide = q.groupBy("_g").pivot("_i", list(range(len(probs)))).agg(F.first("_q"))
-    wide = wide.select(F.col("_g").alias(group), *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probs))])
-    return wide.join(counts, group, "inner")
+    n = F.col("n").cast("double")
+    h = F.greatest(F.lit(1.0), F.least(n, n * p + 0.5 if rule == "half" else (n - 1) * p + 1))
+    low = F.floor(h)
+    at = lambda rank: F.min(F.when(F.col("up_to") >= rank, F.col(value)))
+    weight = F.max(h - low)  # the same in all rows of a group
+    return at(low) + weight * (at(F.least(low + 1, F.col("n"))) - at(low))
+
+
+def quantiles(df: DataFrame, group: str, value: str, probs: list[float], rule: str = "linear") -> DataFrame:
+    """Exact quantiles per group: (group, q_<i> for each prob, n)."""
+    found = [quantile(value, p, rule).alias(f"q_{i}") for i, p in enumerate(probs)]
+    return ranked(df, group, value).groupBy(group).agg(*found, F.max("n").alias("n"))

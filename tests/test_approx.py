@@ -31,17 +31,11 @@ def test_group_year_people(spark, data_dir, which):
     true = keyed.groupBy("offense_group", F.year("begin_date").alias("year")).agg(
         F.count_distinct("person_id").alias("true")
     )
-    for exact_below in (400, 0):  # with and without the exact recount
-        est = explore.approx_group_year_people(keyed, exact_below=exact_below)
-        on = [true["offense_group"].eqNullSafe(est["offense_group"]), true["year"].eqNullSafe(est["year"])]
-        joined = true.join(est, on, "full_outer").select("true", "approx_people").collect()
-        assert all(r["true"] is not None and r["approx_people"] is not None for r in joined)
-        pairs = [(r["true"], r["approx_people"]) for r in joined]
-        if exact_below:
-            _check_counts(pairs)
-        else:
-            close = sum(1 for t, e in pairs if abs(e - t) <= 0.05 * max(t, 1))
-            assert close >= 0.95 * len(pairs)
+    est = explore.approx_group_year_people(keyed)
+    on = [true["offense_group"].eqNullSafe(est["offense_group"]), true["year"].eqNullSafe(est["year"])]
+    joined = true.join(est, on, "full_outer").select("true", "approx_people").collect()
+    assert all(r["true"] is not None and r["approx_people"] is not None for r in joined)
+    _check_counts([(r["true"], r["approx_people"]) for r in joined])
 
 
 @pytest.mark.parametrize("which", ["odd", "sf0.1"])

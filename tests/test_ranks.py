@@ -44,6 +44,18 @@ def test_linear_quantiles_match_numpy(spark, small):
         assert math.isclose(got[study]["q_0"], q[0]) and math.isclose(got[study]["q_1"], q[1])
 
 
+def test_quantiles_where_one_value_holds_half_of_the_rows(spark):
+    rng = np.random.default_rng(5)
+    groups = {"a": [*[3.0] * 500, *rng.normal(3, 2, 499)], None: [1.0, 1.0, 2.0], "one": [7.0]}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("a", None), ("empty", None)]
+    probs = [0.0, 0.1, 0.5, 0.77, 1.0]
+    for rule, method in (("linear", "linear"), ("half", "hazen")):
+        got = ranks.quantiles(spark.createDataFrame(rows, "g string, v double"), "g", "v", probs, rule).collect()
+        assert {r["g"]: r["n"] for r in got} == {g: len(v) for g, v in groups.items()}
+        for r in got:
+            assert np.allclose([r[f"q_{i}"] for i in range(len(probs))], np.quantile(groups[r["g"]], probs, method=method))
+
+
 def test_density_matches_direct_sum(spark, small):
     visits = tables.read_raw(spark, small, "visit_waves")
     pdf = visits.toPandas()
