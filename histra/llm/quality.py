@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from histra.sources.tables import shared_work_root
 
-#: White space that parts words, as a pattern and as characters.
+#: White space that parts words, and any other character.
 BLANK = r"[\x20\x09-\x0D]+"
-BLANKS = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
+IN_WORD = r"[^\x20\x09-\x0D]"
+SYMBOLS = "[#*$%&|<>]"
 #: Words compared for each language, and the counters of the sketch that finds them.
 COMMON_WORDS = 32
 SKETCH_ITEMS = 4096
@@ -86,11 +86,10 @@ def _counts(docs: DataFrame) -> DataFrame:
     """Base counts and both histograms of every document."""
     lists = common_words(docs).withColumnRenamed("lang", "of").checkpoint()
     text = F.col("text")
-    without = lambda chars: F.length(F.translate(text, chars, ""))
     only = lambda chars: F.length(F.regexp_replace(text, f"[^{chars}]+", "")).cast("double")
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, BLANKS, "")) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(IN_WORD))
     seen = F.filter(F.col("words"), lambda w: F.array_contains(F.col("common"), w))
-    histogram = _let(seen, lambda s: F.transform(F.col("common"), lambda c: F.size(F.filter(s, lambda w: w == c)).cast("double")))
+    histogram = _let(seen, lambda s: F.transform(F.col("common"), lambda c: (F.size(s) - F.size(F.array_remove(s, c))).cast("double")))
     return (
         docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
         .join(F.broadcast(lists), F.col("lang").eqNullSafe(F.col("of")), "left")
@@ -100,8 +99,8 @@ def _counts(docs: DataFrame) -> DataFrame:
             "doc_id",
             "lang",
             F.size("words").cast("long").alias("n_words"),
-            without(BLANKS).cast("long").alias("word_chars"),
-            (F.length("text") - without(SYMBOLS)).cast("long").alias("n_symbols"),
+            F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+            F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
             F.length("text").cast("double").alias("chars"),
