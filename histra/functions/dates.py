@@ -49,3 +49,10 @@ def parse_iso_date(text: Column) -> Column:
 def days_since_epoch(d: Column) -> Column:
     """Days from 1970-01-01 to a DATE, as a double clock value."""
     return F.unix_date(d).cast("double")
+
+
+def utc_years_between(ts: Column, first: int, last: int) -> Column:
+    """Whether a timestamp lies in the UTC years ``first`` to ``last``: a
+    range on the stored value, so that a file scan can skip the rest."""
+    start, end = (F.timestamp_seconds(F.lit((_dt.date(y, 1, 1) - _dt.date(1970, 1, 1)).days * 86_400)) for y in (first, last + 1))
+    return (ts >= start) & (ts < end)

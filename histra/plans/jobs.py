@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from histra.functions.dates import utc_years_between
 from histra.operators import (
     chains,
     cohort,
@@ -133,7 +134,8 @@ def group_people_single(spark: SparkSession, root: str) -> DataFrame:
 
 
 def group_year_people(spark: SparkSession, root: str) -> DataFrame:
-    return explore.group_year_people(_keyed(spark, root))
+    in_years = utc_years_between(F.col("begin_date"), *explore.MAIN_YEARS)
+    return explore.group_year_people(groom.sentence_keys(_sentences(spark, root).where(in_years)))
 
 
 def approx_group_year_people(spark: SparkSession, root: str) -> DataFrame:
@@ -435,7 +437,8 @@ def validate_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_check_sentences(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Failing records with reasons, written to a quarantine table."""
+    """Failing records with reasons, written to a quarantine table, and
+    beside it ``reason_counts``: how many records fail each check."""
     path = tables.table_path(root, "sentence_rows")
     from histra.sources.schemas import SENTENCE_REQUIRED, SENTENCE_ROWS
 
@@ -443,7 +446,9 @@ def ingest_check_sentences(spark: SparkSession, root: str, out: str | None = Non
     failing = quality.failing_records(_sentences(spark, root))
     target = out or tables.new_run_folder(spark, "ingest_check")
     tables.write_table(failing, target, "quarantine")
-    return tables.read_table(spark, target, "quarantine").select("source_row", "reasons")
+    quarantine = tables.read_table(spark, target, "quarantine")
+    tables.write_table(quality.reason_counts(quarantine), target, "reason_counts")
+    return quarantine.select("source_row", "reasons")
 
 
 def dedupe_sentence_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ def greet_sentences(spark: SparkSession, raw_root: str, out_root: str) -> list[t
 
     Writes ``sentence``, ``codebook`` and ``inmate`` tables and the
     codebook as CSV (nulls as NA). Returns (table, rows, columns) of each
-    written table.
+    written table, which the table ``greet_report`` keeps.
     """
     sentence = groom.groom_sentences(tables.read_raw(spark, raw_root, "sentence_rows"))
     codebook = groom.clean_codebook(tables.read_raw(spark, raw_root, "field_codebook"))
@@ -36,6 +36,7 @@ def greet_sentences(spark: SparkSession, raw_root: str, out_root: str) -> list[t
         written = tables.read_table(spark, out_root, name)
         report.append((name, written.count(), len(written.columns)))
     tables.write_csv_with_na(tables.read_table(spark, out_root, "codebook"), f"{out_root}/codebook.csv")
+    tables.write_table(spark.createDataFrame(report, "table_name string, n_rows long, n_columns int"), out_root, "greet_report")
     return report
 
 

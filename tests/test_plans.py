@@ -74,3 +74,9 @@ def test_timeline_without_broadcasts_shuffles_rows_once(spark, small):
     assert "BroadcastExchange" not in plan
     assert plan.count("FileScan parquet") == 2
     assert plan.count("REPARTITION_BY_COL") == 1
+
+
+def test_year_range_reaches_the_scan(spark, tiny):
+    plan = _plan(jobs.group_year_people(spark, tiny))
+    pushed = plan[plan.index("PushedFilters") :]
+    assert "GreaterThanOrEqual(begin_date" in pushed and "LessThan(begin_date" in pushed

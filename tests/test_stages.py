@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 from histra.plans import jobs, stages
 from histra.sources import tables
@@ -49,3 +50,13 @@ def test_greet_report(spark, tiny):
     raw = tables.read_raw(spark, tiny, "sentence_rows")
     assert report["sentence"][0] == raw.count()
     assert os.path.exists(f"{out}/codebook.csv")
+    kept = {r["table_name"]: (r["n_rows"], r["n_columns"]) for r in tables.read_table(spark, out, "greet_report").collect()}
+    assert kept == report
+
+
+def test_ingest_check_counts_reasons(spark, tiny):
+    out = tempfile.mkdtemp(prefix="ingest-")
+    failing = jobs.ingest_check_sentences(spark, tiny, out).collect()
+    want = Counter(reason for r in failing for reason in r["reasons"].split(","))
+    assert want
+    assert {r["reason"]: r["n_records"] for r in tables.read_table(spark, out, "reason_counts").collect()} == want
