@@ -1,10 +1,12 @@
 """Mixing sources to target weights by iterative proportional fitting.
 
 Tokens are summed per cell (source, language, topic). Raking then scales the
-cells to one margin after the other until all three hold at once, and each
-document is drawn with its cell's calibrated probability. The cells are a
-Spark table throughout, at most one row per combination of values that
-occurs; the documents are read twice and never shuffled.
+cells to one margin after the other until all three hold at once. A budget of
+tokens turns a cell's factor into the copies that each of its documents gets
+in expectation: whole copies first, then one draw for the rest. So a rare cell
+that needs many copies takes nothing from the others. The cells are a Spark
+table throughout, at most one row per combination of values that occurs; the
+documents are read twice and never shuffled.
 
 Null is a value of its own in every margin. A cell without tokens keeps the
 factor 1. Draws depend on seed and doc_id only, so a lost task redraws the
@@ -67,13 +69,17 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     raise ValueError(f"the target shares can't all be met: still off by {max(gaps) / total:.2%} of the tokens after {MAX_CYCLES} cycles")
 
 
-def draw(docs: DataFrame, seed: int = 17) -> DataFrame:
-    """Decision for every row of ``docs``: (row, source, lang, topic,
-    n_tokens, weight, probability, sampled), ``row`` holding its columns.
+def draw(docs: DataFrame, seed: int = 17, budget: float | None = None) -> DataFrame:
+    """Decision for every row of ``docs``: (row, source, lang, topic, doc_id,
+    n_tokens, weight, probability, copies, sampled), ``row`` holding its columns.
 
-    ``weight`` is the factor of the document's cell. Probabilities are the
-    weights over the largest one, so the mix of the sample meets the targets
-    in expectation and no document is repeated.
+    The sample's mix meets the targets in expectation. It has ``budget``
+    tokens for each token of ``docs``; without a budget it is as large as it
+    can be with no document repeated, and the cell with the largest weight
+    decides its size. ``weight`` is the factor of the document's cell,
+    ``copies`` how often the document is in the sample, ``probability`` the
+    chance that it is there at all. A document without
+    tokens brings the budget no nearer, so it is never repeated.
     """
     described = docs.select(
         F.struct("*").alias("row"),
@@ -86,17 +92,21 @@ def draw(docs: DataFrame, seed: int = 17) -> DataFrame:
     shared_work_root(docs.sparkSession)
     cells = described.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
     weights = rake(cells, {m: flattened_targets(cells, m) for m in MARGINS}).withColumnRenamed("factor", "weight").checkpoint()
-    most = weights.where("tokens > 0").agg(F.max("weight")).first()[0] or 1.0
+    scale = budget  # the weights keep the number of tokens
+    if scale is None:
+        scale = 1 / (weights.where("tokens > 0").agg(F.max("weight")).first()[0] or 1.0)
     same = [described[m].eqNullSafe(weights[m]) for m in MARGINS]
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53))
+    expected = F.when(F.col("n_tokens") > 0, F.col("weight") * scale).otherwise(F.least(F.lit(1.0), F.col("weight") * scale))
     return (
         described.join(weights.select(*MARGINS, "weight"), same)
         .select("row", *(described[m] for m in MARGINS), "doc_id", "n_tokens", "weight")
-        .withColumn("probability", F.least(F.lit(1.0), F.col("weight") / most))
-        .withColumn("sampled", chance < F.col("probability"))
+        .withColumn("probability", F.least(F.lit(1.0), expected))
+        .withColumn("copies", F.floor(expected) + (chance < expected - F.floor(expected)).cast("long"))
+        .withColumn("sampled", F.col("copies") > 0)
     )
 
 
-def sample_to_targets(docs: DataFrame) -> DataFrame:
-    """The drawn rows of ``docs``, columns unchanged."""
-    return draw(docs).where("sampled").select("row.*")
+def sample_to_targets(docs: DataFrame, budget: float | None = None) -> DataFrame:
+    """The drawn rows of ``docs``, each as often as it was drawn, columns unchanged."""
+    return draw(docs, budget=budget).where("sampled").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -30,8 +30,8 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mixture_sample(spark: SparkSession, tables: str) -> DataFrame:
-    """Sampling weight, probability and draw of every document."""
-    return mixing.draw(spark.read.parquet(table_path(tables, "documents"))).drop("row")
+    """Sampling weight, probability and copies of every document, for a sample with as many tokens as the documents."""
+    return mixing.draw(spark.read.parquet(table_path(tables, "documents")), budget=1.0).drop("row")
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:

@@ -51,6 +51,24 @@ def test_sample_keeps_columns_and_handles_odd_rows(spark):
     assert mixing.sample_to_targets(docs.limit(0)).count() == 0
 
 
+def test_rare_cell_thins_no_other(spark):
+    schema = "doc_id long, text string, lang string, source string"
+    rows = [(i, "some words " * 50, "en" if i % 3 else "de", f"s{i % 2}") for i in range(2000)]
+    rare = (-1, "five words of its own", "xx", "rare")
+    plain, mixed = (mixing.draw(spark.createDataFrame(r, schema), budget=1.0).collect() for r in (rows, [*rows, rare]))
+    kept = [sum(r.sampled for r in found if r.doc_id >= 0) for found in (plain, mixed)]
+    assert min(kept) > 0.9 * len(rows) and abs(kept[0] - kept[1]) < 0.01 * len(rows)
+    assert next(r.copies for r in mixed if r.doc_id == -1) >= 2
+
+
+def test_sample_has_the_budget(spark):
+    docs = spark.createDataFrame([(i, "a b c d", "en" if i % 4 else "de", "s") for i in range(4000)], "doc_id long, text string, lang string, source string")
+    for budget in (0.25, 2.5):
+        drawn = mixing.sample_to_targets(docs, budget)
+        assert drawn.count() == pytest.approx(4000 * budget, rel=0.1)
+        assert drawn.distinct().count() == min(4000, drawn.count())
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "é" * 60_000 + "\r\n\r\nWARC/1.1\r\n"
     pages = [(1, "http://a", "x" * 2000), (2, None, "x" * 2000), (3, "u", long), (4, "u", None), (5, "u", "short"), (6, "u", "short"), (7, "u", long), (5, "u", "short")]
