@@ -11,6 +11,9 @@ A null or empty text has no licence. Every row gives one row.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +57,44 @@ DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING F
 WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
+#: Whole public licence texts, each in a file named by its licence.
+TEXTS = Path(__file__).parent / "licence_texts"
+#: Where the Free Software Foundation was or is found, as its licences say.
+FSF_ADDRESS = r"51 Franklin St(?:reet)?, Fifth Floor,\s+Boston,\s+MA\s+02110-1301,?\s+USA"
+FSF_ADDRESSES = ("59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA", "<https://fsf.org/>")
+#: Blanks to fill in, with other common ways to write them.
+PLACEHOLDERS = {"Copyright [yyyy] [name": "Copyright {yyyy} {name", "<one line to give the program's name and a brief idea of what it does.>": "{description}"}
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def _bsd_forms(licence: str, text: str) -> list[str]:
+    """With and without title, numbers and the line that reserves all rights."""
+    name = licence.replace("-", " ", 1)
+    titles = ("", f"{name} License\n", f"The {name} License\n", "BSD License\n")
+    bodies = (text, re.sub(r"(?m)^\d\. ", "", text))
+    return [title + rights + body for title in titles for rights in ("", "All rights reserved.\n") for body in bodies]
+
+
+def _forms(text: str) -> list[str]:
+    """With and without title and the advice after the terms, with each address and placeholder."""
+    moved = [text, *(re.sub(FSF_ADDRESS, address, text, count=n) for address in FSF_ADDRESSES for n in (0, 1))]
+    for usual, other in PLACEHOLDERS.items():
+        moved += [t.replace(usual, other) for t in moved if usual in t]
+    terms, end, _ = zip(*(t.partition(END_OF_TERMS) for t in moved))
+    whole = [*moved, *terms, *(t + e for t, e in zip(terms, end))]
+    return [*whole, *(t.strip().partition("\n\n")[2] for t in whole)]
+
+
+def stored_texts() -> list[tuple[str, str]]:
+    """(licence, text) of all files of ``TEXTS``, in the forms in which they are usually found."""
+    found = []
+    for path in sorted(TEXTS.glob("*.txt")):
+        text = path.read_text("utf-8")
+        forms = _bsd_forms(path.stem, text) if path.stem.startswith("BSD") else _forms(text)
+        found += [(path.stem, form) for form in dict.fromkeys(forms)]
+    return found
+
+
 #: (licence, text): public licence texts without titles and copyright lines, and usual one-line notices.
 CATALOGUE = [
     ("MIT", _MIT),
@@ -71,6 +112,7 @@ CATALOGUE = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    *stored_texts(),
 ]
 
 

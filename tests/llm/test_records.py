@@ -16,6 +16,16 @@ def test_licences(spark):
     assert got == {1: ("MIT", []), 2: (None, ["Apache-2.0"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_whole_licence_texts(spark):
+    texts = {p.stem: p.read_text("utf-8") for p in licences.TEXTS.glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-SA-4.0"} <= texts.keys()
+    rows = list(texts.items())
+    rows += [("Apache-2.0", texts["Apache-2.0"].partition("END OF TERMS")[0]), ("GPL-3.0", texts["GPL-3.0"].replace("https:", "http:"))]
+    rows += [("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, A. Person\nAll rights reserved.\n\n" + texts["BSD-3-Clause"])]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    assert {r.doc_id: r.licence for r in licences.scan(docs).collect()} == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_quality_counts_and_verdicts(spark):
     plain = "the man of the house and the dog in the garden saw {} and {} with {} of {} near {}\n"
     rows = [(i, "en", "".join(plain.format(*(f"n{i}x{k}y{j}" for k in range(5))) for j in range(20))) for i in range(40)]
