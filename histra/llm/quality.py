@@ -31,7 +31,7 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 #: Words from which a histogram is judged, and the largest distances allowed.
 LEAST_CLASS_WORDS = 50
-LEAST_COMMON_WORDS = 200
+LEAST_COMMON_WORDS = 50
 MOST_CLASS_DISTANCE = 0.30
 MOST_COMMON_DISTANCE = 0.45
 

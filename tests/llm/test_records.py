@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 import pytest
 
@@ -39,6 +40,18 @@ def test_quality_counts_and_verdicts(spark):
     assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (13, 13, 0, 1, 10)
 
 
+def test_short_texts_without_common_words_fail(spark):
+    """Made-up texts of common and random words; those of random words alone fail whatever their length."""
+    rng = random.Random(5)
+    common = "the of and to in a is was for on with as by at from it".split()
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(6))
+    text = lambda n, share: " ".join(rng.choice(common) if rng.random() < share else word() for _ in range(n))
+    rows = [(i, "en", text(60 if i % 2 else 300, 0.6)) for i in range(60)] + [(100, "en", text(60, 0)), (101, "en", text(300, 0))]
+    got = quality.judge(spark.createDataFrame(rows, "doc_id long, lang string, text string")).collect()
+    assert not any(r.base_failed for r in got)
+    assert {r.doc_id for r in got if not r.kept} == {100, 101}
+
+
 def test_mixture_meets_targets(spark):
     rows = [("a", "en", 900), ("a", "de", 100), ("b", "en", 200), ("b", "de", 50), (None, "de", 40), (None, "en", 0)]
     cells = spark.createDataFrame(rows, "source string, lang string, tokens long")
