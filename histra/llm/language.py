@@ -30,8 +30,7 @@ from histra.sources.tables import shared_work_root
 #: Expected number of documents of each language that the probabilities are fitted on.
 SAMPLE_DOCS = 500
 ROUNDS = 4
-#: Longest piece used, and longest run of letters taken as one word; longer runs are cut, not dropped.
-LONGEST = 8
+#: A run of letters taken as one word; longer runs are cut, not dropped.
 WORD = re.compile(r"[^\W\d_]{1,24}")
 #: Probability mass kept for letters that the vocabulary lacks, and added to every piece's count.
 UNKNOWN = 1e-7
@@ -50,7 +49,9 @@ class Lattice:
     length together."""
 
     def __init__(self, pieces: Pieces) -> None:
-        kept = [i for i, p in enumerate(pieces.text) if len(p) <= LONGEST]
+        # other pieces can't be part of a word
+        kept = [i for i, p in enumerate(pieces.text) if p == BLANK or WORD.fullmatch(p.removeprefix(BLANK))]
+        self.longest = max((len(pieces.text[i]) for i in kept), default=1)
         hashes = self._hash([pieces.text[i] for i in kept])
         order = np.argsort(hashes)
         self.hashes, self.of = hashes[order], np.asarray(kept)[order]
@@ -81,7 +82,7 @@ class Lattice:
             every = np.nonzero(lengths == n)[0]
             for at in np.split(every, range(WORDS, len(every), WORDS)):
                 chars = self._points([words[i] for i in at]).reshape(-1, n)
-                found = np.full((len(at), n, min(LONGEST, n)), self.size, np.int32)
+                found = np.full((len(at), n, min(self.longest, n)), self.size, np.int32)
                 h = np.zeros(chars.shape, np.uint64)
                 for k in range(found.shape[2]):
                     h = self._step(h[:, : n - k], chars[:, k:])
@@ -243,8 +244,9 @@ def identify(docs: DataFrame, langs: list[str], chance: np.ndarray, pieces: Piec
 
 
 def drop_undetermined(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """``docs`` without texts in no known language, columns unchanged but for
-    ``lang``, which gets the prediction where it was null."""
+    """``docs`` without texts that have no letter, columns unchanged but for
+    ``lang``, which gets the prediction where it was null. A text in a language
+    that was not learned stays, and its prediction is the nearest learned one."""
     found = identify(docs, *learn(docs, pieces), pieces).where(F.col("lang_pred") != UNDETERMINED)
     kept = [F.coalesce("row.lang", "lang_pred").alias("lang") if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns]
     return found.select(*kept)

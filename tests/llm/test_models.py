@@ -38,11 +38,11 @@ def test_segmentations_are_summed(known):
     def total(word, lang):
         if not word:
             return 1.0
-        ends = range(1, min(language.LONGEST, len(word)) + 1)
+        ends = range(1, len(word) + 1)
         piece = lambda k: chance[index[word[:k]], lang] if word[:k] in index else 0.0
         return sum((max(piece(k), language.UNKNOWN) if k == 1 else piece(k)) * total(word[k:], lang) for k in ends)
 
-    words = ["▁the", "▁straße", "▁x", "▁漢字", "▁another"]
+    words = ["▁the", "▁straße", "▁x", "▁漢字", "▁another", "▁information", "▁different"]
     expected = [[math.log10(total(w, lang)) for lang in (0, 1)] for w in words]
     np.testing.assert_allclose(language.word_scores(words, lattice, chance), expected)
 
