@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histra.llm import exact_dedup, kneser_ney, language, licences, mixing, pieces, quality, simhash, toxicity, vocabulary, warc
+from histra.llm import exact_dedup, filter_audit, improbable, kneser_ney, language, licences, merkle, mixing, pieces, quality, simhash, toxicity, vocabulary, warc
 from histra.sources.tables import new_run_folder, table_path
 
 
@@ -78,3 +78,22 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     labels = spark.read.parquet(table_path(tables, "labels")).where(fold() != 0).select("doc_id", "toxic")
     scored = toxicity.score(docs, toxicity.learn(docs.select("doc_id", "text").join(labels, "doc_id")))
     return scored.select("doc_id", (fold() == 0).alias("held_out"), "score", "predicted")
+
+
+def edited_likeness(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprint of every document, held against an edited copy and the next document."""
+    docs = spark.read.parquet(table_path(tables, "documents"))
+    return improbable.compare_with_edits(docs, improbable.entropy_rarity(docs))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each of five filters removes from every source in each order of use."""
+    return filter_audit.audit(spark.read.parquet(table_path(tables, "documents")), spark.read.parquet(table_path(tables, "labels")))
+
+
+def manifest_proofs(spark: SparkSession, tables: str) -> DataFrame:
+    """Way of every document to the root of the table's manifest, with about
+    a seventh of them read with a wrong length, which must not verify."""
+    length = F.col("n_chars")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    return merkle.prove(spark.read.parquet(table_path(tables, "documents")), F.when(altered, length + 1).otherwise(length))
