@@ -176,7 +176,7 @@ def entropy_rarity(docs: DataFrame) -> np.ndarray:
 
 
 COMPARED = (
-    "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    "doc_id long, n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 )
 
 
@@ -185,9 +185,9 @@ def compare(rows: list[tuple[int | None, str, str]], rarity: np.ndarray) -> list
     edited = [text[: len(text) - len(text) // 2] + after[: len(text) // 2] for _, text, after in rows]
     chains = filters([_bytes(t) for _, text, after in rows for t in (text, after)], rarity)
     changed = filters([_bytes(t) for t in edited], rarity)
-    shown = lambda chain: np.packbits(chain).tobytes().hex()
+    packed = lambda chain: np.packbits(chain).tobytes()
     return [
-        (i, len(text), hashlib.sha256(_bytes(e)).hexdigest(), shown(a), shown(c), likeness(a, c), likeness(a, b))
+        (i, len(text), hashlib.sha256(_bytes(e)).hexdigest(), packed(a), packed(c), likeness(a, c), likeness(a, b))
         for (i, text, _), e, a, b, c in zip(rows, edited, chains[::2], chains[1::2], changed)
     ]
 
@@ -197,8 +197,9 @@ def compare_with_edits(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
 
     Documents are taken by descending doc_id, null last, and after the last
     comes the first again. The edited text has its second half replaced by
-    the beginning of the next text. Returns the columns of ``COMPARED``;
-    ``near_next`` is the likeness to the next document itself.
+    the beginning of the next text. Returns the columns of ``COMPARED``,
+    fingerprints in hex digits; ``near_next`` is the likeness to the next
+    document itself.
 
     Texts are sorted by range and shuffled once. Each task compares
     neighbours as they pass; the last document of a task then meets the first
@@ -229,7 +230,7 @@ def compare_with_edits(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
         if waiting:
             yield packed([(waiting[-1][0], *[None] * 6)], "last", waiting[-1][1])
 
-    types = {"long": pa.int64(), "string": pa.string(), "double": pa.float64()}
+    types = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "double": pa.float64()}
     fields = pa.schema([(n, types[t]) for n, t in (c.split() for c in f"{COMPARED}, edge string, text string".split(", "))])
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,4 +256,5 @@ def compare_with_edits(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     follows = parts.select("part", F.coalesce(F.lead("part").over(turn.orderBy("part")), F.min("part").over(turn)).alias("after"))
     starts = edges.where("edge = 'first'").select(F.col("part").alias("after"), F.col("text").alias("next_text"))
     ends = edges.where("edge = 'last'").join(follows, "part").join(starts, "after").select("doc_id", "text", "next_text")
-    return done.where("edge IS NULL").drop("edge", "text", "part").unionAll(ends.mapInArrow(close, COMPARED))
+    compared = done.where("edge IS NULL").drop("edge", "text", "part").unionAll(ends.mapInArrow(close, COMPARED))
+    return compared.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
