@@ -7,20 +7,22 @@ Probabilities are learned by expectation maximisation: a forward and a
 backward pass give each piece's expected count, summed by Spark.
 
 Learning uses a bounded sample of labelled documents, ``SAMPLE_DOCS`` for
-each language, chosen by a hash of doc_id. Scoring reads whole texts.
+each language, chosen by a hash of doc_id; words longer than ``LONG`` are cut
+there. Scoring reads whole texts and whole words, however long.
 A text that is null or has no letter gets the language ``und`` and score 0.
 Rows without a language are not learned from. With nothing to learn from,
-every text is ``und``.
+every text is ``und``. Repeated rows are scored each, an empty table gives an
+empty result, and further columns pass through whatever their names.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,12 @@ from histra.sources.tables import shared_work_root
 #: Expected number of documents of each language that the probabilities are fitted on.
 SAMPLE_DOCS = 500
 ROUNDS = 4
-#: A run of letters taken as one word; longer runs are cut, not dropped.
-WORD = re.compile(r"[^\W\d_]{1,24}")
+#: A run of letters is one word. Signs such as a half or a Roman numeral are no letters.
+WORD = regex.compile(r"\p{L}+")
+#: Words of up to this length are segmented side by side, longer ones alone.
+LONG = 40
+#: Starts in a long word that are looked up at once.
+STRETCH = 50_000
 #: Probability mass kept for letters that the vocabulary lacks, and added to every piece's count.
 UNKNOWN = 1e-7
 PRIOR = 0.01
@@ -108,11 +114,35 @@ def _forward(found: np.ndarray, chance: np.ndarray) -> np.ndarray:
     return total
 
 
+def _long_word_score(word: str, lattice: Lattice, chance: np.ndarray) -> np.ndarray:
+    """log10 probability of a word of any length in each language. Only the
+    places that a piece can still reach are held, rescaled at every letter."""
+    most = min(lattice.longest, len(word))
+    ahead, log = np.zeros((most + 1, chance.shape[1])), np.zeros(chance.shape[1])
+    ahead[0] = 1
+    for at in range(0, len(word), STRETCH):
+        some = word[at : at + STRETCH + most - 1]
+        ((_, found),) = lattice.edges([some])
+        for pieces in found[0, : min(STRETCH, len(word) - at)]:
+            step = np.zeros_like(ahead[1:])
+            step[: len(pieces)] = chance[pieces]
+            np.maximum(step[0], UNKNOWN, out=step[0])
+            ahead[:-1] = ahead[1:] + ahead[0] * step
+            ahead[-1] = 0
+            scale = ahead[0].copy()
+            ahead /= scale
+            log += np.log10(scale)
+    return log
+
+
 def word_scores(words: list[str], lattice: Lattice, chance: np.ndarray) -> np.ndarray:
     """log10 probability of each word in each language."""
     out = np.zeros((len(words), chance.shape[1]))
-    for at, found in lattice.edges(words):
-        out[at] = np.log10(_forward(found, chance)[-1])
+    short = np.array([i for i, w in enumerate(words) if len(w) <= LONG], np.int64)
+    for at, found in lattice.edges([words[i] for i in short]):
+        out[short[at]] = np.log10(_forward(found, chance)[-1])
+    for i in np.setdiff1d(np.arange(len(words)), short):
+        out[i] = _long_word_score(words[i], lattice, chance)
     return out
 
 
@@ -173,7 +203,7 @@ def learn(labelled: DataFrame, pieces: Pieces) -> tuple[list[str], np.ndarray]:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for lang, texts in pd.Series(b.column(0).to_pylist()).groupby(b.column(1).to_pylist()):
-                counts = pd.Series([w for t in texts for w in words_of(t)], dtype=object).value_counts()
+                counts = pd.Series([w[k : k + LONG] for t in texts for w in words_of(t) for k in range(0, len(w), LONG)], dtype=object).value_counts()
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), pa.array(counts.index, pa.string()), pa.array(counts.to_numpy("int64"))], ["lang", "word", "n"])
 
     words = sample.select("text", "lang").mapInArrow(count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")).checkpoint()

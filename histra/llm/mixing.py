@@ -5,12 +5,17 @@ cells to one margin after the other until all three hold at once. A budget of
 tokens turns a cell's factor into the copies that each of its documents gets
 in expectation: whole copies first, then one draw for the rest. So a rare cell
 that needs many copies takes nothing from the others. The cells are a Spark
-table throughout, at most one row per combination of values that occurs; the
-documents are read twice and never shuffled.
+table throughout, at most one row per combination of values that occurs.
+
+The targets are the margins of one flattened table of cells, so they can
+always be met together, whatever combinations occur. Targets that a caller
+names may contradict each other: raking then ends with the closest mix that it
+reached, and says how far it is off.
 
 Null is a value of its own in every margin. A cell without tokens keeps the
 factor 1. Draws depend on seed and doc_id only, so a lost task redraws the
-same documents; rows of equal doc_id are drawn alike.
+same documents; rows of equal doc_id are drawn alike. An empty table gives an
+empty result, and further columns pass through whatever their names.
 """
 
 from __future__ import annotations
@@ -18,37 +23,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from histra.llm import topics
 from histra.sources.tables import shared_work_root
 
 MARGINS = ("source", "lang", "topic")
-#: Exponent that flattens observed shares into targets: 1 keeps them, 0 makes all values equal.
+#: Exponent that flattens observed shares into targets: 1 keeps them, 0 makes all cells equal.
 FLATTEN = 0.9
 TOLERANCE = 1e-3
 MAX_CYCLES = 50
 
 
-def topic_of(text: F.Column) -> F.Column:
-    """Kind of text by its plainest mark: a table, terms of use, a text that points to the web, or prose."""
-    text = F.coalesce(text, F.lit(""))
-    return (
-        F.when(text.contains(" | "), "table")
-        .when(text.contains("icense"), "terms")
-        .when(text.contains("http") | text.contains("@"), "web")
-        .otherwise("prose")
-    )
-
-
-def flattened_targets(cells: DataFrame, margin: str, exponent: float = FLATTEN) -> DataFrame:
-    """(margin, share): observed token shares raised to ``exponent``, summing to 1."""
-    raised = cells.groupBy(margin).agg(F.pow(F.sum("tokens").cast("double"), F.lit(exponent)).alias("share"))
+def flattened_targets(cells: DataFrame, exponent: float = FLATTEN) -> dict[str, DataFrame]:
+    """For each margin (value, share): the margins of the table of cells whose
+    token shares were raised to ``exponent``."""
+    raised = cells.where("tokens > 0").select(*MARGINS, F.pow(F.col("tokens").cast("double"), F.lit(exponent)).alias("share"))
     total = raised.agg(F.sum("share")).first()[0] or 1.0
-    return raised.withColumn("share", F.col("share") / total)
+    return {m: raised.groupBy(m).agg((F.sum("share") / total).alias("share")) for m in MARGINS}
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
-    """``cells`` (the margins, tokens) with ``factor``: tokens * factor has
-    the shares that ``targets`` names for each margin. A value without a
-    target gets factor 0. Raises if the margins contradict each other."""
+    """``cells`` (the margins, tokens) with ``factor`` and ``gap``.
+
+    tokens * factor has the shares that ``targets`` names for each margin. A
+    value without a target gets factor 0. ``gap``, the same in every row, is
+    the largest share of all tokens by which a margin is still off: at most
+    ``TOLERANCE``, unless the targets contradict each other."""
     shared_work_root(cells.sparkSession)
     total = float(cells.agg(F.sum("tokens")).first()[0] or 0)
     for margin, shares in targets.items():
@@ -56,6 +55,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         cells = cells.join(wanted, cells[margin].eqNullSafe(wanted["value"]), "left").drop("value").fillna(0.0, [f"want_{margin}"])
     cells = cells.withColumn("factor", F.lit(1.0)).checkpoint()
     sums = {m: F.sum(F.col("tokens") * F.col("factor")).over(Window.partitionBy(m)) for m in targets}
+    gap = 0.0
     for _ in range(MAX_CYCLES):
         for margin in targets:
             cells = cells.withColumn("now", sums[margin]).withColumn(
@@ -64,9 +64,10 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         cells = cells.drop("now").checkpoint()
         off = [F.max(F.abs(F.col(f"now_{m}") - F.col(f"want_{m}"))) for m in targets]
         gaps = cells.where("tokens > 0").withColumns({f"now_{m}": sums[m] for m in targets}).agg(*off).first()
-        if max(g or 0.0 for g in gaps) <= TOLERANCE * total:
-            return cells.select(*targets, "tokens", "factor")
-    raise ValueError(f"the target shares can't all be met: still off by {max(gaps) / total:.2%} of the tokens after {MAX_CYCLES} cycles")
+        gap = max(g or 0.0 for g in gaps) / (total or 1.0)
+        if gap <= TOLERANCE:
+            break
+    return cells.select(*targets, "tokens", F.when(F.col("tokens") > 0, F.col("factor")).otherwise(1.0).alias("factor"), F.lit(gap).alias("gap"))
 
 
 def draw(docs: DataFrame, seed: int = 17, budget: float | None = None) -> DataFrame:
@@ -81,17 +82,18 @@ def draw(docs: DataFrame, seed: int = 17, budget: float | None = None) -> DataFr
     chance that it is there at all. A document without
     tokens brings the budget no nearer, so it is never repeated.
     """
-    described = docs.select(
+    shared_work_root(docs.sparkSession)
+    named = docs.select(
         F.struct("*").alias("row"),
         F.col("doc_id").alias("doc_id"),
+        F.col("text").alias("text"),
         F.col("source").alias("source"),
         F.col("lang").alias("lang"),
-        topic_of(F.col("text")).alias("topic"),
         F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens"),
     )
-    shared_work_root(docs.sparkSession)
+    described = topics.assign(named, topics.learn(docs))
     cells = described.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
-    weights = rake(cells, {m: flattened_targets(cells, m) for m in MARGINS}).withColumnRenamed("factor", "weight").checkpoint()
+    weights = rake(cells, flattened_targets(cells)).withColumnRenamed("factor", "weight").checkpoint()
     scale = budget  # the weights keep the number of tokens
     if scale is None:
         scale = 1 / (weights.where("tokens > 0").agg(F.max("weight")).first()[0] or 1.0)

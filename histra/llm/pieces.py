@@ -186,15 +186,6 @@ class Encoder:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.int32) for p in split]
 
 
-    def lists(self, texts: pa.Array) -> pa.Array:
-        """Ids of an array of texts, a block of texts at a time."""
-        block = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // BLOCK
-        starts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
-        done = [x for a, b in zip(starts, [*starts[1:], len(texts)]) for x in self.encode(texts[a:b].to_pylist())]
-        offsets = np.cumsum([0, *map(len, done)]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([*done, np.zeros(0, np.int32)]))
-
-
 @cache
 def _encoder(pieces: Pieces) -> Encoder:
     """One encoder for all tasks of a worker process, with the parts that it remembers."""
@@ -216,20 +207,11 @@ def decoded(lists: pa.Array, pieces: Pieces) -> pa.Array:
     return pa.array((text(x.values) if x.is_valid else None for x in lists), pa.string())
 
 
-def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """``docs`` as (row, piece_ids, round_trip): ``row`` holds its columns,
-    ``round_trip`` tells whether decoding the ids gives the text back."""
-
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(pieces)
-        for texts in batches:
-            ids = encoder.lists(texts)
-            same = pc.equal(pc.fill_null(texts, ""), decoded(ids, pieces))
-            yield pa.StructArray.from_arrays([ids, same], ["piece_ids", "round_trip"])
-
-    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    coded = F.arrow_udf(run, "piece_ids array<int>, round_trip boolean")(F.col("text"))
-    return docs.select(F.struct("*").alias("row"), coded.alias("coded")).select("row", "coded.*")
+def blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of texts that hold about ``BLOCK`` characters together."""
+    block = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // BLOCK
+    starts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
+    return zip(starts, [*starts[1:], len(texts)])
 
 
 def decode(ids: F.Column, pieces: Pieces) -> F.Column:
@@ -243,5 +225,23 @@ def decode(ids: F.Column, pieces: Pieces) -> F.Column:
 
 
 def encoded_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """(doc_id, n_pieces, piece_ids, round_trip) for every row of ``docs``."""
-    return encode(docs.select("doc_id", "text"), pieces).select("row.doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "round_trip")
+    """(doc_id, n_pieces, piece_ids, round_trip) for every row of ``docs``.
+
+    ``round_trip`` tells whether decoding the ids gives the text back. Results
+    leave a task block by block, so it never holds the ids of many texts.
+    Rows that repeat are encoded each; an empty table gives an empty result.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(pieces)
+        for batch in batches:
+            for a, b in blocks(batch.column(1)):
+                texts = batch.column(1)[a:b]
+                coded = encoder.encode(texts.to_pylist())
+                ends = np.cumsum([0, *map(len, coded)]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(ends, np.concatenate(coded))
+                same = pc.equal(pc.fill_null(texts, ""), decoded(ids, pieces))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], ids, same], ["doc_id", "piece_ids", "round_trip"])
+
+    coded = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, piece_ids array<int>, round_trip boolean")
+    return coded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "round_trip")

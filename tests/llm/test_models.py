@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -47,9 +48,30 @@ def test_segmentations_are_summed(known):
     np.testing.assert_allclose(language.word_scores(words, lattice, chance), expected)
 
 
+def test_long_words_are_scored_whole(known, monkeypatch):
+    """Runs of letters past the underflow of a plain product, read in stretches."""
+    lattice = language.Lattice(known)
+    chance = np.random.default_rng(2).random((lattice.size + 1, 2)) / lattice.size
+    chance[-1] = 0
+    index = {p: i for i, p in enumerate(known.text)}
+
+    def total(word, lang):
+        sums = [Fraction(1)]
+        for end in range(1, len(word) + 1):
+            step = lambda at: chance[index[word[at:end]], lang] if word[at:end] in index else 0.0
+            sums.append(sum(sums[at] * Fraction(max(step(at), language.UNKNOWN) if end - at == 1 else step(at)) for at in range(max(0, end - lattice.longest), end)))
+        return math.log10(sums[-1].numerator) - math.log10(sums[-1].denominator)
+
+    words = ["▁" + "information" * 18, "▁" + "x" * 41, "▁" + "the漢" * 30]
+    monkeypatch.setattr(language, "STRETCH", 50)
+    expected = [[total(w, lang) for lang in (0, 1)] for w in words]
+    np.testing.assert_allclose(language.word_scores(words, lattice, chance), expected)
+    assert language.words_of("½ ² Ⅷ 12 _") == []
+
+
 def test_languages_held_out(spark, small, known):
     docs = spark.read.parquet(f"{small}/documents.parquet")
-    odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "12 + 3")], "doc_id long, text string")
+    odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "12 + 3 ½ ² Ⅷ")], "doc_id long, text string")
     langs, chance = language.learn(docs.where("doc_id % 3 <> 0"), known)
     found = language.identify(docs.where("doc_id % 3 = 0"), langs, chance, known).select("row.lang", "lang_pred").collect()
     assert np.mean([r.lang == r.lang_pred for r in found]) > 0.95

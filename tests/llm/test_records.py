@@ -5,9 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
-from histra.llm import licences, mixing, quality, warc
+from histra.llm import licences, mixing, quality, topics, warc
 
 
 def test_licences(spark):
@@ -61,8 +62,38 @@ def test_mixture_meets_targets(spark):
     total = sum(r.tokens * r.factor for r in got)
     for name, value, share in [("source", "a", 0.5), ("source", "b", 0.3), ("source", None, 0.2), ("lang", "en", 0.5)]:
         assert sum(r.tokens * r.factor for r in got if r[name] == value) / total == pytest.approx(share, abs=0.002)
-    with pytest.raises(ValueError, match="can't all be met"):
-        mixing.rake(cells, {"source": spark.createDataFrame([(None, 1.0)], "source string, share double"), "lang": spark.createDataFrame([("fr", 1.0)], "lang string, share double")})
+    assert {r.gap <= mixing.TOLERANCE for r in got} == {True}
+    only = {"source": spark.createDataFrame([("a", 1.0)], "source string, share double"), "lang": spark.createDataFrame([("fr", 1.0)], "lang string, share double")}
+    assert all(r.gap > 0.5 for r in mixing.rake(cells, only).collect())  # no cell is in French
+
+
+def test_targets_of_one_language_sources_can_be_met(spark):
+    """Sources that hold one language each, or one that no other holds, against a plain loop."""
+    rows = [("a", "en", "0", 900), ("b", "en", "1", 150), ("c", "de", "0", 400), ("c", "de", "1", 30), (None, "fr", None, 7), ("d", "en", None, 0)]
+    table = np.array([r[3] for r in rows], float)
+    flat = np.where(table > 0, table, 0) ** mixing.FLATTEN
+    flat, factor = flat / flat.sum() * table.sum(), np.ones(len(rows))
+    for _ in range(200):
+        for m in range(3):
+            for value in {r[m] for r in rows}:
+                own = np.array([r[m] == value for r in rows])
+                if table[own].sum():
+                    factor[own] *= flat[own].sum() / (table * factor)[own].sum()
+    cells = spark.createDataFrame(rows, "source string, lang string, topic string, tokens long")
+    got = {(r.source, r.lang, r.topic): r for r in mixing.rake(cells, mixing.flattened_targets(cells)).collect()}
+    assert max(r.gap for r in got.values()) <= mixing.TOLERANCE
+    for row, f in zip(rows, factor):
+        assert row[3] * got[row[:3]].factor == pytest.approx(row[3] * f, abs=2 * mixing.TOLERANCE * table.sum())
+
+
+def test_topics_part_texts_by_their_words(spark):
+    """Made-up texts about two subjects, without a common word."""
+    rng = random.Random(2)
+    words = [[f"{kind}{chr(97 + i)}{chr(98 + i)}" for i in range(20)] for kind in ("sea", "law")]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words[i % 2], k=80))) for i in range(200)] + [(900, None), (901, "12 $")], "doc_id long, text string")
+    got = {r.doc_id: r.topic for r in topics.assign(docs, topics.learn(docs)).collect()}
+    assert not {got[i] for i in range(0, 200, 2)} & {got[i] for i in range(1, 200, 2)}
+    assert got[900] is None and got[901] is None
 
 
 def test_sample_keeps_columns_and_handles_odd_rows(spark):
