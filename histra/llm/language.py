@@ -44,7 +44,7 @@ PRIOR = 0.01
 UNDETERMINED = "und"
 #: Characters of text scored at once, words segmented at once, and words whose scores a task remembers.
 BLOCK = 2_000_000
-WORDS = 50_000
+WORDS = 10_000
 REMEMBERED = 400_000
 
 

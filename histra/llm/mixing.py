@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from histra.llm import topics
-from histra.sources.tables import shared_work_root
+from histra.sources.tables import new_run_folder, shared_work_root
 
 MARGINS = ("source", "lang", "topic")
 #: Exponent that flattens observed shares into targets: 1 keeps them, 0 makes all cells equal.
@@ -91,7 +91,10 @@ def draw(docs: DataFrame, seed: int = 17, budget: float | None = None) -> DataFr
         F.col("lang").alias("lang"),
         F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens"),
     )
-    described = topics.assign(named, topics.learn(docs))
+    # written, so that topics are found once; the sums then read narrow columns only
+    path = new_run_folder(docs.sparkSession, "mixing")
+    topics.assign(named, topics.learn(docs)).write.parquet(path)
+    described = docs.sparkSession.read.parquet(path)
     cells = described.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
     weights = rake(cells, flattened_targets(cells)).withColumnRenamed("factor", "weight").checkpoint()
     scale = budget  # the weights keep the number of tokens
