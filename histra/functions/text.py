@@ -88,3 +88,9 @@ def percent_label(pct: Column) -> Column:
 def right_align(text: Column, width: int) -> Column:
     """Left-pad to ``width`` with blanks; longer text is kept whole."""
     return F.when(F.length(text) >= width, text).otherwise(F.lpad(text, width, " "))
+
+
+def p_value_label(p: Column) -> Column:
+    """The bound that a p value keeps, as text."""
+    label = F.when(p <= 0.001, "<=.001").when(p <= 0.01, "<=.01").when(p <= 0.05, "<=.05").when(p <= 0.10, "<=.10")
+    return F.when(p.isNotNull(), label.otherwise("> .10"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from histra.operators import cohort, explore, groom, history, levels, quality, sets, trend
-from histra.plans import jobs
+from histra.operators import cohort, explore, groom, history, levels, persons, quality, sets, trend
+from histra.plans import jobs, study
 from tests.oracle import assert_same, duck
 
 PAIRS = [
@@ -65,6 +65,8 @@ PAIRS = [
     (jobs.missing_by_variable, quality.MISSING_BY_VARIABLE_SQL),
     (jobs.missing_summary, quality.MISSING_SUMMARY_SQL),
     (jobs.missing_hist, trend.MISSING_HIST_SQL),
+    (study.study_persons, persons.STUDY_PERSONS_SQL),
+    (study.return_survival, persons.RETURN_SURVIVAL_SQL),
 ]
 
 
