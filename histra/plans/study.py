@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histra.operators import glm, groom, logit, persons, survival
+from histra.operators import glm, groom, logit, panel, persons, survival
 from histra.sources import tables
 
 
@@ -101,3 +101,18 @@ def glm_profile_ci(spark: SparkSession, root: str) -> DataFrame:
     model = tuple(data.terms)
     fit = glm.settled(logit.fits(data, [model])[glm.POOLED, model])
     return spark.createDataFrame(logit.profile_intervals(data, fit), "term string, estimate double, ci_low double, ci_high double")
+
+
+def mixed_trend(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Mixed model of the measure over follow-up years. Each subject's expected
+    line is written beside it, as table ``subject_lines``."""
+    model = panel.MixedModel(tables.read_raw(spark, root, "visit_waves"))
+    tables.write_table(model.subject_lines(), out or tables.new_run_folder(spark, "mixed_trend"), "subject_lines")
+    rows = [(*row, model.n_subjects, model.n_visits) for row in model.table()]
+    return spark.createDataFrame(rows, "term string, estimate double, std_error double, n_subjects bigint, n_visits bigint")
+
+
+def additive_model(spark: SparkSession, root: str) -> DataFrame:
+    """Smooth curves of the test score over each of the other measures."""
+    rows = panel.additive_model(tables.read_raw(spark, root, "study_subjects"), glm.GAUSSIAN_RESPONSE, glm.GAUSSIAN_PREDICTORS)
+    return spark.createDataFrame(rows, "term string, knot int, x double, fitted double, penalty double")

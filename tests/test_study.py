@@ -189,10 +189,10 @@ def test_profile_intervals_by_refitting(spark, small):
     size = np.abs(x).max(0)
 
     def best(free, offset, beta):
-        for _ in range(40):
-            eta = free @ beta + offset
-            mu = 1 / (1 + np.exp(-eta))
-            beta = beta + np.linalg.solve((free * (mu * (1 - mu))[:, None]).T @ free, free.T @ (y - mu))
+        for _ in range(60):
+            mu = 1 / (1 + np.exp(-free @ beta - offset))
+            step = np.linalg.solve((free * (mu * (1 - mu))[:, None]).T @ free, free.T @ (y - mu))
+            beta = beta + step * min(1, 1 / np.abs(free @ step).max())
         eta = free @ beta + offset
         return (y * eta - np.logaddexp(0, eta)).sum()
 
