@@ -1,13 +1,9 @@
-"""Connected components of commitment ids linked by previous-id references.
+"""Chains of commitment ids that previous-id references link, and the people
+behind records without a person id.
 
-Min-label propagation with pointer jumping: each round every node takes the
-smallest label among itself and its neighbours, then jumps to its label's
-label. Plain propagation needs as many rounds as the longest chain;
-jumping shortens that to about its logarithm. Each round is two
-aggregations/joins over the edge list; the label table is checkpointed to
-the shared checkpoint folder every round, so lineage stays short and a lost
-executor recomputes at most one round. The loop ends when no label changes
-(one count per round reaches the Spark driver).
+A chain may hold a large share of all ids. Its summary is one row, and the
+summaries of the largest chains, at most ``LARGE`` of them, are broadcast, so
+no task gathers a large chain; the others are joined by shuffling.
 """
 
 from __future__ import annotations
@@ -15,90 +11,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from histra.operators.components import component_roots
 from histra.sources.tables import shared_work_root
 
-
-def link_edges(raw: DataFrame) -> DataFrame:
-    """Undirected edges between a commitment and its previous commitment."""
-    linked = raw.where(F.col("previous_id_number").isNotNull() & (F.col("previous_id_number") != 0))
-    one = linked.select(F.col("id_number").alias("src"), F.col("previous_id_number").alias("dst"))
-    both = one.unionByName(one.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.where(F.col("src") != F.col("dst")).distinct()
-
-
-class NotConverged(RuntimeError):
-    """Labels still changed after the allowed number of rounds."""
-
-
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """(node, label) with label = smallest node id of the node's component.
-
-    Rounds run until no label changes; labels only decrease, so this ends.
-    ``max_rounds`` bounds the work: exceeding it raises rather than
-    returning labels that are not final.
-    """
-    shared_work_root(nodes.sparkSession)
-    edges = edges.checkpoint(eager=True)
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint(eager=True)
-    rounds = 0
-    while True:
-        if max_rounds is not None and rounds >= max_rounds:
-            raise NotConverged(f"labels still changing after {max_rounds} rounds")
-        rounds += 1
-        # smallest label among the node and its neighbours
-        from_nbrs = edges.join(labels, edges["dst"] == labels["node"]).select(
-            edges["src"].alias("node"), labels["label"].alias("label")
-        )
-        step = (
-            labels.unionByName(from_nbrs)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-        )
-        # pointer jumping: a node's label takes its label's label
-        parent = step.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
-        jumped = step.join(parent, step["label"] == parent["p_node"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label")
+#: A chain with more than 1/LARGE of all ids is large.
+LARGE = 1000
+
+
+def chain_labels(raw: DataFrame) -> DataFrame:
+    """(id_number, chain_id) for every commitment id and every linked previous
+    one; chain_id is the smallest id of the chain."""
+    shared_work_root(raw.sparkSession)
+    linked = F.col("previous_id_number").isNotNull() & (F.col("previous_id_number") != 0)
+    edges = raw.where(linked & F.col("id_number").isNotNull()).select(F.col("id_number").alias("a"), F.col("previous_id_number").alias("b"))
+    ids = raw.select("id_number").unionAll(raw.where(linked).select("previous_id_number")).where("id_number IS NOT NULL").distinct()
+    roots = component_roots(edges)
+    return ids.join(roots, F.col("id_number") == F.col("node"), "left").select("id_number", F.coalesce("root", "id_number").alias("chain_id")).checkpoint()
+
+
+def with_chain_summary(raw: DataFrame, labels: DataFrame) -> DataFrame:
+    """``labels`` with chain_size, n_persons (distinct known persons on the
+    chain's records) and only_person (the smallest of them)."""
+    known = raw.where("idnumbercomb IS NOT NULL").select(F.col("id_number").alias("of"), "idnumbercomb").distinct()
+    summary = (
+        labels.join(known, F.col("id_number") == F.col("of"), "left")
+        .groupBy("chain_id")
+        .agg(
+            F.count_distinct("id_number").alias("chain_size"),
+            F.count_distinct("idnumbercomb").alias("n_persons"),
+            F.min("idnumbercomb").alias("only_person"),
         )
-        jumped = jumped.checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+        .checkpoint()
+    )
+    ids = summary.agg(F.sum("chain_size")).first()[0] or 0
+    large = F.col("chain_size") > max(ids / LARGE, 1)
+    few = F.broadcast(summary.where(large))
+    return labels.join(few, "chain_id").unionByName(labels.join(few, "chain_id", "left_anti").join(summary.where(~large), "chain_id"))
 
 
 def commitment_chains(raw: DataFrame) -> DataFrame:
-    """One row per commitment id: chain id (smallest id of the chain), chain
-    size and distinct known persons on the chain's records."""
-    edges = link_edges(raw)
-    nodes = (
-        raw.select(F.col("id_number").alias("node"))
-        .unionByName(edges.select(F.col("src").alias("node")))
-        .where(F.col("node").isNotNull())
-        .distinct()
-    )
-    labels = components(nodes, edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("chain_size"))
-    persons = (
-        raw.select("id_number", "idnumbercomb")
-        .where(F.col("idnumbercomb").isNotNull())
-        .distinct()
-        .join(labels, F.col("id_number") == F.col("node"))
-        .groupBy("label")
-        .agg(F.count_distinct("idnumbercomb").alias("n_persons"))
-    )
-    return (
-        labels.join(sizes, "label")
-        .join(persons, "label", "left")
-        .select(
-            F.col("node").alias("id_number"),
-            F.col("label").alias("chain_id"),
-            F.col("chain_size").cast("bigint"),
-            F.coalesce(F.col("n_persons"), F.lit(0)).cast("bigint").alias("n_persons"),
-        )
-    )
+    """One row per commitment id: chain_id, chain_size and n_persons."""
+    return with_chain_summary(raw, chain_labels(raw)).select("id_number", "chain_id", "chain_size", "n_persons")
+
+
+def recovered_persons(raw: DataFrame) -> DataFrame:
+    """(id_number, person_id, n_candidates) for each commitment id with a record
+    that lacks a person: the chain's person if it names exactly one."""
+    lacking = raw.where("idnumbercomb IS NULL").select("id_number").distinct()
+    found = with_chain_summary(raw, chain_labels(raw)).join(lacking, "id_number", "left_semi")
+    person = F.when(F.col("n_persons") == 1, F.col("only_person"))
+    return found.select("id_number", person.alias("person_id"), F.col("n_persons").alias("n_candidates")).checkpoint()

@@ -84,6 +84,11 @@ def history_rows(keyed: DataFrame, flag_group: str = FLAG_GROUP, cutoff: _dt.dat
     return _join_person(keyed, person_labels(keyed, flag_group, cutoff))
 
 
+def labelled_rows(keyed: DataFrame) -> DataFrame:
+    """Every record with its person's label, null where the person has none."""
+    return _join_person(keyed, person_labels(keyed), "left")
+
+
 def history_unpivot(keyed: DataFrame, flag_group: str = FLAG_GROUP, cutoff: _dt.date = CUTOFF) -> DataFrame:
     """Four rows per record: the person's flags, unpivoted to (label, value).
     Records of persons with unknown flags keep their null values."""
@@ -378,3 +383,12 @@ SELECT county, grp AS offense_group, count(*) AS n_convictions,
   count(DISTINCT person_id) + max(CASE WHEN person_id IS NULL THEN 1 ELSE 0 END) AS n_persons
 FROM f GROUP BY county, grp
 """
+
+FLOW_BY_FILL_SQL = _labels_sql() + """
+, k AS (SELECT grp AS axis1, felony_msdmnr_cd AS axis2, lab.label AS fill, docket_count AS m FROM s LEFT JOIN lab ON s.person_id IS NOT DISTINCT FROM lab.person_id)
+SELECT 'flow' AS kind, axis1, axis2, fill, CASE WHEN count(m) = count(*) THEN CAST(sum(m) AS BIGINT) END AS weight FROM k GROUP BY axis1, axis2, fill
+UNION ALL
+SELECT 'axis1', axis1, NULL, NULL, CASE WHEN count(m) = count(*) THEN CAST(sum(m) AS BIGINT) END FROM k GROUP BY axis1
+UNION ALL
+SELECT 'axis2', NULL, axis2, NULL, CASE WHEN count(m) = count(*) THEN CAST(sum(m) AS BIGINT) END FROM k GROUP BY axis2
+"""

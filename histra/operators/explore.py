@@ -222,6 +222,20 @@ def offense_transitions(keyed: DataFrame) -> DataFrame:
     )
 
 
+def flows(rows: DataFrame, metric: str, axis1: str, axis2: str, fill: str | None) -> DataFrame:
+    """(kind, axis1, axis2, fill, weight): weights per pair of axis values and
+    fill, and per value of each axis; null is a value, and a weight is null
+    as soon as one term is. All three kinds come from one pass."""
+    text = lambda c, name: (F.lit(None) if c is None else F.col(c)).cast("string").alias(name)
+    named = rows.select(text(axis1, "axis1"), text(axis2, "axis2"), text(fill, "fill"), F.col(metric).alias("metric"))
+    sets = [["axis1", "axis2", "fill"], ["axis1"], ["axis2"]]
+    summed = named.groupingSets(sets, "axis1", "axis2", "fill").agg(
+        poison_sum("metric").cast("bigint").alias("weight"), F.grouping("axis1").alias("_no1"), F.grouping("axis2").alias("_no2")
+    )
+    kind = F.when(F.col("_no2") == 1, "axis1").when(F.col("_no1") == 1, "axis2").otherwise("flow")
+    return summed.select(kind.alias("kind"), "axis1", "axis2", "fill", "weight")
+
+
 # Reference SQL (DuckDB) of the frequency tables.
 def _keyed_sql() -> str:
     from histra.operators.groom import KEYED_SENTENCES

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from histra.functions.dates import days_since_epoch
+from histra.operators.groom import SENTINEL
+from histra.operators.persons import DAYS_A_YEAR
 from histra.operators.ranks import quantiles
 
 # Plot limits of the age and follow-up clocks (rows outside are dropped).
@@ -89,6 +91,26 @@ def subject_series(visits: DataFrame) -> DataFrame:
     return points.select("subject_id", "clock", F.row_number().over(order).alias("position"), "x", "metric")
 
 
+def clock_conflicts(visits: DataFrame, births: DataFrame, tolerance: float) -> DataFrame:
+    """Visits that fail a check of their three clocks, with the names of the
+    failed ones: age_by_date is the age that date and birth date give. What
+    lacks a date is not compared; a NaN agrees with nothing."""
+    one = visits.dropDuplicates(["subject_id", "wave"])
+    start = one.where("wave = 1").select(F.col("subject_id").alias("_s"), F.col("date_at_visit").alias("_start"))
+    born = births.where(F.col("date_of_birth") != F.lit(SENTINEL)).select(F.col("subject_id").alias("_b"), F.col("date_of_birth").alias("_born"))
+    years = lambda since: F.datediff("date_at_visit", since) / DAYS_A_YEAR
+    off = lambda clock, by_date: F.coalesce(F.abs(F.col(clock) - by_date) > tolerance, F.lit(False))
+    known = one.join(start, F.col("subject_id") == F.col("_s"), "left").join(born, F.col("subject_id") == F.col("_b"), "left")
+    failed = {
+        "date_missing": F.col("date_at_visit").isNull(),
+        "birth_missing": F.col("_born").isNull(),
+        "age_disagrees": off("age_at_visit", years("_born")),
+        "fu_year_disagrees": off("fu_year", years("_start")),
+    }
+    reasons = F.concat_ws(",", *[F.when(condition, name) for name, condition in failed.items()])
+    return known.select("subject_id", "wave", years("_born").alias("age_by_date"), reasons.alias("reasons")).where("reasons <> ''")
+
+
 def box_stats(visits: DataFrame, group: str = "study_name", value: str = "metric") -> DataFrame:
     """Quartiles (h = n*p + 0.5 rule), fences, whiskers, notches and the
     outlier count per group, from exact order statistics."""
@@ -364,3 +386,15 @@ WITH b AS (
 ), c AS (SELECT bin_start, metric_na, count(*) AS n FROM b GROUP BY ALL)
 SELECT bin_start, metric_na, n, n / (5.0 * sum(n) OVER (PARTITION BY metric_na)) AS density FROM c
 """
+
+CHECK_VISIT_CLOCKS_SQL = """
+WITH v AS (SELECT DISTINCT ON (subject_id, wave) * FROM visit_waves),
+f AS (SELECT subject_id, date_at_visit AS start FROM v WHERE wave = 1),
+b AS (SELECT subject_id, date_of_birth AS born FROM subject_births WHERE date_of_birth <> DATE '1800-01-01'),
+c AS (SELECT v.*, (date_at_visit - born) / 365.25 AS age_by_date, (date_at_visit - start) / 365.25 AS since, born
+  FROM v LEFT JOIN f USING (subject_id) LEFT JOIN b USING (subject_id))
+SELECT subject_id, wave, age_by_date, concat_ws(',',
+  CASE WHEN date_at_visit IS NULL THEN 'date_missing' END, CASE WHEN born IS NULL THEN 'birth_missing' END,
+  CASE WHEN abs(age_at_visit - age_by_date) > 0.1 THEN 'age_disagrees' END, CASE WHEN abs(fu_year - since) > 0.1 THEN 'fu_year_disagrees' END) AS reasons
+FROM c WHERE reasons <> ''
+"""

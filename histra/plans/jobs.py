@@ -304,6 +304,22 @@ def flow_totals(spark: SparkSession, root: str) -> DataFrame:
     return agg.select(kind.alias("kind"), "axis1", "axis2", F.col("weight").cast("bigint"))
 
 
+def flow_by_fill(
+    spark: SparkSession,
+    root: str,
+    metric: str = "docket_count",
+    axis1: str = "offense_group",
+    axis2: str = "felony_msdmnr_cd",
+    fill: str | None = "drug_conviction_history",
+) -> DataFrame:
+    """Flow weights between any two columns, split by a third, plus axis
+    totals. People without a drug-history label stay, with a null one."""
+    rows = _keyed(spark, root)
+    if "drug_conviction_history" in (metric, axis1, axis2, fill):
+        rows = cohort.labelled_rows(rows)
+    return explore.flows(rows, metric, axis1, axis2, fill)
+
+
 # Reference SQL (DuckDB) of the codebook lookup with its default names:
 # blanks to '_', lower case, one pass of '__' to '_', the literal
 # '(month&year)' removed and '/' to '_'.

@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histra.operators import glm, groom, logit, panel, persons, survival
+from histra.operators import glm, groom, logit, panel, persons, recent, survival, trend
 from histra.sources import tables
 
 
@@ -116,3 +116,19 @@ def additive_model(spark: SparkSession, root: str) -> DataFrame:
     """Smooth curves of the test score over each of the other measures."""
     rows = panel.additive_model(tables.read_raw(spark, root, "study_subjects"), glm.GAUSSIAN_RESPONSE, glm.GAUSSIAN_PREDICTORS)
     return spark.createDataFrame(rows, "term string, knot int, x double, fitted double, penalty double")
+
+
+def recent_history(spark: SparkSession, root: str, window: int = recent.WINDOW_DAYS) -> DataFrame:
+    """What each person had behind them in the ``window`` days up to every sentence."""
+    return recent.recent_history(tables.read_raw(spark, root, "sentence_rows"), window)
+
+
+def release_returns(spark: SparkSession, root: str) -> DataFrame:
+    """How many people are sentenced again within one, two and three years of leaving custody."""
+    return recent.release_returns(_keyed(spark, root))
+
+
+def check_visit_clocks(spark: SparkSession, root: str, tolerance: float = 0.1) -> DataFrame:
+    """Visits whose age, follow-up year and date contradict each other, given birth dates."""
+    births = tables.read_raw(spark, root, "subject_births")
+    return trend.clock_conflicts(tables.read_raw(spark, root, "visit_waves"), births, tolerance)

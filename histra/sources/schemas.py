@@ -87,12 +87,15 @@ VISIT_WAVES = _schema(
     ("metric", _DB),
 )
 
+SUBJECT_BIRTHS = _schema(("subject_id", _L), ("date_of_birth", _D))
+
 RAW_TABLES: dict[str, T.StructType] = {
     "sentence_rows": SENTENCE_ROWS,
     "inmate_roster": INMATE_ROSTER,
     "field_codebook": FIELD_CODEBOOK,
     "study_subjects": STUDY_SUBJECTS,
     "visit_waves": VISIT_WAVES,
+    "subject_births": SUBJECT_BIRTHS,
 }
 
 # Columns the sentence pipeline cannot run without.

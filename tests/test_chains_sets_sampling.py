@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from histra.operators import chains, explore, groom, sampling, sets
+from histra.plans import repairs
 from histra.sources import tables
 
 
@@ -39,16 +40,37 @@ def test_components_brute_force(spark, small):
     assert got == {n: (lab, sizes[lab]) for n, lab in label.items()}
 
 
-def test_long_chain(spark):
-    # made-up chain 1-2-...-40 plus a separate pair, to exercise many rounds
-    edges = [(i + 1, i) for i in range(1, 40)] + [(100, 101)]
-    e = spark.createDataFrame(edges, "src long, dst long")
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    nodes = both.select(F.col("src").alias("node")).distinct()
-    got = dict(map(tuple, chains.components(nodes, both).collect()))
-    assert got == {**{i: 1 for i in range(1, 41)}, 100: 100, 101: 100}
-    with pytest.raises(chains.NotConverged):
-        chains.components(nodes, both, max_rounds=1)
+def test_chains_of_odd_shapes(spark, monkeypatch):
+    """Made-up links: a long chain that holds most ids, loops, repeats, lost links, and persons on either side."""
+    rows = [(i + 1, i, 7 if i % 10 == 0 else None) for i in range(1, 400)] + [(400, 399, None)]
+    rows += [(900, 901, 1), (901, 900, 2), (902, 902, None), (903, 0, None), (904, None, 5), (906, 905, 3), (907, 905, None)]
+    raw = spark.createDataFrame(rows, "id_number long, previous_id_number long, idnumbercomb long")
+    got = {r.id_number: tuple(r)[1:] for r in chains.commitment_chains(raw).collect()}
+    expected = {i: (1, 400, 1) for i in range(1, 401)}
+    expected |= {900: (900, 2, 2), 901: (900, 2, 2), 902: (902, 1, 0), 903: (903, 1, 0), 904: (904, 1, 1), 905: (905, 3, 1), 906: (905, 3, 1), 907: (905, 3, 1)}
+    assert got == expected
+    monkeypatch.setattr(chains, "LARGE", 1)  # no chain is large
+    assert {r.id_number: tuple(r)[1:] for r in chains.commitment_chains(raw).collect()} == expected
+    found = {r.id_number: (r.person_id, r.n_candidates) for r in chains.recovered_persons(raw).collect()}
+    assert found[2] == (7, 1) and found[907] == (3, 1) and found[902] == (None, 0) and 906 not in found
+
+
+def test_recovered_person_ids(spark, small, tmp_path):
+    raw = tables.read_raw(spark, small, "sentence_rows").select("source_row", "id_number", "previous_id_number", "idnumbercomb").collect()
+    links = [(r.id_number, r.previous_id_number) for r in raw if r.previous_id_number]
+    label = _union_find(links, {r.id_number for r in raw} | {b for _, b in links})
+    persons = {}
+    for r in raw:
+        persons.setdefault(label[r.id_number], set()).update({r.idnumbercomb} - {None})
+    expected = {}
+    for r in raw:
+        if r.idnumbercomb is None:
+            known = persons[label[r.id_number]]
+            expected[r.source_row] = (r.id_number, min(known) if len(known) == 1 else None, len(known))
+    got = {r.source_row: tuple(r)[1:] for r in repairs.recover_person_ids(spark, small, str(tmp_path)).collect()}
+    assert got == expected
+    written = {r.source_row: r.idnumbercomb for r in tables.read_table(spark, str(tmp_path), "sentence_rows").collect()}
+    assert written == {r.source_row: r.idnumbercomb or expected[r.source_row][1] for r in raw}
 
 
 def test_golden_sets(spark):

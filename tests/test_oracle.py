@@ -5,8 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from histra.operators import cohort, explore, groom, history, levels, persons, quality, sets, trend
-from histra.plans import jobs, study
+from histra.operators import cohort, explore, groom, history, levels, persons, quality, recent, repair, sets, trend
+from histra.plans import jobs, repairs, study
 from tests.oracle import assert_same, duck
 
 PAIRS = [
@@ -67,6 +67,11 @@ PAIRS = [
     (jobs.missing_hist, trend.MISSING_HIST_SQL),
     (study.study_persons, persons.STUDY_PERSONS_SQL),
     (study.return_survival, persons.RETURN_SURVIVAL_SQL),
+    (study.recent_history, recent.RECENT_HISTORY_SQL),
+    (study.release_returns, recent.RELEASE_RETURNS_SQL),
+    (study.check_visit_clocks, trend.CHECK_VISIT_CLOCKS_SQL),
+    (repairs.recover_cohort_labels, repair.RECOVER_COHORT_LABELS_SQL),
+    (jobs.flow_by_fill, cohort.FLOW_BY_FILL_SQL),
 ]
 
 
