@@ -43,16 +43,17 @@ def _null_counts(df: DataFrame) -> DataFrame:
 
 
 def missing_summary(df: DataFrame) -> DataFrame:
-    """Percent of missing cells, of columns with any, of rows with any."""
+    """Percent of missing cells, of columns with any, of rows with any; null
+    where an empty table leaves nothing to divide by."""
     cols = df.columns
     counts = _null_counts(df)
     cells = sum((F.col(c) for c in cols[1:]), F.col(cols[0]))
     with_any = sum(((F.col(c) > 0).cast("int") for c in cols[1:]), (F.col(cols[0]) > 0).cast("int"))
     n = len(cols)
     return counts.select(
-        (F.lit(100.0) * cells / (F.col("_rows") * F.lit(n))).alias("pct_cells"),
+        F.try_divide(F.lit(100.0) * cells, F.col("_rows") * F.lit(n)).alias("pct_cells"),
         (F.lit(100.0) * with_any / F.lit(n)).alias("pct_variables"),
-        (F.lit(100.0) * F.col("_rows_missing") / F.col("_rows")).alias("pct_rows"),
+        F.try_divide(F.lit(100.0) * F.col("_rows_missing"), F.col("_rows")).alias("pct_rows"),
     )
 
 
@@ -60,7 +61,7 @@ def missing_by_variable(df: DataFrame) -> DataFrame:
     """Null cells per column, count and percent, most missing first."""
     counts = _null_counts(df)
     long = counts.unpivot(["_rows"], df.columns, "variable", "n_missing")
-    pct = (F.lit(100.0) * F.col("n_missing") / F.col("_rows")).alias("pct_missing")
+    pct = F.try_divide(F.lit(100.0) * F.col("n_missing"), F.col("_rows")).alias("pct_missing")
     return (
         long.select("variable", F.col("n_missing").cast("bigint").alias("n_missing"), pct)
         .withColumn("label", text.percent_label(F.col("pct_missing")))

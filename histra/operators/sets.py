@@ -41,7 +41,7 @@ def venn_two(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
     def pct(x):
-        return (F.lit(100.0) * x / F.col("n_total")).cast("double")
+        return F.try_divide(F.lit(100.0) * x, F.col("n_total")).cast("double")  # null for two empty sets
 
     return counts.select(
         "n_a",

@@ -230,10 +230,12 @@ def category_cohort_counts(
     spark: SparkSession, root: str, cohort_label: str | None = None, out: str | None = None
 ) -> DataFrame:
     """Per county: convictions and persons per offense group, optionally for
-    one cohort; written partitioned by county."""
+    one cohort. Written with one folder for each county; the county is also
+    kept as a column, since a folder name can't tell an empty text from null
+    or digits from a number."""
     result = cohort.category_cohort_counts(_keyed(spark, root), cohort_label)
     target = out or tables.new_run_folder(spark, "category_cohort_counts")
-    tables.write_table(result, target, "county_group", partition_by=["county"])
+    tables.write_table(result.withColumn("county_folder", F.col("county")), target, "county_group", partition_by=["county_folder"])
     return tables.read_table(spark, target, "county_group").select(
         "county", "offense_group", "n_convictions", "n_persons"
     )
@@ -246,10 +248,8 @@ def filter_members(
     years: tuple[int, int] = (1995, 1997),
 ) -> DataFrame:
     """Records of the listed persons within a year range (filters reach the scan)."""
-    keyed = _keyed(spark, root)
-    return keyed.where(
-        F.col("person_id").isin(list(persons)) & F.year("begin_date").between(*years)
-    ).select(
+    wanted = F.col("idnumbercomb").isin(list(persons)) & utc_years_between(F.col("begin_date"), *years)
+    return groom.sentence_keys(_sentences(spark, root).where(wanted)).where("begin_date IS NOT NULL").select(
         "source_row",
         "person_id",
         "inmate_name",
@@ -655,7 +655,7 @@ def glm_best_subset_local(spark: SparkSession, root: str) -> DataFrame:
 def glm_compare_top(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
     fits = _subset_fits(spark, root, local=False)
     pooled = [f for (s, _), f in fits.items() if s == "pooled"]
-    full = fits[("pooled", tuple(glm.SUBJECT_MEASURES))]
+    full = glm.settled(fits[("pooled", tuple(glm.SUBJECT_MEASURES))])
 
     def row(source, f):
         return (source, f.formula, f.log_lik, f.aic, f.bic, f.aicc, f.deviance, f.n - f.k)
@@ -743,9 +743,10 @@ def cohort_report(spark: SparkSession, root: str) -> DataFrame:
     return stages.run_stages(spark, root, tables.new_run_folder(spark, "cohort_report"))
 
 
-def run_stages(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Restartable three-stage run under ``work`` (a fresh folder by default)."""
-    return stages.run_stages(spark, root, work or tables.new_run_folder(spark, "run_stages"))
+def run_stages(spark: SparkSession, root: str, work: str | None = None, **parameters) -> DataFrame:
+    """Restartable three-stage run under ``work`` (a fresh folder by default);
+    ``parameters`` are those of :func:`stages.run_stages`."""
+    return stages.run_stages(spark, root, work or tables.new_run_folder(spark, "run_stages"), **parameters)
 
 
 def history_exploration(spark: SparkSession, root: str) -> DataFrame:

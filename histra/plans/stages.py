@@ -2,8 +2,9 @@
 
 Each stage reads only the tables the previous stage wrote and writes its
 own with overwrite semantics. ``run_stages`` marks a stage finished only
-after all its tables are written (a marker file next to them); on restart
-finished stages are skipped and an unfinished one is redone from scratch.
+after all its tables are written, by a note next to them that names the
+parameters they depend on. On restart a stage finished under the same
+parameters is skipped; any other is redone from scratch.
 Writing each stage's output also cuts the lineage between stages, so a lost
 executor never replays earlier stages.
 """
@@ -11,6 +12,7 @@ executor never replays earlier stages.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,21 +22,19 @@ from histra.sources import schemas, tables
 STAGE_DONE = "_STAGE_DONE"
 
 
-def greet_sentences(spark: SparkSession, raw_root: str, out_root: str) -> list[tuple[str, int, int]]:
+def greet_sentences(
+    spark: SparkSession, raw_root: str, out_root: str, sentinel: _dt.date = groom.SENTINEL
+) -> list[tuple[str, int, int]]:
     """Stage one: groom the sentence export, codebook and roster.
 
     Writes ``sentence``, ``codebook`` and ``inmate`` tables and the
     codebook as CSV (nulls as NA). Returns (table, rows, columns) of each
     written table, which the table ``greet_report`` keeps.
     """
-    sentence = groom.groom_sentences(tables.read_raw(spark, raw_root, "sentence_rows"))
+    sentence = groom.groom_sentences(tables.read_raw(spark, raw_root, "sentence_rows"), sentinel)
     codebook = groom.clean_codebook(tables.read_raw(spark, raw_root, "field_codebook"))
-    roster = groom.groom_roster(tables.read_raw(spark, raw_root, "inmate_roster"))
-    report = []
-    for name, df in (("sentence", sentence), ("codebook", codebook), ("inmate", roster)):
-        tables.write_table(df, out_root, name)
-        written = tables.read_table(spark, out_root, name)
-        report.append((name, written.count(), len(written.columns)))
+    roster = groom.groom_roster(tables.read_raw(spark, raw_root, "inmate_roster"), sentinel)
+    report = tables.write_tables({"sentence": sentence, "codebook": codebook, "inmate": roster}, out_root)
     tables.write_csv_with_na(tables.read_table(spark, out_root, "codebook"), f"{out_root}/codebook.csv")
     tables.write_table(spark.createDataFrame(report, "table_name string, n_rows long, n_columns int"), out_root, "greet_report")
     return report
@@ -66,8 +66,7 @@ def aggregate_levels(
     flagged = tables.read_table(spark, out_root, CONVICTION_LEVEL)
     tables.write_table(levels.aggregate_level(flagged, 1), out_root, LEVEL_TABLES[1])
     l1 = tables.read_table(spark, out_root, LEVEL_TABLES[1])
-    tables.write_table(levels.reaggregate(l1, 2), out_root, LEVEL_TABLES[2])
-    tables.write_table(levels.reaggregate(l1, 3), out_root, LEVEL_TABLES[3])
+    tables.write_tables({LEVEL_TABLES[n]: levels.reaggregate(l1, n) for n in (2, 3)}, out_root)
     l3 = tables.read_table(spark, out_root, LEVEL_TABLES[3])
     tables.write_table(levels.reaggregate(l3, 4), out_root, LEVEL_TABLES[4])
 
@@ -117,16 +116,16 @@ def history_exploration(spark: SparkSession, raw_root: str, out_root: str) -> No
         "offense_freq_single_multi": explore.offense_freq_single_multi(keyed),
         "group_people_single": explore.group_people_single(keyed),
     }
-    for name, df in outputs.items():
-        tables.write_table(df, out_root, name)
+    tables.write_tables(outputs, out_root)
 
 
-def _stage(spark: SparkSession, folder: str, run) -> None:
-    marker = f"{folder}/{STAGE_DONE}"
-    if tables.path_exists(spark, marker):
+def _stage(spark: SparkSession, folder: str, parameters: dict, run) -> None:
+    marker, wanted = f"{folder}/{STAGE_DONE}", json.dumps(parameters, default=str, sort_keys=True)
+    if tables.read_note(spark, marker) == wanted:
         return
+    tables.write_note(spark, marker, "unfinished")  # the old tables are about to go
     run()
-    tables.touch(spark, marker)
+    tables.write_note(spark, marker, wanted)
 
 
 def run_stages(
@@ -136,13 +135,17 @@ def run_stages(
     flag_group: str = history.FLAG_GROUP,
     cutoff: _dt.date = history.CUTOFF,
     years: tuple[int, int] = cohort.YEARS,
+    sentinel: _dt.date = groom.SENTINEL,
 ) -> DataFrame:
     """Run groom, aggregate and cohort stages in order under ``work_root``,
-    skipping stages already marked finished. Returns the cohort roll-up."""
+    skipping stages already finished under the same parameters. Each stage's
+    note also names those of the stages before it. Returns the cohort roll-up."""
     s1, s2, s3 = (f"{work_root}/{n}" for n in ("groomed", "aggregated", "cohorts"))
-    _stage(spark, s1, lambda: greet_sentences(spark, raw_root, s1))
-    _stage(spark, s2, lambda: aggregate_levels(spark, s1, s2, flag_group, cutoff))
-    _stage(spark, s3, lambda: cohort_report(spark, s2, s3, flag_group, cutoff, years))
+    first = {"tables": raw_root, "sentinel": sentinel}
+    second = first | {"flag_group": flag_group, "cutoff": cutoff}
+    _stage(spark, s1, first, lambda: greet_sentences(spark, raw_root, s1, sentinel))
+    _stage(spark, s2, second, lambda: aggregate_levels(spark, s1, s2, flag_group, cutoff))
+    _stage(spark, s3, second | {"years": years}, lambda: cohort_report(spark, s2, s3, flag_group, cutoff, years))
     return tables.read_table(spark, s3, "history_year")
 
 

@@ -9,8 +9,10 @@ turning into a column of nulls.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from histra.sources import schemas
@@ -72,11 +74,31 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
     return path
 
 
+def write_tables(frames: dict[str, DataFrame], root: str) -> list[tuple[str, int, int]]:
+    """Write tables that don't depend on each other side by side. Returns
+    (table, rows, columns) of each, counted while writing."""
+
+    def write(named: tuple[str, DataFrame]) -> tuple[str, int, int]:
+        name, df = named
+        seen = Observation(f"rows of {name}")
+        write_table(df.observe(seen, F.count(F.lit(1)).alias("n")), root, name)
+        return name, seen.get["n"], len(df.columns)
+
+    with ThreadPoolExecutor(len(frames)) as pool:
+        return list(pool.map(write, frames.items()))
+
+
+def _text_columns(df: DataFrame, change) -> DataFrame:
+    return df.withColumns({f.name: change(F.col(f.name)) for f in df.schema.fields if isinstance(f.dataType, T.StringType)})
+
+
 def write_csv_with_na(df: DataFrame, path: str) -> str:
-    """One CSV file with a header; nulls written as NA; values holding
-    line breaks, commas or quotes are quoted with '"' doubled inside."""
+    r"""One CSV file with a header; nulls written as NA; values holding
+    line breaks, commas or quotes are quoted with '"' doubled inside. The text
+    NA itself is written as \NA, and \NA as \\NA, so that none reads as null."""
+    guarded = _text_columns(df, lambda c: F.when(c.rlike(r"^\\*NA$"), F.concat(F.lit("\\"), c)).otherwise(c))
     (
-        df.coalesce(1)
+        guarded.coalesce(1)
         .write.mode("overwrite")
         .option("header", True)
         .option("nullValue", "NA")
@@ -92,7 +114,7 @@ def write_csv_with_na(df: DataFrame, path: str) -> str:
 
 def read_csv_with_na(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a file written by :func:`write_csv_with_na`."""
-    return (
+    guarded = (
         spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", True)
@@ -101,6 +123,7 @@ def read_csv_with_na(spark: SparkSession, path: str, schema: T.StructType) -> Da
         .option("escape", '"')
         .csv(path)
     )
+    return _text_columns(guarded, lambda c: F.when(c.rlike(r"^\\+NA$"), F.substr(c, F.lit(2))).otherwise(c))
 
 
 def shared_work_root(spark: SparkSession) -> str:
@@ -143,12 +166,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (overwriting)."""
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing an earlier one."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hpath, True).close()
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """Text written by :func:`write_note`; None if there is no such file."""
+    if not path_exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
 __all__ = [
@@ -158,11 +195,13 @@ __all__ = [
     "new_run_folder",
     "path_exists",
     "read_csv_with_na",
+    "read_note",
     "read_raw",
     "read_table",
     "shared_work_root",
     "table_path",
-    "touch",
     "write_csv_with_na",
+    "write_note",
     "write_table",
+    "write_tables",
 ]

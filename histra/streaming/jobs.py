@@ -91,26 +91,47 @@ def quarantined(spark: SparkSession, out: str) -> DataFrame:
 # ------------------------------------------------------------ person state
 
 
-def _upsert_sink(out: str):
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the finished versions of a state table, oldest first."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id=*/_SUCCESS")
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath) or []
+    return sorted(int(f.getPath().getParent().getName().removeprefix("batch_id=")) for f in files)
+
+
+def _fold_sink(spark: SparkSession, out: str, key: str = "person_id"):
+    """Fold each batch of changed rows into a table with one row per key.
+
+    A batch writes the next version of the whole table, so readers never see
+    a half-written one and a batch that is replayed writes the same version
+    again. Versions that this run has written are removed once two newer ones
+    exist, so the folder does not grow with the number of batches.
+    """
+    folder, written = f"{out}/current", []
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            _batch_path(f"{out}/changes", batch_id)
-        )
+        earlier = [v for v in _versions(spark, folder) if v < batch_id]
+        batch.persist()
+        try:
+            rows = batch
+            if earlier:
+                old, changed = spark.read.parquet(_batch_path(folder, earlier[-1])), batch.select(F.col(key).alias("_changed"))
+                rows = old.join(changed, F.col(key).eqNullSafe(F.col("_changed")), "left_anti").unionByName(batch)
+            rows.write.mode("overwrite").parquet(_batch_path(folder, batch_id))
+        finally:
+            batch.unpersist()
+        written.append(batch_id)
+        for version in [v for v in written if earlier and v < earlier[-1]]:
+            hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_batch_path(folder, version))
+            hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+            written.remove(version)
 
     return sink
 
 
-def latest_state(spark: SparkSession, out: str, key: str = "person_id") -> DataFrame:
-    """Newest written version of each key's row.
-
-    The update-mode sink writes every changed row per batch; the current
-    state is the row from the highest batch id, picked with a partial
-    aggregation (max_by) rather than a window over each key's history.
-    """
-    changes = spark.read.parquet(f"{out}/changes")
-    values = [c for c in changes.columns if c not in (key, "_batch", "batch_id")]
-    newest = changes.groupBy(key).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
-    return newest.select(key, "_v.*")
+def latest_state(spark: SparkSession, out: str) -> DataFrame:
+    """The state table as of the last finished batch: one row per key."""
+    folder = f"{out}/current"
+    return spark.read.parquet(_batch_path(folder, _versions(spark, folder)[-1]))
 
 
 def start_person_totals(
@@ -127,7 +148,7 @@ def start_person_totals(
     keyed = groom.sentence_keys(read_landing(spark, landing, max_files_per_trigger))
     flagged = levels.with_flags(keyed, flag_group, cutoff)
     totals = flagged.groupBy("person_id").agg(*levels.row_measures())
-    return _start(totals, _upsert_sink(out), checkpoint, "update", available_now, "person_totals")
+    return _start(totals, _fold_sink(spark, out), checkpoint, "update", available_now, "person_totals")
 
 
 def person_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -154,7 +175,7 @@ def start_cohort_state(
     sums = rows.groupBy("person_id").agg(
         poison_sum("_before").alias("B"), poison_count_if(F.col("_after") > 0).alias("A")
     )
-    return _start(sums, _upsert_sink(out), checkpoint, "update", available_now, "cohort_state")
+    return _start(sums, _fold_sink(spark, out), checkpoint, "update", available_now, "cohort_state")
 
 
 def cohort_counts(spark: SparkSession, out: str) -> DataFrame:

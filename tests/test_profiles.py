@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from histra.functions.text import export_name
-from histra.operators import groom, history
+from histra.operators import groom, history, quality, sets
 from histra.plans import jobs
 from histra.sources import tables
 
@@ -72,3 +72,11 @@ def test_sample_rows_are_whole_histories(spark, data_dir):
     assert all(order[s] == o for s, o in zip(got["source_row"], got["conviction_order"]))
     per_person = got.groupby("person_id").size().to_dict()
     assert sorted(per_person.values()) == sorted(n for n, k in sizes.items() for _ in range(k))
+
+
+def test_empty_tables_have_no_shares(spark, small):
+    raw = tables.read_raw(spark, small, "sentence_rows").limit(0)
+    assert tuple(quality.missing_summary(raw).first())[::2] == (None, None)
+    assert quality.missing_by_variable(raw).first().pct_missing is None
+    ids = raw.select("id_number")
+    assert sets.venn_two(ids, ids).first().pct_both is None

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from histra.operators import cohort, groom
 from histra.plans import jobs, stages
 from histra.sources import tables
 
@@ -24,6 +28,34 @@ def test_restart_skips_finished_stages(spark, tiny):
         assert os.path.exists(f"{work}/{stage}/{stages.STAGE_DONE}")
 
 
+def test_other_parameters_redo_what_they_affect(spark, tiny, tmp_path):
+    work = str(tmp_path)
+    stages.run_stages(spark, tiny, work)
+    before = {s: sorted(os.listdir(f"{work}/{s}")) for s in ("groomed", "aggregated")}
+    groomed = sorted(os.listdir(f"{work}/groomed/sentence.parquet"))
+    some = stages.run_stages(spark, tiny, work, years=(1990, 1991))
+    assert {r.year for r in some.select("year").distinct().collect()} == {1990, 1991}
+    assert sorted(os.listdir(f"{work}/groomed/sentence.parquet")) == groomed and before["groomed"] == sorted(os.listdir(f"{work}/groomed"))
+    cutoff = datetime.date(1980, 1, 1)
+    later = sorted(map(tuple, stages.run_stages(spark, tiny, work, cutoff=cutoff).collect()), key=str)
+    keyed = groom.sentence_keys(tables.read_raw(spark, tiny, "sentence_rows"))
+    assert later == sorted(map(tuple, cohort.history_year(cohort.history_rows(keyed, cutoff=cutoff)).collect()), key=str)
+
+
+def test_text_like_the_missing_value_comes_back(spark, tmp_path):
+    """Made-up cells: the mark for null, its guarded form, and null itself."""
+    df = spark.createDataFrame([("NA", "\\NA", None), (None, "x", "\\\\NA"), ("NAN", "a,b", "NA")], "a string, b string, c string")
+    back = tables.read_csv_with_na(spark, tables.write_csv_with_na(df, str(tmp_path / "x.csv")), df.schema)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_counties_come_back_as_stored(spark, tiny, tmp_path):
+    """Made-up county names that a folder name would turn into null or a number."""
+    raw = tables.read_raw(spark, tiny, "sentence_rows").withColumn("county", F.element_at(F.array(F.lit(""), F.lit("007"), F.lit(None)), (F.col("source_row") % 3 + 1).cast("int")))
+    raw.write.parquet(str(tmp_path / "sentence_rows.parquet"))
+    assert {r.county for r in jobs.category_cohort_counts(spark, str(tmp_path)).collect()} == {"", "007", None}
+
+
 def test_stage_outputs_agree_with_direct_jobs(spark, tiny):
     staged = sorted(map(tuple, jobs.cohort_report(spark, tiny).collect()), key=str)
     direct = sorted(map(tuple, jobs.history_year(spark, tiny).collect()), key=str)
