@@ -270,7 +270,9 @@ def identify(docs: DataFrame, langs: list[str], chance: np.ndarray, pieces: Piec
             scores.append(s)
         return pd.DataFrame({"lang_pred": names, "score": np.concatenate(scores) if scores else []})
 
-    return docs.select(F.struct("*").alias("row"), predict(F.col("text")).alias("found")).select("row", "found.lang_pred", "found.score")
+    # without this, a filter on the result would have every text scored twice
+    once = predict.asNondeterministic()
+    return docs.select(F.struct("*").alias("row"), once(F.col("text")).alias("found")).select("row", "found.lang_pred", "found.score")
 
 
 def drop_undetermined(docs: DataFrame, pieces: Pieces) -> DataFrame:

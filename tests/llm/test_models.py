@@ -78,6 +78,11 @@ def test_languages_held_out(spark, small, known):
     assert {(r.lang_pred, r.score) for r in language.identify(odd, langs, chance, known).collect()} == {("und", 0.0)}
 
 
+def test_texts_are_scored_once(spark, small, known):
+    kept = language.drop_undetermined(spark.read.parquet(f"{small}/documents.parquet"), known)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_kneser_ney_by_definition(spark):
     rng = np.random.default_rng(3)
     texts = [" ".join(f"W{i}" for i in rng.zipf(1.5, 40) % 50) for _ in range(60)] + [None, ""]
