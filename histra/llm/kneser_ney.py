@@ -1,24 +1,28 @@
-"""Perplexity under an interpolated modified Kneser-Ney bigram model.
+"""Perplexity under an interpolated modified Kneser-Ney trigram model.
 
-Counting: every task counts the word pairs of its texts as sorted arrays of
-64-bit hashes and deals them out by the hash's top bits. One task for each
-such range merges its arrays and stores them, sorted, in the shared work
-folder; a second deal does the same for what is known of single words. No
-pair is dropped, and ranges are added as the corpus grows, so that each fits
-a task.
+Counting takes three deals. Every task counts the word triples of its texts as
+sorted arrays of 64-bit hashes and deals them out by their first two words.
+One task for each range of hashes merges its arrays and stores them, sorted,
+in the shared work folder. What it knows of pairs goes into the second deal,
+what that knows of single words into the third. No entry is dropped, and
+ranges are added as the corpus grows, so that each fits a task.
 
 Scoring: workers map the stored arrays into memory and search them with the
 sorted hashes of a batch of texts, so each batch sweeps once through the
-files and holds none of them. The shared folder must therefore be mounted as
-a file system. The arrays are removed once all texts are scored.
+files and holds none of them. A range is one file, mapped only while it is
+searched. The shared folder must therefore be mounted as a file system. The
+arrays are removed once all texts are scored.
 
 Words are the runs between white space with A-Z lower-cased; every text ends
 with one end token, which counts. A null text is empty: just an end token.
-With nothing to learn from, all words are equally unlikely.
+With nothing to learn from, all words are equally unlikely. Rows that repeat
+are learned from and scored each, and columns other than doc_id and text are
+not read.
 """
 
 from __future__ import annotations
 
+import mmap
 import os
 import shutil
 import uuid
@@ -33,13 +37,13 @@ from pyspark.sql import functions as F
 
 from histra.sources.tables import local_path, new_run_folder, shared_work_root
 
-#: Hashes of the marks before and after a text.
+#: Hashes of the marks before and after a text; two marks stand before it.
 START, END = np.uint64(1), np.uint64(2)
 #: Characters of training text for each range of hashes, and tokens handled at once.
-RANGE_CHARS = 32_000_000
-TOKENS = 4_000_000
-#: What is stored of a word: its count, how many words follow it once, twice, or more often, and how many precede it.
-WORD = ("count", "once", "twice", "more", "before")
+RANGE_CHARS = 16_000_000
+TOKENS = 2_000_000
+#: Bits of a hash that may tell ranges apart.
+TOP = np.uint64(0xFFFFFF << 40)
 
 
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,10 +63,17 @@ def before(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return out
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    key = (first * np.uint64(0x9E3779B97F4A7C15)) ^ (second + np.uint64(0x632BE59BD9B4E019))
+def chained(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hash of a context and the word after it. The top bits are the
+    context's, so that all that follows it falls into one range."""
+    key = (context * np.uint64(0x9E3779B97F4A7C15)) ^ (word + np.uint64(0x632BE59BD9B4E019))
     key = (key ^ (key >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return key ^ (key >> np.uint64(29))
+    return context & TOP | (key ^ (key >> np.uint64(29))) & ~TOP
+
+
+def context_of(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hash of two words as a context, spread over all ranges."""
+    return chained(first, second) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
@@ -78,64 +89,108 @@ def _blocks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa
 def _grouped(keys: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct sorted keys and the sums of their rows of ``columns``."""
     order = np.argsort(keys, kind="stable")
-    keys, first = keys[order], np.flatnonzero(np.diff(keys[order], prepend=~keys[order][:1]))
-    return keys[first], np.add.reduceat(columns[order], first) if len(first) else columns[:0]
+    at = _starts(keys[order])
+    return keys[order][at], np.add.reduceat(columns[order], at) if len(at) else columns[:0]
 
 
-def _small(x: np.ndarray) -> np.ndarray:
-    return x.astype(np.min_scalar_type(int(x.max(initial=0))))
+def _starts(*sorted_keys: np.ndarray) -> np.ndarray:
+    """Places at which one of the arrays changes, the first included."""
+    new = np.zeros(len(sorted_keys[0]), bool)
+    new[:1] = True
+    for k in sorted_keys:
+        new[1:] |= k[1:] != k[:-1]
+    return np.flatnonzero(new)
 
 
-def _store(folder: str, name: str, x: np.ndarray) -> None:
-    """Write an array under its final name in one step, so that repeated or doubled tasks do no harm."""
-    part = f"{folder}/{uuid.uuid4().hex}.part"
-    with open(part, "wb") as f:
-        np.save(f, x)
-    os.replace(part, f"{folder}/{name}.npy")
+def _packed(x: np.ndarray) -> bytes:
+    """An array of numbers that aren't negative, in as few bytes as its largest needs."""
+    x = x.astype(np.min_scalar_type(int(x.max(initial=0))))
+    return bytes([x.itemsize]) + x.tobytes()
+
 
+def _unpacked(b: bytes) -> np.ndarray:
+    return np.frombuffer(b, f"<u{b[0]}", offset=1).astype(np.uint64)
 
-_PART = "kind int, range int, first binary, runs binary, second binary, counts binary"
-_SUMS = "kind int, tokens long, types long, c1 long, c2 long, c3 long, c4 long, total long"
 
+#: What tasks send each other: packed arrays for a range, or sums for the model (range -1).
+_PART = pa.schema([("kind", pa.int32()), ("range", pa.int32()), ("arrays", pa.list_(pa.binary()))])
+_PART_SQL = "kind int, range int, arrays array<binary>"
+_TRIPLES, _PAIRS, _WORDS, _SUMS = range(4)
+_LEVELS = ("triple", "pair", "word", "totals")
 
-def _frame(rows: list[tuple], schema: str) -> pa.Table:
-    names = [x.split()[0] for x in schema.split(", ")]
-    types = [{"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}[x.split()[1]] for x in schema.split(", ")]
-    return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names)
 
+def _rows(rows: list[tuple[int, int, list[np.ndarray]]]) -> pa.Table:
+    return pa.table([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.int32()), pa.array([[_packed(x) for x in r[2]] for r in rows], pa.list_(pa.binary()))], schema=_PART)
 
-def _packed(x: np.ndarray) -> tuple[bytes, int]:
-    x = _small(x)
-    return bytes([x.itemsize]) + x.tobytes()
 
+def _columns(table: pa.Table, kind: int) -> list[np.ndarray]:
+    """The arrays of all rows of a kind, each joined over the rows."""
+    found = [[_unpacked(b) for b in arrays] for k, arrays in zip(table["kind"].to_pylist(), table["arrays"].to_pylist()) if k == kind]
+    return [np.concatenate(part) for part in zip(*found)]
 
-def _unpacked(b: bytes) -> np.ndarray:
-    return np.frombuffer(b, f"<u{b[0]}", offset=1).astype(np.int64)
+
+def _dealt(kind: int, top: np.ndarray, runs: np.ndarray, heads: list[np.ndarray], others: list[np.ndarray]) -> Iterator[tuple[int, int, list[np.ndarray]]]:
+    """A row for each range in ``top`` (sorted). A context has many words after
+    it, so ``heads`` is sent once for each of the ``runs`` that begin at the
+    given places, with the run's length."""
+    length = np.diff(runs, append=len(top))
+    for r in np.unique(top):
+        a, b = np.searchsorted(top, [r, r + 1])
+        i, j = np.searchsorted(runs, [a, b])
+        yield kind, int(r), [length[i:j], *(x[runs[i:j]] for x in heads), *(x[a:b] for x in others)]
+
+
+def _about(counts: np.ndarray) -> np.ndarray:
+    """Per entry what its context sums: the count, and whether it is 1, 2 or more."""
+    return np.stack([counts, counts == 1, counts == 2, counts > 2], 1).astype(np.int64)
 
 
-def _count_of_counts(x: np.ndarray) -> list[int]:
-    return [int((x == k).sum()) for k in (1, 2, 3, 4)]
+def _count_of_counts(x: np.ndarray) -> np.ndarray:
+    return np.array([(x == k).sum() for k in (1, 2, 3, 4)])
+
+
+def _store(folder: str, name: str, keys: np.ndarray, columns: np.ndarray) -> None:
+    """Write sorted keys with their columns as one file, under its final name
+    in one step, so that repeated or doubled tasks do no harm."""
+    columns = [c.astype(np.min_scalar_type(int(c.max(initial=0)))) for c in columns.T]
+    part = f"{folder}/{uuid.uuid4().hex}.part"
+    with open(part, "wb") as f:
+        f.write(np.array([len(keys), *(c.itemsize for c in columns), *[0] * (7 - len(columns))], "<i8").tobytes())
+        for x in (keys, *columns):
+            f.write(x.tobytes())
+    os.replace(part, f"{folder}/{name}")
+
+
+def _mapped(path: str) -> list[np.ndarray]:
+    """The arrays of a stored file; they are unmapped when no longer used."""
+    if not os.path.exists(path):
+        return []
+    with open(path, "rb") as f:
+        data = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ)
+    n, *sizes = np.frombuffer(data, "<i8", 8).tolist()
+    out, at = [np.frombuffer(data, "<u8", n, 64)], 64 + 8 * n
+    for size in filter(None, sizes):
+        out.append(np.frombuffer(data, f"<u{size}", n, at))
+        at += size * n
+    return out
 
 
 class Model:
-    """Stored arrays, mapped into memory, with the totals of the corpus."""
-
-    def __init__(self, folder: str, bits: int, sums: dict[int, tuple[int, ...]], texts: int) -> None:
-        self.bits, self.texts = bits, texts
-        load = lambda name: [np.load(f"{folder}/{name}-{i}.npy", mmap_mode="r") if os.path.exists(f"{folder}/{name}-{i}.npy") else None for i in range(1 << bits)]
-        self.pairs, self.pair_counts = load("pair"), load("pair_count")
-        self.words, self.about = load("word"), [load(f"word_{c}") for c in WORD]
-        none = (0,) * 7
-        self.tokens, self.types, *before = sums.get(1, none)
-        self.discounts = self._discounts(sums.get(0, none)[2:6])
-        self.word_discounts = self._discounts(before[:4])
-        self.all_before = before[4]
-        more = self.types - before[0] - before[1]
-        spread = self.word_discounts[1] * before[0] + self.word_discounts[2] * before[1] + self.word_discounts[3] * more
-        self.unseen = (spread / self.all_before if self.all_before else 1.0) / (self.types + 1)
+    """The stored arrays with the totals of the corpus.
+
+    Files by range: ``triple`` and ``pair`` hold counts, ``after_pair`` and
+    ``after_word`` what follows a context (sum, and how many once, twice, more
+    often), ``word`` how many words precede it and its count in the corpus."""
+
+    def __init__(self, folder: str, bits: int, sums: dict[str, list[int]]) -> None:
+        self.folder, self.bits = folder, bits
+        self.tokens, self.types, self.preceded, followers = sums["totals"]
+        self.discounts = {level: self._discounts(sums[level]) for level in _LEVELS[:3]}
+        once, twice, *_ = sums["word"]
+        self.kept = self.discounts["word"] @ [0, once, twice, followers - once - twice]
 
     @staticmethod
-    def _discounts(c: tuple[int, ...] | list[int]) -> np.ndarray:
+    def _discounts(c: list[int]) -> np.ndarray:
         """Discounts of counts 0, 1, 2 and 3 or more, from how many counts are 1, 2, 3 and 4."""
         out = [0.0, 0.5, 1.0, 1.5]  # for corpora too small to tell
         y = c[0] / (c[0] + 2 * c[1]) if c[0] else 0.0
@@ -144,117 +199,119 @@ class Model:
             out[k] = d if 0 < d < k else out[k]
         return np.array(out)
 
-    def _search(self, stored: list, values: list[list], keys: np.ndarray) -> list[np.ndarray]:
-        """Values of sorted ``keys``, 0 where they aren't stored."""
-        out = [np.zeros(len(keys), np.int64) for _ in values]
-        bounds = np.searchsorted(keys, np.arange(1 << self.bits, dtype=np.uint64) << np.uint64(64 - self.bits)) if self.bits else np.array([0])
-        for i, (a, b) in enumerate(zip(bounds, [*bounds[1:], len(keys)])):
-            if stored[i] is None or a == b:
-                continue
-            at = np.minimum(np.searchsorted(stored[i], keys[a:b]), len(stored[i]) - 1)
-            found = np.flatnonzero(stored[i][at] == keys[a:b])
-            for o, v in zip(out, values):
-                o[a + found] = v[i][at[found]]
-        return out
+    def _search(self, name: str, keys: np.ndarray, width: int) -> np.ndarray:
+        """The ``width`` columns of a table at ``keys``, 0 where they aren't stored."""
+        distinct, place = np.unique(keys, return_inverse=True)
+        out = np.zeros((len(distinct), width), np.int64)
+        bounds = np.searchsorted(distinct, np.arange(1 << self.bits, dtype=np.uint64) << np.uint64(64 - self.bits)) if self.bits else np.array([0])
+        for i, (a, b) in enumerate(zip(bounds, [*bounds[1:], len(distinct)])):
+            stored = _mapped(f"{self.folder}/{name}-{i}") if a < b else []
+            if stored and len(stored[0]):
+                at = np.minimum(np.searchsorted(stored[0], distinct[a:b]), len(stored[0]) - 1)
+                found = np.flatnonzero(stored[0][at] == distinct[a:b])
+                for k, column in enumerate(stored[1:]):
+                    out[a + found, k] = column[at[found]]
+        return out[place]
+
+    def _level(self, level: str, table: str, context: np.ndarray, keys: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """Probability from counts of one level, with what discounting frees given to the level below."""
+        d = self.discounts[level]
+        count, (total, *kinds) = self._search(level, keys, 1)[:, 0], self._search(table, context, 4).T
+        own = (count - d[np.minimum(count, 3)]) / np.maximum(total, 1)
+        return np.where(total > 0, own + d[1:] @ kinds / np.maximum(total, 1) * lower, lower)
 
     def score(self, words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of each token: its count in training, and log10 of its base and of its model probability."""
-        distinct, place = np.unique(np.concatenate([words, [START]]), return_inverse=True)
-        count, once, twice, more, types = self._search(self.words, self.about, distinct)
-        alone = np.maximum(types - self.word_discounts[np.minimum(types, 3)], 0) / max(self.all_before, 1) + self.unseen
-        followed = count.copy()
-        followed[place[-1]] = self.texts
-        rest = self.discounts[1] * once + self.discounts[2] * twice + self.discounts[3] * more
-        rest = np.where(followed > 0, rest / np.maximum(followed, 1), 1.0)
-        keys = pair_keys(before(words, sizes), words)
-        order = np.argsort(keys)
-        together = np.zeros(len(keys), np.int64)
-        together[order] = self._search(self.pairs, [self.pair_counts], keys[order])[0]
-        w = place[:-1]
-        u = np.roll(w, 1)
-        u[np.cumsum(sizes) - sizes] = place[-1]
-        direct = (together - self.discounts[np.minimum(together, 3)]) / np.maximum(followed[u], 1)
-        base = np.log10((count + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
-        return count[w], base[w], np.log10(direct + rest[u] * alone[w])
+        one = before(words, sizes)
+        context = context_of(before(one, sizes), one)
+        types, count = self._search("word", words, 2).T
+        d = self.discounts["word"]
+        unseen = (self.kept / self.preceded if self.preceded else 1.0) / (self.types + 1)
+        chance = (types - d[np.minimum(types, 3)]) / max(self.preceded, 1) + unseen
+        chance = self._level("pair", "after_word", one, chained(one, words), chance)
+        chance = self._level("triple", "after_pair", context, chained(context, words), chance)
+        return count, np.log10((count + 0.5) / (self.tokens + 0.5 * (self.types + 1))), np.log10(chance)
 
 
 @cache
-def _model(folder: str, bits: int, sums: tuple, texts: int) -> Model:
+def _model(folder: str, bits: int, sums: tuple) -> Model:
     """One model for all tasks of a worker process."""
-    return Model(folder, bits, dict(sums), texts)
+    return Model(folder, bits, {name: list(values) for name, values in sums})
 
 
-def train(docs: DataFrame, folder: str) -> tuple[int, tuple, int]:
-    """Count ``docs`` (text) into arrays in ``folder``; returns what ``Model`` needs beside it."""
-    texts, chars = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+def train(docs: DataFrame, folder: str) -> tuple[int, tuple]:
+    """Count ``docs`` (text) into files in ``folder``; returns what ``Model`` needs beside them."""
+    chars = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     bits = max(0, int(chars) // RANGE_CHARS).bit_length()
     top = lambda keys: (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, some in _blocks(batches, 0):
-            second, sizes = tokens(some)
-            first = before(second, sizes)
-            where = top(pair_keys(first, second))
-            order = np.lexsort((second, first, where))
-            first, second, where = first[order], second[order], where[order]
-            new = np.ones(len(first), bool)
-            new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
-            at = np.flatnonzero(new)
-            n = np.diff(at, append=len(first))
-            first, second, where = first[at], second[at], where[at]
-            for r in np.unique(where):
-                a, b = np.searchsorted(where, [r, r + 1])
-                # a word is followed by many others: it is written once, with the length of its run
-                runs = np.flatnonzero(np.diff(first[a:b], prepend=~first[a : a + 1]))
-                row = (0, int(r), first[a:b][runs].tobytes(), _packed(np.diff(runs, append=b - a)), second[a:b].tobytes(), _packed(n[a:b]))
-                yield from _frame([row], _PART).to_batches()
+            third, sizes = tokens(some)
+            second = before(third, sizes)
+            context = context_of(before(second, sizes), second)
+            order = np.lexsort((third, context))
+            context, second, third = context[order], second[order], third[order]
+            at = _starts(context, third)
+            n = np.diff(at, append=len(third))
+            context, second, third = context[at], second[at], third[at]
+            for row in _dealt(_TRIPLES, top(context), _starts(context), [context, second], [third, n]):
+                yield from _rows([row]).to_batches()
+
+    def merge_triples(key: tuple, table: pa.Table) -> pa.Table:
+        runs, context, second, third, n = _columns(table, _TRIPLES)
+        runs = runs.astype(np.int64)
+        context, second = np.repeat(context, runs), np.repeat(second, runs)
+        order = np.lexsort((third, context))
+        context, second, third, n = context[order], second[order], third[order], n[order].astype(np.int64)
+        at = _starts(context, third)
+        context, second, third, n = context[at], second[at], third[at], np.add.reduceat(n, at)
+        r, heads = key[0].as_py(), _starts(context)
+        _store(folder, f"after_pair-{r}", context[heads], np.add.reduceat(_about(n), heads))
+        _store(folder, f"triple-{r}", *_grouped(chained(context, third), n[:, None]))
+        del context
+        order = np.lexsort((third, second))
+        second, third, n = second[order], third[order], n[order]
+        at = _starts(second, third)
+        of_triples, preceded, n = _count_of_counts(n), np.diff(at, append=len(n)), np.add.reduceat(n, at)
+        second, third = second[at], third[at]
+        return _rows([(_SUMS, -1, [np.array([0]), of_triples]), *_dealt(_PAIRS, top(second), _starts(second), [second], [third, preceded, n])])
 
     def merge_pairs(key: tuple, table: pa.Table) -> pa.Table:
-        r, rows = key[0].as_py(), table.to_pylist()
-        first = np.concatenate([np.repeat(np.frombuffer(x["first"], np.uint64), _unpacked(x["runs"])) for x in rows])
-        second = np.concatenate([np.frombuffer(x["second"], np.uint64) for x in rows])
-        n = np.concatenate([_unpacked(x["counts"]) for x in rows])
-        del rows
-        keys = pair_keys(first, second)
-        order = np.argsort(keys)
-        at = np.flatnonzero(np.diff(keys[order], prepend=~keys[order][:1]))
-        n = np.add.reduceat(n[order], at)
-        keys, first, second = keys[order][at], first[order][at], second[order][at]
-        _store(folder, f"pair-{r}", keys)
-        _store(folder, f"pair_count-{r}", _small(n))
-        zero = np.zeros_like(n)
-        about = np.concatenate([np.stack([zero, n == 1, n == 2, n > 2, zero], 1), np.stack([n, zero, zero, zero, zero + 1], 1)])
-        words, about = _grouped(np.concatenate([first, second]), about)
-        where, out = top(words), [(0, -1, b"", b"", b"", np.array(_count_of_counts(n), np.int64).tobytes())]
-        for q in np.unique(where):
-            a, b = np.searchsorted(where, [q, q + 1])
-            out.append((1, int(q), words[a:b].tobytes(), b"", b"", b"".join(len(p).to_bytes(8, "little") + p for p in map(_packed, about[a:b].T))))
-        return _frame(out, _PART)
+        r = key[0].as_py()
+        if r < 0:
+            return table
+        runs, first, second, preceded, n = _columns(table, _PAIRS)
+        first = np.repeat(first, runs.astype(np.int64))
+        order = np.lexsort((second, first))
+        first, second = first[order], second[order]
+        at = _starts(first, second)
+        preceded, n = (np.add.reduceat(x[order].astype(np.int64), at) for x in (preceded, n))
+        first, second = first[at], second[at]
+        heads = _starts(first)
+        _store(folder, f"after_word-{r}", first[heads], np.add.reduceat(_about(preceded), heads))
+        _store(folder, f"pair-{r}", *_grouped(chained(first, second), preceded[:, None]))
+        words, about = _grouped(second, np.stack([np.ones_like(n), n], 1))
+        return _rows([(_SUMS, -1, [np.array([1]), _count_of_counts(preceded)]), *_dealt(_WORDS, top(words), np.arange(len(words)), [words], list(about.T))])
 
     def merge_words(key: tuple, table: pa.Table) -> pa.Table:
-        r, rows = key[0].as_py(), table.to_pylist()
+        r = key[0].as_py()
         if r < 0:
-            c = sum(np.frombuffer(x["counts"], np.int64) for x in rows).tolist()
-            return _frame([(0, 0, 0, *c, 0)], _SUMS)
-
-        def columns(b: bytes) -> np.ndarray:
-            out, at = [], 0
-            for _ in WORD:
-                size = int.from_bytes(b[at : at + 8], "little")
-                out.append(_unpacked(b[at + 8 : at + 8 + size]))
-                at += 8 + size
-            return np.stack(out, 1)
-
-        words, about = _grouped(np.concatenate([np.frombuffer(x["first"], np.uint64) for x in rows]), np.concatenate([columns(x["counts"]) for x in rows]))
-        _store(folder, f"word-{r}", words)
-        for name, x in zip(WORD, about.T):
-            _store(folder, f"word_{name}-{r}", _small(x))
-        return _frame([(1, int(about[:, 0].sum()), int((about[:, 0] > 0).sum()), *_count_of_counts(about[:, 4]), int(about[:, 4].sum()))], _SUMS)
-
-    counted = docs.select("text").mapInArrow(count, _PART)
-    merged = counted.groupBy("range").applyInArrow(merge_pairs, _PART)
-    rows = merged.groupBy("range").applyInArrow(merge_words, _SUMS).groupBy("kind").agg(*(F.sum(c.split()[0]) for c in _SUMS.split(", ")[1:])).collect()
-    return bits, tuple((r[0], tuple(r[1:])) for r in rows), int(texts)
+            return table
+        _, words, preceded, n = _columns(table, _WORDS)
+        words, about = _grouped(words, np.stack([preceded, n], 1).astype(np.int64))
+        _store(folder, f"word-{r}", words, about)
+        preceded, n = about.T
+        return _rows([(_SUMS, -1, [np.array([2]), _count_of_counts(preceded)]), (_SUMS, -1, [np.array([3]), np.array([n.sum(), len(n), preceded.sum(), len(n)])])])
+
+    parts = docs.select("text").mapInArrow(count, _PART_SQL)
+    for merge in (merge_triples, merge_pairs, merge_words):
+        parts = parts.groupBy("range").applyInArrow(merge, _PART_SQL)
+    sums = np.zeros((4, 4), np.int64)
+    for row in parts.select("arrays").toLocalIterator():  # four short rows for each range
+        level, values = map(_unpacked, map(bytes, row["arrays"]))
+        sums[int(level[0])] += values.astype(np.int64)
+    return bits, tuple(zip(_LEVELS, map(tuple, sums.tolist())))
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -269,10 +326,10 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     folder = "/" + folder.lstrip("/")
     os.makedirs(folder)
     try:
-        bits, sums, texts = train(training, folder)
+        bits, sums = train(training, folder)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model = _model(folder, bits, sums, texts)
+            model = _model(folder, bits, sums)
             for part, some in _blocks(batches, 1):
                 words, sizes = tokens(some)
                 count, base, full = model.score(words, sizes)

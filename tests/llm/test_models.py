@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import resource
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -83,17 +84,12 @@ def test_texts_are_scored_once(spark, small, known):
     assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
 
 
-def test_kneser_ney_by_definition(spark):
-    rng = np.random.default_rng(3)
-    texts = [" ".join(f"W{i}" for i in rng.zipf(1.5, 40) % 50) for _ in range(60)] + [None, ""]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    split = [[*(t or "").lower().split(), "</s>"] for t in texts]
-    learned = split[:50]
-    one = Counter(w for t in learned for w in t)
-    two = Counter(p for t in learned for p in zip(["<s>", *t], t))
-    before, after, follow = Counter(w for _, w in two), defaultdict(list), Counter(u for t in learned for u in ["<s>", *t[:-1]])
-    for (u, _), n in two.items():
-        after[u].append(n)
+def plain_kneser_ney(learned):
+    """Probability of a word after two others, from Counters and by the textbook."""
+    padded = [["<1>", "<s>", *t] for t in learned]
+    three = Counter(x for t in padded for x in zip(t, t[1:], t[2:]))
+    two = Counter((v, w) for _, v, w in three)  # how many words stand before a pair
+    one = Counter(w for _, w in two)
 
     def discounts(counts):
         c = [sum(x == k for x in counts) for k in (1, 2, 3, 4)]
@@ -101,20 +97,62 @@ def test_kneser_ney_by_definition(spark):
         found = [k - (k + 1) * y * c[k] / c[k - 1] if c[k - 1] else 0 for k in (1, 2, 3)]
         return [0, *(d if 0 < d < k else k / 2 for k, d in enumerate(found, 1))]
 
-    d2, d1, every = discounts(two.values()), discounts(before.values()), sum(before.values())
-    unseen = sum(d1[min(n, 3)] for n in before.values()) / every / (len(one) + 1)
+    d3, d2, d1 = (discounts(c.values()) for c in (three, two, one))
+    after_two, after_one, every = defaultdict(list), defaultdict(list), sum(one.values())
+    for (u, v, _), n in three.items():
+        after_two[u, v].append(n)
+    for (v, _), n in two.items():
+        after_one[v].append(n)
+    unseen = (sum(d1[min(n, 3)] for n in one.values()) / every if every else 1) / (len(one) + 1)
+
+    def level(count, others, d, lower):
+        return (count - d[min(count, 3)] + sum(d[min(n, 3)] for n in others) * lower) / sum(others) if others else lower
+
+    def chance(u, v, w):
+        low = (one[w] - d1[min(one[w], 3)]) / max(every, 1) + unseen
+        return level(three[u, v, w], after_two[u, v], d3, level(two[v, w], after_one[v], d2, low))
 
-    def chance(u, w):
-        low = (before[w] - d1[min(before[w], 3)]) / every + unseen
-        if not follow[u]:
-            return low
-        return (two[u, w] - d2[min(two[u, w], 3)]) / follow[u] + sum(d2[min(n, 3)] for n in after[u]) / follow[u] * low
+    return chance
 
-    assert sum(chance("w1", w) for w in [*one, "new"]) == pytest.approx(1)
+
+@pytest.mark.parametrize("range_chars", [16_000_000, 40])
+def test_kneser_ney_by_definition(spark, monkeypatch, range_chars):
+    """Odd texts, repeated rows and a long text, in one range and in very many."""
+    monkeypatch.setattr(kneser_ney, "RANGE_CHARS", range_chars)
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"W{i}" for i in rng.zipf(1.5, 40) % 50) for _ in range(60)] + [None, "", "new words only", "w1 " * 3000]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)] + [(0, texts[0], "clash")], "doc_id long, text string, range string")
+    split = [[*(t or "").lower().split(), "</s>"] for t in texts]
+    learned = [*split[:50], split[0]]
+    chance, one = plain_kneser_ney(learned), Counter(w for t in learned for w in t)
+    assert sum(chance("w2", "w1", w) for w in [*one, "new"]) == pytest.approx(1)
     got = {r.doc_id: r for r in kneser_ney.score(docs, docs.where("doc_id < 50")).collect()}
     for i, t in enumerate(split):
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(t), sum(w in one for w in t), sum(one.values()))
-        assert got[i].score == pytest.approx(sum(math.log10(chance(u, w)) for u, w in zip(["<s>", *t], t)))
+        assert got[i].score == pytest.approx(sum(math.log10(chance(*x)) for x in zip(["<1>", "<s>", *t], ["<s>", *t], t)))
+
+
+def test_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in kneser_ney.score(docs, docs.limit(0)).collect()}
+    assert got == {1: 0.0, 2: 0.0}  # one unseen word has all the probability
+    assert kneser_ney.score(docs.limit(0), docs).count() == 0
+
+
+def test_many_ranges_need_few_open_files(tmp_path):
+    """4096 ranges are searched while 256 files may be open."""
+    model = kneser_ney.Model(str(tmp_path), 12, {"totals": [1, 1, 1, 1], **{level: [1, 0, 0, 0] for level in ("triple", "pair", "word")}})
+    keys = np.sort(np.random.default_rng(1).integers(0, 1 << 63, 20_000, dtype=np.uint64) * np.uint64(2))
+    for r in range(4096):
+        own = keys[keys >> np.uint64(52) == r]
+        kneser_ney._store(str(tmp_path), f"word-{r}", own, np.stack([own % np.uint64(7), own % np.uint64(300)], 1).astype(np.int64))
+    soft, hard = resource.getrlimit(resource.RLIMIT_NOFILE)
+    resource.setrlimit(resource.RLIMIT_NOFILE, (min(256, soft), hard))
+    try:
+        found = model._search("word", keys, 2)
+    finally:
+        resource.setrlimit(resource.RLIMIT_NOFILE, (soft, hard))
+    assert (found == np.stack([keys % np.uint64(7), keys % np.uint64(300)], 1)).all()
 
 
 def test_toxicity_held_out_and_fair(spark):
