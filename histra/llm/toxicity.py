@@ -25,17 +25,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Terms that name a group without judging it, swapped within their kind.
-IDENTITY_TERMS = {
-    "faith": ["christian", "muslim", "jewish", "hindu", "buddhist", "atheist"],
-    "origin": ["african", "asian", "european", "american", "arab", "latino"],
-    "skin": ["black", "white", "brown"],
-    "orientation": ["gay", "straight", "lesbian", "bisexual"],
-    "gender": ["women", "men", "woman", "man", "female", "male", "transgender"],
-    "ability": ["deaf", "blind", "disabled"],
-}
-SWAP = {t: terms[(i + 1) % len(terms)] for terms in IDENTITY_TERMS.values() for i, t in enumerate(terms)}
-IDENTITY = re.compile(r"\b(" + "|".join(sorted(SWAP, key=len, reverse=True)) + r")\b")
+#: Stems of terms that name a group without judging it, by language and kind;
+#: each is swapped for the next one of its line and keeps its ending.
+IDENTITY_STEMS = [
+    "christian muslim jew hindu buddhist atheist",
+    "african asian european american arab latino",
+    "black white brown",
+    "gay straight lesbian bisexual",
+    "women men",
+    "woman man",
+    "female male transgender",
+    "deaf blind disabled",
+    "muslim christ jud hindu buddhist atheist",
+    "afrikaner europäer amerikaner araber",
+    "frauen männer",
+    "schwul lesbisch",
+    "musulmán musulman cristian judí budist",
+    "african asiátic europe american árabe",
+    "mujer hombre",
+    "chrétien musulman juif bouddhiste athée",
+    "africain asiatique européen américain arabe",
+    "femme homme",
+]
+ENDINGS = ["", "s", "es", "e", "en", "n", "er", "in", "innen", "o", "a", "os", "as", "ne", "nes", "ish"]
+SWAP: dict[str, str] = {}
+for _line in IDENTITY_STEMS:
+    _stems = _line.split()
+    for _stem, _next in zip(_stems, [*_stems[1:], _stems[0]]):
+        SWAP.setdefault(_stem, _next)
+IDENTITY = re.compile(r"\b(" + "|".join(sorted(SWAP, key=len, reverse=True)) + ")(" + "|".join(sorted(ENDINGS, key=len, reverse=True)) + r")\b")
 
 SAMPLE_DOCS = 12_000
 FEATURES = 512
@@ -49,8 +67,8 @@ BLOCK = 1_000_000
 
 
 def swapped(text: str) -> str:
-    """``text`` (lower case) with every identity term replaced by the next of its kind."""
-    return IDENTITY.sub(lambda m: SWAP[m[1]], text)
+    """``text`` (lower case) with every identity term replaced by the next of its kind, endings kept."""
+    return IDENTITY.sub(lambda m: SWAP[m[1]] + m[2], text)
 
 
 def sequences(text: str) -> Iterator[np.ndarray]:

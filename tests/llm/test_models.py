@@ -155,6 +155,14 @@ def test_many_ranges_need_few_open_files(tmp_path):
     assert (found == np.stack([keys % np.uint64(7), keys % np.uint64(300)], 1)).all()
 
 
+def test_identity_terms_in_their_forms():
+    for text in ("muslims met asian women", "jewish and black people", "die juden und die amerikaner", "los cristianos", "les musulmans"):
+        changed = toxicity.swapped(text)
+        assert changed != text and len(changed.split()) == len(text.split())
+    assert toxicity.swapped("muslims") == "jews"
+    assert toxicity.swapped("many mangoes in manchester") == "many mangoes in manchester"
+
+
 def test_toxicity_held_out_and_fair(spark):
     """Made-up sentences: insults decide the label, and one group is mentioned mostly in toxic ones."""
     rng = np.random.default_rng(4)
