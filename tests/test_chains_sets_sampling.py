@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from histra.operators import chains, explore, groom, sampling, sets
 from histra.plans import repairs
