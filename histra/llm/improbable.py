@@ -180,15 +180,16 @@ COMPARED = (
 )
 
 
-def compare(rows: list[tuple[int | None, str, str]], rarity: np.ndarray) -> list[tuple]:
-    """Values of ``COMPARED`` for rows of (doc_id, text, next text)."""
-    edited = [text[: len(text) - len(text) // 2] + after[: len(text) // 2] for _, text, after in rows]
-    chains = filters([_bytes(t) for _, text, after in rows for t in (text, after)], rarity)
+def compare(ids: list[int | None], texts: list[str], rarity: np.ndarray) -> list[tuple]:
+    """Values of ``COMPARED`` for documents in order; ``texts`` has one more,
+    the text that follows the last."""
+    edited = [text[: len(text) - len(text) // 2] + after[: len(text) // 2] for text, after in zip(texts, texts[1:])]
+    chains = filters([_bytes(t) for t in texts], rarity)
     changed = filters([_bytes(t) for t in edited], rarity)
     packed = lambda chain: np.packbits(chain).tobytes()
     return [
         (i, len(text), hashlib.sha256(_bytes(e)).hexdigest(), packed(a), packed(c), likeness(a, c), likeness(a, b))
-        for (i, text, _), e, a, b, c in zip(rows, edited, chains[::2], chains[1::2], changed)
+        for i, text, e, a, b, c in zip(ids, texts, edited, chains, chains[1:], changed)
     ]
 
 
@@ -223,10 +224,10 @@ def compare_with_edits(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
                 waiting.append(row)
                 size += len(row[1])
                 if size > CHUNK and len(waiting) > 1:
-                    yield packed(compare([(*a, z[1]) for a, z in zip(waiting, waiting[1:])], rarity))
+                    yield packed(compare([i for i, _ in waiting[:-1]], [t for _, t in waiting], rarity))
                     waiting, size = waiting[-1:], len(row[1])
         if len(waiting) > 1:
-            yield packed(compare([(*a, z[1]) for a, z in zip(waiting, waiting[1:])], rarity))
+            yield packed(compare([i for i, _ in waiting[:-1]], [t for _, t in waiting], rarity))
         if waiting:
             yield packed([(waiting[-1][0], *[None] * 6)], "last", waiting[-1][1])
 
@@ -236,8 +237,8 @@ def compare_with_edits(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = pa.schema(list(fields)[:-2])
         for b in batches:
-            for row in zip(*(c.to_pylist() for c in b.columns)):
-                yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(compare([row], rarity)[0], own)], schema=own)
+            for i, *texts in zip(*(c.to_pylist() for c in b.columns)):
+                yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(compare([i], texts, rarity)[0], own)], schema=own)
 
     same_id = F.xxhash64("text")
     order = [F.col("doc_id").desc_nulls_last(), same_id]
