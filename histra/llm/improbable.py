@@ -40,6 +40,8 @@ LEVELS, DULL = 1001, 100
 FILTER_BITS, BITS_A_FEATURE, FEATURES_A_FILTER = 2048, 5, 160
 #: Bytes of text worked on at once.
 PIECE, CHUNK = 1 << 16, 1 << 18
+#: Filters of a chain held against others at once, so that very long texts need little memory.
+COMPARED_AT_ONCE = 1024
 
 _COUNTS = np.arange(WINDOW + 1)
 _WEIGHT = np.round(_COUNTS * np.log2(np.maximum(_COUNTS, 1)) * (1 << 16)).astype(np.int64)
@@ -145,10 +147,16 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     if len(a) > len(b):
         a, b = b, a
     set_a, set_b = a.sum(1, dtype=np.float64)[:, None], b.sum(1, dtype=np.float64)
-    chance = set_a * set_b / FILTER_BITS
-    common = a.astype(np.float32) @ b.astype(np.float32).T
-    match = (common - chance) / np.maximum(np.minimum(set_a, set_b) - chance, 1e-9)
-    return float(np.clip(np.average(match.max(1), weights=set_a[:, 0]), 0, 1))
+    best = np.full(len(a), -np.inf)
+    for i in range(0, len(a), COMPARED_AT_ONCE):
+        own = slice(i, i + COMPARED_AT_ONCE)
+        for j in range(0, len(b), COMPARED_AT_ONCE):
+            other = slice(j, j + COMPARED_AT_ONCE)
+            chance = set_a[own] * set_b[other] / FILTER_BITS
+            common = a[own].astype(np.float32) @ b[other].astype(np.float32).T
+            match = (common - chance) / np.maximum(np.minimum(set_a[own], set_b[other]) - chance, 1e-9)
+            best[own] = np.maximum(best[own], match.max(1))
+    return float(np.clip(np.average(best, weights=set_a[:, 0]), 0, 1))
 
 
 def _bytes(text: str | None) -> bytes:

@@ -152,3 +152,12 @@ def test_empty_tables(spark):
     assert merkle.prove(none, F.col("n_chars")).count() == 0
     assert filter_audit.audit(none, labels).count() == 0
     assert improbable.compare_with_edits(none, improbable.entropy_rarity(none)).count() == 0
+
+
+def test_long_chains_are_compared_in_blocks(monkeypatch):
+    rng = np.random.default_rng(6)
+    texts = [bytes(rng.integers(32, 120, n).astype(np.uint8)) for n in (60_000, 40_000)]
+    a, b = improbable.filters([texts[0], texts[1] + texts[0][:30_000]], np.arange(improbable.LEVELS))
+    whole = improbable.likeness(a, b)
+    monkeypatch.setattr(improbable, "COMPARED_AT_ONCE", 3)
+    assert len(a) > 6 and improbable.likeness(a, b) == pytest.approx(whole) and whole > 0.2
