@@ -32,6 +32,8 @@ MAX_DISTANCE = 3
 SEED = 42
 #: Words hashed at once, so that a very long text needs no more memory than others.
 CHUNK = 1 << 16
+#: A value on more than 1/FREQUENT of all rows is frequent.
+FREQUENT = 1000
 
 
 def fingerprint(text: str | None) -> int:
@@ -106,23 +108,34 @@ def linked_pairs(prints: DataFrame) -> DataFrame:
     return home.join(near, (home["anchor"] == near["anchor"]) & close).select("a", "b")
 
 
+def _labelled(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with ``labels`` (key, n rows that have it, label). The
+    labels of frequent keys, fewer than ``FREQUENT``, are broadcast, so that
+    no task gathers the rows of one; all others are shuffled."""
+    total = labels.agg(F.sum("n")).first()[0] or 0
+    frequent = F.col("n") > max(total / FREQUENT, 1)
+    few = F.broadcast(labels.where(frequent).drop("n"))
+    return rows.join(few, key).unionByName(rows.join(few, key, "left_anti").join(labels.where(~frequent).drop("n"), key))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
     ``fingerprint`` is 16 hex digits; ``component_id`` the smallest doc_id
     that links of at most 3 bits reach, itself included. Texts without words
-    share fingerprint zero and are linked like any other.
+    share fingerprint zero and are linked like any other. Rows that repeat
+    have a row each, an empty table gives an empty result, and other columns
+    are not read.
     """
     shared_work_root(docs.sparkSession)
     rows = fingerprints(docs).checkpoint()
-    nodes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    nodes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).checkpoint()
     roots = component_roots(linked_pairs(nodes)).withColumnRenamed("node", "fingerprint")
-    linked = nodes.join(roots, "fingerprint")
-    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = nodes.join(linked.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
-    )
-    return rows.join(labels, "fingerprint").select(
+    linked = nodes.drop("n").join(roots, "fingerprint").checkpoint()
+    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count(F.lit(1)).alias("n")).checkpoint()
+    found = _labelled(linked, smallest, "root").select("fingerprint", "component_id")
+    labels = nodes.join(found, "fingerprint", "left").select("fingerprint", "n", F.coalesce("component_id", "first_id").alias("component_id"))
+    return _labelled(rows, labels.checkpoint(), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
