@@ -13,6 +13,10 @@ from histra.operators.cohort import _labels_sql, person_labels
 from histra.operators.groom import offense_group
 from histra.operators.history import after_flag
 from histra.operators.persons import sentence_days
+from histra.sources.tables import shared_work_root
+
+#: Descriptions that are broadcast; any other is on less than 1/FREQUENT of the records without a code.
+FREQUENT = 1000
 
 
 def _plain(text: Column) -> Column:
@@ -22,17 +26,28 @@ def _plain(text: Column) -> Column:
 
 def with_recovered_group(keyed: DataFrame) -> DataFrame:
     """``keyed`` with ``recovered_group`` for records without a code: the first
-    character, as a capital, on which all codes of the same description agree."""
-    first = F.upper(F.substring("offense_arrest_cd", 1, 1))
+    character, as a capital, on which all codes of the same description agree.
+
+    The ``FREQUENT`` descriptions that most such records have are broadcast, so
+    only records with a rarer one are shuffled: no task gathers the records of
+    one description, or those that have a code."""
+    shared_work_root(keyed.sparkSession)
+    code, text = F.col("offense_arrest_cd"), _plain(F.col("offense_arrest"))
+    first = F.when(code != "", F.upper(F.substring(code, 1, 1)))
     known = (
-        keyed.where("offense_arrest_cd <> ''")
-        .groupBy(_plain(F.col("offense_arrest")).alias("_description"))
-        .agg(F.min(first).alias("recovered_group"), F.max(first).alias("_other"))
-        .where("recovered_group = _other AND _description IS NOT NULL")
-        .drop("_other")
+        keyed.where(text.isNotNull())
+        .groupBy(text.alias("_description"))
+        .agg(F.min(first).alias("_least"), F.max(first).alias("_most"), F.count_if(code.isNull()).alias("_lacking"))
+        .where("_lacking > 0")
+        .select("_description", "_lacking", F.when(F.col("_least") == F.col("_most"), F.col("_least")).alias("recovered_group"))
+        .checkpoint()
     )
-    lacking = F.when(F.col("offense_arrest_cd").isNull(), _plain(F.col("offense_arrest")))
-    return keyed.join(known, lacking == F.col("_description"), "left").drop("_description")
+    frequent = known.orderBy(F.desc("_lacking"), "_description").limit(FREQUENT).drop("_lacking")
+    same = F.when(code.isNull(), text) == F.col("_description")
+    tried = keyed.join(F.broadcast(frequent), same, "left")
+    rare = code.isNull() & text.isNotNull() & F.col("_description").isNull()
+    rest = tried.where(rare).drop("_description", "recovered_group").join(known.drop("_lacking"), same, "left")
+    return tried.where(~rare).unionByName(rest.select(tried.columns)).drop("_description")
 
 
 def recovered_labels(rows: DataFrame) -> DataFrame:

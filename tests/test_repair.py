@@ -1,9 +1,11 @@
-"""The shareable extract."""
+"""Recovered offense groups and the shareable extract."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from histra.operators import repair
 from histra.plans import repairs
 from histra.sources import tables
 
@@ -25,3 +27,17 @@ def test_extract_names_nobody(spark, small, tmp_path):
     assert secret not in plan
     with pytest.raises(ValueError, match="secret"):
         repairs.shareable_extract(spark, small)
+
+
+@pytest.mark.parametrize("frequent", [1, 1000])
+def test_recovered_groups_stay_spread(spark, monkeypatch, frequent):
+    """Common and rare descriptions alike, with most records in need of no group."""
+    monkeypatch.setattr(repair, "FREQUENT", frequent)
+    odd = [(None, " theft "), (None, "theft"), ("b1", "Theft"), ("B2", "THEFT"), (None, "fraud"), ("c1", "fraud"), ("d1", "fraud"), (None, "arson"), ("e", "arson"), (None, "new"), (None, " "), (None, None), ("", "new")]
+    groups = ["B", "B", None, None, None, None, None, "E", None, None, None, None, None]
+    rows = [(i, *r) for i, r in enumerate(odd + [("a1", "assault")] * 4000)]
+    keyed = spark.createDataFrame(rows, "source_row long, offense_arrest_cd string, offense_arrest string").repartition(8)
+    found = repair.with_recovered_group(keyed).withColumn("part", F.spark_partition_id()).collect()
+    assert {r.source_row: r.recovered_group for r in found} == dict(enumerate(groups + [None] * 4000)) and len(found) == len(rows)
+    sizes = [sum(r.part == p for r in found) for p in {r.part for r in found}]
+    assert max(sizes) < len(rows) / 4
