@@ -91,10 +91,11 @@ def draw(docs: DataFrame, seed: int = 17, budget: float | None = None) -> DataFr
         F.col("lang").alias("lang"),
         F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens"),
     )
-    # written, so that topics are found once; the sums then read narrow columns only
+    # written, so that words are counted once; learning and the sums then read narrow columns only
     path = new_run_folder(docs.sparkSession, "mixing")
-    topics.assign(named, topics.learn(docs)).write.parquet(path)
-    described = docs.sparkSession.read.parquet(path)
+    topics.counted(named).write.parquet(path)
+    stored = docs.sparkSession.read.parquet(path)
+    described = topics.assign_counted(stored, topics.learn_counted(stored))
     cells = described.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
     weights = rake(cells, flattened_targets(cells)).withColumnRenamed("factor", "weight").checkpoint()
     scale = budget  # the weights keep the number of tokens

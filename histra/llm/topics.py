@@ -1,9 +1,9 @@
 """Topics learned from the texts themselves.
 
-Words are hashed to counts, weighted by how few documents use them, and the
-documents of a sample are split into clusters by bisecting k-means. Every text then belongs to the
-cluster whose centre is nearest. The sample holds about ``SAMPLE_DOCS``
-documents, picked by a hash of doc_id.
+Words are hashed to counts, weighted by how few documents use them, and all
+documents are split into clusters by bisecting k-means. Every text then
+belongs to the cluster whose centre is nearest. Learning reads every document
+many times, so it works on the stored counts of words, not on the texts.
 """
 
 from __future__ import annotations
@@ -14,38 +14,46 @@ from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_DOCS = 5_000
 TOPICS = 8
 #: Places that words are hashed to.
 PLACES = 1024
 
 
-def with_words(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, ...) with the lower-cased ``words`` of each text; a null text has none."""
-    return docs.withColumn("words", F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\P{L}+"), ""))
+def counted(docs: DataFrame) -> DataFrame:
+    """``docs`` (text, ...) with ``counts`` of the lower-cased words in place of text, and whether it is ``worded``; a null text has no word."""
+    words = docs.withColumn("words", F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\P{L}+"), ""))
+    counts = HashingTF(inputCol="words", outputCol="counts", numFeatures=PLACES).transform(words)
+    return counts.withColumn("worded", F.size("words") > 0).drop("text", "words")
 
 
-def learn(docs: DataFrame, seed: int = 17) -> PipelineModel | None:
-    """Topic model of ``docs``; None if no document has a word."""
-    n = docs.count()
-    span = 1 << 30
-    share = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(span)) < int(span * min(1.0, SAMPLE_DOCS / max(n, 1)))
-    sample = with_words(docs.where(share).select("doc_id", "text")).where("size(words) > 0").select("words").checkpoint()
-    if sample.isEmpty():
+def learn_counted(docs: DataFrame, seed: int = 17) -> PipelineModel | None:
+    """Topic model of all of ``docs`` (of :func:`counted`); None if no document has a word."""
+    worded = docs.where("worded").select("counts")
+    if worded.isEmpty():
         return None
     steps = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=PLACES),
         IDF(inputCol="counts", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="direction"),
         BisectingKMeans(featuresCol="direction", predictionCol="topic", k=TOPICS, seed=seed),
     ]
-    return Pipeline(stages=steps).fit(sample)
+    # counts are a small part of the stored rows: fewer, fuller tasks for the many short passes
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, worded.rdd.getNumPartitions() // 8)
+    return Pipeline(stages=steps).fit(worded.coalesce(tasks))
 
 
-def assign(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """``docs`` (doc_id, text, ...) with ``topic`` in place of text; null where a text has no word."""
+def assign_counted(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """``docs`` (of :func:`counted`) with ``topic`` in place of the counts; null where a text has no word."""
     if model is None:
-        return docs.drop("text").withColumn("topic", F.lit(None).cast("string"))
-    found = model.transform(with_words(docs))
-    topic = F.when(F.size("words") > 0, F.col("topic").cast("string"))
-    return found.withColumn("topic", topic).drop("text", "words", "counts", "weighted", "direction")
+        return docs.drop("counts", "worded").withColumn("topic", F.lit(None).cast("string"))
+    found = model.transform(docs)
+    return found.withColumn("topic", F.when(F.col("worded"), F.col("topic").cast("string"))).drop("counts", "worded", "weighted", "direction")
+
+
+def learn(docs: DataFrame, seed: int = 17) -> PipelineModel | None:
+    """Topic model of all of ``docs`` (text, ...); None if no document has a word."""
+    return learn_counted(counted(docs.select("text")), seed)
+
+
+def assign(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """``docs`` (text, ...) with ``topic`` in place of text; null where a text has no word."""
+    return assign_counted(counted(docs), model)

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from histra.llm import licences, mixing, quality, topics, warc
 
@@ -96,6 +97,13 @@ def test_topics_part_texts_by_their_words(spark):
     assert got[900] is None and got[901] is None
 
 
+def test_topics_are_learned_from_every_text(spark):
+    """Made-up texts, far more than 5,000, each with words of a common subject."""
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "sea wave ship").otherwise("law court judge").alias("text"))
+    weights = topics.learn(docs).stages[0]
+    assert weights.numDocs == 12_000 and sorted(n for n in weights.docFreq if n) == [4000] * 3 + [8000] * 3
+
+
 def test_sample_keeps_columns_and_handles_odd_rows(spark):
     rows = [(i, "a b c" if i % 5 else None, "en" if i % 2 else None, f"s{i % 3}", 1.0) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, weight double")
