@@ -6,8 +6,8 @@ pieces, found by a forward pass; a text's is the product over its words.
 Probabilities are learned by expectation maximisation: a forward and a
 backward pass give each piece's expected count, summed by Spark.
 
-Learning uses a bounded sample of labelled documents, ``SAMPLE_DOCS`` for
-each language, chosen by a hash of doc_id; words longer than ``LONG`` are cut
+Learning counts the words of all labelled documents first, so that its rounds
+grow with the distinct words only; words longer than ``LONG`` are cut
 there. Scoring reads whole texts and whole words, however long.
 A text that is null or has no letter gets the language ``und`` and score 0.
 Rows without a language are not learned from. With nothing to learn from,
@@ -17,6 +17,7 @@ empty result, and further columns pass through whatever their names.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +30,6 @@ from pyspark.sql import functions as F
 from histra.llm.vocabulary import BLANK, Pieces
 from histra.sources.tables import shared_work_root
 
-#: Expected number of documents of each language that the probabilities are fitted on.
-SAMPLE_DOCS = 500
 ROUNDS = 4
 #: A run of letters is one word. Signs such as a half or a Roman numeral are no letters.
 WORD = regex.compile(r"\p{L}+")
@@ -42,7 +41,7 @@ STRETCH = 50_000
 UNKNOWN = 1e-7
 PRIOR = 0.01
 UNDETERMINED = "und"
-#: Characters of text scored at once, words segmented at once, and words whose scores a task remembers.
+#: Characters of text scored at once, words segmented at once, and words whose scores or counts a task remembers.
 BLOCK = 2_000_000
 WORDS = 10_000
 REMEMBERED = 400_000
@@ -190,23 +189,28 @@ def learn(labelled: DataFrame, pieces: Pieces) -> tuple[list[str], np.ndarray]:
     """Languages and their piece probabilities [piece, language] from
     ``labelled`` (doc_id, text, lang)."""
     shared_work_root(labelled.sparkSession)
-    labelled = labelled.where("lang is not null").select("doc_id", "text", "lang")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    langs = sorted(sizes)
-    if not langs:
-        return [], np.zeros((len(pieces.text) + 1, 0))
-    # a threshold on a hash of the id needs no shuffle and always picks the same documents
-    span = 1 << 30
-    limits = F.create_map(*(F.lit(x) for lang in langs for x in (lang, int(span * min(1.0, SAMPLE_DOCS / sizes[lang])))))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(span)) < F.element_at(limits, F.col("lang")))
+    labelled = labelled.where("lang is not null").select("text", "lang")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for lang, texts in pd.Series(b.column(0).to_pylist()).groupby(b.column(1).to_pylist()):
-                counts = pd.Series([w[k : k + LONG] for t in texts for w in words_of(t) for k in range(0, len(w), LONG)], dtype=object).value_counts()
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), pa.array(counts.index, pa.string()), pa.array(counts.to_numpy("int64"))], ["lang", "word", "n"])
+        counts: defaultdict[str, Counter[str]] = defaultdict(Counter)
+
+        def parts() -> pa.RecordBatch:
+            rows = [(lang, w[k : k + LONG], n) for lang, own in counts.items() for w, n in own.items() for k in range(0, len(w), LONG)]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.string(), pa.int64()))], ["lang", "word", "n"])
 
-    words = sample.select("text", "lang").mapInArrow(count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")).checkpoint()
+        for b in batches:
+            for text, lang in zip(b.column(0), b.column(1)):
+                counts[lang.as_py()].update(words_of(text.as_py()))
+                if sum(map(len, counts.values())) > REMEMBERED:
+                    yield parts()
+                    counts.clear()
+        if any(counts.values()):
+            yield parts()
+
+    words = labelled.mapInArrow(count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")).checkpoint()
+    langs = sorted(r["lang"] for r in labelled.select("lang").distinct().collect())
+    if not langs:
+        return [], np.zeros((len(pieces.text) + 1, 0))
     lattice = Lattice(pieces)
     chance = np.full((lattice.size + 1, len(langs)), 1 / lattice.size)
     chance[-1] = 0

@@ -79,6 +79,15 @@ def test_languages_held_out(spark, small, known):
     assert {(r.lang_pred, r.score) for r in language.identify(odd, langs, chance, known).collect()} == {("und", 0.0)}
 
 
+def test_every_document_teaches_its_language(spark, known):
+    """Made-up texts of one word each, none of them twice."""
+    place = {p: i for i, p in enumerate(known.text)}
+    words = [p for p in known.text if p[0] == "▁" and p[1:].isascii() and p[1:].isalpha() and p.islower() and len(p) > 5][:3000]
+    docs = spark.createDataFrame([(i, w[1:], "en") for i, w in enumerate(words)], "doc_id long, text string, lang string")
+    _, chance = language.learn(docs, known)
+    assert len(words) == 3000 and chance[[place[w] for w in words], 0].min() > 10 * chance[chance > 0].min()
+
+
 def test_texts_are_scored_once(spark, small, known):
     kept = language.drop_undetermined(spark.read.parquet(f"{small}/documents.parquet"), known)
     assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
