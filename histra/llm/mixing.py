@@ -70,7 +70,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     return cells.select(*targets, "tokens", F.when(F.col("tokens") > 0, F.col("factor")).otherwise(1.0).alias("factor"), F.lit(gap).alias("gap"))
 
 
-def draw(docs: DataFrame, seed: int = 17, budget: float | None = None) -> DataFrame:
+def draw(docs: DataFrame, seed: int = 17, budget: float | None = None, on_disk: bool = False) -> DataFrame:
     """Decision for every row of ``docs``: (row, source, lang, topic, doc_id,
     n_tokens, weight, probability, copies, sampled), ``row`` holding its columns.
 
@@ -80,7 +80,8 @@ def draw(docs: DataFrame, seed: int = 17, budget: float | None = None) -> DataFr
     decides its size. ``weight`` is the factor of the document's cell,
     ``copies`` how often the document is in the sample, ``probability`` the
     chance that it is there at all. A document without
-    tokens brings the budget no nearer, so it is never repeated.
+    tokens brings the budget no nearer, so it is never repeated. ``on_disk``
+    learns topics with less memory and more time.
     """
     shared_work_root(docs.sparkSession)
     named = docs.select(
@@ -95,7 +96,7 @@ def draw(docs: DataFrame, seed: int = 17, budget: float | None = None) -> DataFr
     path = new_run_folder(docs.sparkSession, "mixing")
     topics.counted(named).write.parquet(path)
     stored = docs.sparkSession.read.parquet(path)
-    described = topics.assign_counted(stored, topics.learn_counted(stored))
+    described = topics.assign_counted(stored, topics.learn_counted(stored, on_disk=on_disk))
     cells = described.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
     weights = rake(cells, flattened_targets(cells)).withColumnRenamed("factor", "weight").checkpoint()
     scale = budget  # the weights keep the number of tokens
@@ -114,5 +115,7 @@ def draw(docs: DataFrame, seed: int = 17, budget: float | None = None) -> DataFr
 
 
 def sample_to_targets(docs: DataFrame, budget: float | None = None) -> DataFrame:
-    """The drawn rows of ``docs``, each as often as it was drawn, columns unchanged."""
-    return draw(docs, budget=budget).where("sampled").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """The drawn rows of ``docs``, each as often as it was drawn, columns unchanged.
+
+    Workers of earlier steps may still hold memory, so topics are learned from disk."""
+    return draw(docs, budget=budget, on_disk=True).where("sampled").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -13,6 +13,7 @@ from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 TOPICS = 8
 #: Places that words are hashed to.
@@ -26,19 +27,27 @@ def counted(docs: DataFrame) -> DataFrame:
     return counts.withColumn("worded", F.size("words") > 0).drop("text", "words")
 
 
-def learn_counted(docs: DataFrame, seed: int = 17) -> PipelineModel | None:
-    """Topic model of all of ``docs`` (of :func:`counted`); None if no document has a word."""
+def learn_counted(docs: DataFrame, seed: int = 17, on_disk: bool = False) -> PipelineModel | None:
+    """Topic model of all of ``docs`` (of :func:`counted`); None if no document has a word.
+
+    ``on_disk`` keeps the weighted counts on disk between readings: slower, but
+    executors then hold only a few numbers for each document."""
     worded = docs.where("worded").select("counts")
     if worded.isEmpty():
         return None
-    steps = [
-        IDF(inputCol="counts", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="direction"),
-        BisectingKMeans(featuresCol="direction", predictionCol="topic", k=TOPICS, seed=seed),
-    ]
     # counts are a small part of the stored rows: fewer, fuller tasks for the many short passes
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, worded.rdd.getNumPartitions() // 8)
-    return Pipeline(stages=steps).fit(worded.coalesce(tasks))
+    worded = worded.coalesce(tasks)
+    weights = Pipeline(stages=[IDF(inputCol="counts", outputCol="weighted"), Normalizer(inputCol="weighted", outputCol="direction")]).fit(worded)
+    directions = weights.transform(worded).select("direction")
+    if on_disk:  # k-means keeps all vectors in memory unless its input is persisted already
+        directions.persist(StorageLevel.DISK_ONLY)
+    try:
+        clusters = BisectingKMeans(featuresCol="direction", predictionCol="topic", k=TOPICS, seed=seed).fit(directions)
+    finally:
+        if on_disk:
+            directions.unpersist()
+    return PipelineModel([*weights.stages, clusters])
 
 
 def assign_counted(docs: DataFrame, model: PipelineModel | None) -> DataFrame:

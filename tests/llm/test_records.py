@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -104,6 +106,18 @@ def test_topics_are_learned_from_every_text(spark):
     assert weights.numDocs == 12_000 and sorted(n for n in weights.docFreq if n) == [4000] * 3 + [8000] * 3
 
 
+def test_topics_learned_from_disk_hold_no_counts_in_memory(spark):
+    """Made-up texts of some 200 different words take over 2,000 bytes each as counts."""
+    words = F.transform(F.sequence(F.lit(1), F.lit(200)), lambda i: F.translate((F.col("id") * i % 997).cast("string"), "0123456789", "abcdefghij"))
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", words).alias("text"))
+    with ThreadPoolExecutor(1) as pool:
+        learning, held = pool.submit(topics.learn_counted, topics.counted(docs), on_disk=True), 0
+        while not learning.done():
+            held = max([held, *(r.memSize() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo())])
+            time.sleep(0.02)
+    assert learning.result().stages[0].numDocs == 1000 and held < 200 * 1000
+
+
 def test_sample_keeps_columns_and_handles_odd_rows(spark):
     rows = [(i, "a b c" if i % 5 else None, "en" if i % 2 else None, f"s{i % 3}", 1.0) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, weight double")
