@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,8 @@ from histra.sources.tables import shared_work_root
 ROUNDS = 4
 #: A run of letters is one word. Signs such as a half or a Roman numeral are no letters.
 WORD = regex.compile(r"\p{L}+")
+#: Turns the ASCII bytes that are no letters into blanks.
+BLANKS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 #: Words of up to this length are segmented side by side, longer ones alone.
 LONG = 40
 #: Starts in a long word that are looked up at once.
@@ -41,7 +44,7 @@ STRETCH = 50_000
 UNKNOWN = 1e-7
 PRIOR = 0.01
 UNDETERMINED = "und"
-#: Characters of text scored at once, words segmented at once, and words whose scores or counts a task remembers.
+#: Characters of text scored at once, words segmented at once, and runs whose scores or counts a task remembers.
 BLOCK = 2_000_000
 WORDS = 10_000
 REMEMBERED = 400_000
@@ -86,16 +89,17 @@ class Lattice:
         for n in np.unique(lengths):
             every = np.nonzero(lengths == n)[0]
             for at in np.split(every, range(WORDS, len(every), WORDS)):
-                chars = self._points([words[i] for i in at]).reshape(-1, n)
-                found = np.full((len(at), n, min(self.longest, n)), self.size, np.int32)
+                # words lie side by side in memory, since passes take one letter of all words at a time
+                chars = np.ascontiguousarray(self._points([words[i] for i in at]).reshape(-1, n).T)
+                found = np.full((min(self.longest, n), n, len(at)), self.size, np.int32)
                 h = np.zeros(chars.shape, np.uint64)
-                for k in range(found.shape[2]):
-                    h = self._step(h[:, : n - k], chars[:, k:])
-                    row, start = np.nonzero(self.likely[h >> np.uint64(44)])
-                    wanted = h[row, start]
+                for k, pieces in enumerate(found):
+                    h = self._step(h[: n - k], chars[k:])
+                    some = np.flatnonzero(self.likely[h >> np.uint64(44)])
+                    wanted = h.ravel()[some]
                     place = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-                    found[row, start, k] = np.where(self.hashes[place] == wanted, self.of[place], self.size)
-                yield at, found
+                    pieces.ravel()[some] = np.where(self.hashes[place] == wanted, self.of[place], self.size)
+                yield at, found.transpose(2, 1, 0)
 
 
 def _forward(found: np.ndarray, chance: np.ndarray) -> np.ndarray:
@@ -145,22 +149,31 @@ def word_scores(words: list[str], lattice: Lattice, chance: np.ndarray) -> np.nd
     return out
 
 
-class WordScores:
-    """Scores of the words of a task, computed once for words that return.
-    When too many are remembered, all are forgotten and computed anew."""
+class RunScores:
+    """Number of words and their summed scores for the runs of a task, computed
+    once for runs that return. When too many are remembered, all are forgotten
+    and computed anew."""
 
     def __init__(self, lattice: Lattice, chance: np.ndarray) -> None:
         self.lattice, self.chance = lattice, chance
         self.places: dict[str, int] = {}
-        self.scores = np.zeros((0, chance.shape[1]))
+        self.scores = np.zeros((0, 1 + chance.shape[1]))
 
-    def __call__(self, words: list[str]) -> np.ndarray:
-        new = [w for w in set(words) if w not in self.places]
+    def _computed(self, runs: list[str]) -> np.ndarray:
+        words = [words_of(run) for run in runs]
+        owner = np.repeat(np.arange(len(runs)), [len(own) for own in words])
+        distinct = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(words)))}
+        scores = word_scores(list(distinct), self.lattice, self.chance)[[distinct[w] for own in words for w in own]]
+        return np.stack([np.bincount(owner, x, len(runs)) for x in (None, *scores.T)], 1)
+
+    def __call__(self, runs: list[str]) -> np.ndarray:
+        new = [r for r in set(runs) if r not in self.places]
         if len(new) + len(self.places) > REMEMBERED:
-            self.places, self.scores, new = {}, self.scores[:0], list(set(words))
-        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-        self.scores = np.concatenate([self.scores, word_scores(new, self.lattice, self.chance)])
-        return self.scores[np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))]
+            self.places, self.scores, new = {}, self.scores[:0], list(set(runs))
+        if new:
+            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+            self.scores = np.concatenate([self.scores, self._computed(new)])
+        return self.scores[np.fromiter(map(self.places.__getitem__, runs), np.int64, len(runs))]
 
 
 def expected_counts(words: list[str], weights: np.ndarray, lattice: Lattice, chance: np.ndarray) -> np.ndarray:
@@ -170,19 +183,30 @@ def expected_counts(words: list[str], weights: np.ndarray, lattice: Lattice, cha
         ahead, (_, n, most) = _forward(found, chance)[:, :, 0], found.shape
         behind = np.zeros_like(ahead)
         behind[n] = 1
+        weight = weights[at] / ahead[n]
         for start in range(n - 1, -1, -1):
             for k in range(min(n - start, most)):
-                step = chance[found[:, start, k], 0]
-                share = (np.maximum(step, UNKNOWN) if k == 0 else step) * behind[start + k + 1]
-                behind[start] += share
-                np.add.at(counts, found[:, start, k], weights[at] * ahead[start] * share / ahead[n])
+                piece = found[:, start, k]
+                some = np.flatnonzero(piece < lattice.size) if k else slice(None)
+                step = chance[piece[some], 0]
+                share = (step if k else np.maximum(step, UNKNOWN)) * behind[start + k + 1][some]
+                behind[start][some] += share
+                np.add.at(counts, piece[some], weight[some] * ahead[start][some] * share)
     counts[-1] = 0
     return counts
 
 
+def runs_of(text: str | None) -> list[str]:
+    """The lower-cased text, split at blanks and ASCII characters that are no
+    letters. Few runs differ, so each is searched only once for the letters of
+    all scripts, which takes far longer."""
+    return (text or "").lower().encode("utf-8", "surrogatepass").translate(BLANKS).decode("utf-8", "surrogatepass").split()
+
+
 def words_of(text: str | None) -> list[str]:
     """Lower-cased runs of letters, each marked as a word's start."""
-    return [BLANK + w for w in WORD.findall((text or "").lower())]
+    text = (text or "").lower()
+    return [BLANK + text] if text.isascii() and text.isalpha() else [BLANK + w for w in WORD.findall(text)]
 
 
 def learn(labelled: DataFrame, pieces: Pieces) -> tuple[list[str], np.ndarray]:
@@ -195,12 +219,18 @@ def learn(labelled: DataFrame, pieces: Pieces) -> tuple[list[str], np.ndarray]:
         counts: defaultdict[str, Counter[str]] = defaultdict(Counter)
 
         def parts() -> pa.RecordBatch:
-            rows = [(lang, w[k : k + LONG], n) for lang, own in counts.items() for w, n in own.items() for k in range(0, len(w), LONG)]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.string(), pa.int64()))], ["lang", "word", "n"])
+            merged: defaultdict[tuple[str, str], int] = defaultdict(int)
+            for lang, own in counts.items():
+                for run, n in own.items():
+                    for w in words_of(run):
+                        for k in range(0, len(w), LONG):
+                            merged[lang, w[k : k + LONG]] += n
+            columns = [lang for lang, _ in merged], [w for _, w in merged], list(merged.values())
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))], ["lang", "word", "n"])
 
         for b in batches:
             for text, lang in zip(b.column(0), b.column(1)):
-                counts[lang.as_py()].update(words_of(text.as_py()))
+                counts[lang.as_py()].update(runs_of(text.as_py()))
                 if sum(map(len, counts.values())) > REMEMBERED:
                     yield parts()
                     counts.clear()
@@ -241,24 +271,21 @@ def identify(docs: DataFrame, langs: list[str], chance: np.ndarray, pieces: Piec
     columns, ``score`` is the language's probability given the text, all
     languages being equally likely beforehand."""
     lattice, model = Lattice(pieces), docs.sparkSession.sparkContext.broadcast(chance)
-    remembered: list[WordScores] = []
+    remembered: list[RunScores] = []
 
     def texts_score(texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        words, owner = [], []
-        for i, text in enumerate(texts):
-            found = words_of(text)
-            words += found
-            owner.append(np.full(len(found), i))
-        total = np.zeros((len(texts), len(langs)))
-        owner = np.concatenate(owner).astype(np.int64)
-        if words:
-            if not remembered:
-                remembered.append(WordScores(lattice, model.value))
-            scores = remembered[0](words)
-            for i in range(len(langs)):
-                total[:, i] = np.bincount(owner, scores[:, i], len(texts))
+        runs, sizes = [], []
+        for text in texts:
+            found = runs_of(text)
+            runs += found
+            sizes.append(len(found))
+        if not remembered:
+            remembered.append(RunScores(lattice, model.value))
+        owner, scores = np.repeat(np.arange(len(texts)), sizes), remembered[0](runs)
+        words, *total = (np.bincount(owner, x, len(texts)) for x in scores.T)
+        total = np.stack(total, 1)
         odds = 10 ** np.maximum(total - total.max(1, keepdims=True), -300)
-        best, known = total.argmax(1), np.bincount(owner, minlength=len(texts)) > 0
+        best, known = total.argmax(1), words > 0
         names = [langs[i] if ok else UNDETERMINED for i, ok in zip(best, known)]
         return names, np.where(known, 1 / odds.sum(1), 0.0)
 

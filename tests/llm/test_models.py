@@ -70,6 +70,21 @@ def test_long_words_are_scored_whole(known, monkeypatch):
     assert language.words_of("½ ² Ⅷ 12 _") == []
 
 
+def test_letters_are_searched_once_for_each_run(known, monkeypatch):
+    texts = [*ODD, "Él — «sí», l’été; ΟΔΟΣ, İstanbul!½x\u00a0y\x1cz ²", "12 + 3", "½"]
+    assert [[w for run in language.runs_of(t) for w in language.words_of(run)] for t in texts] == [language.words_of(t) for t in texts]
+    searched = []
+
+    class Counted:
+        findall = staticmethod(lambda text, found=language.WORD.findall: searched.append(text) or found(text))
+
+    lattice = language.Lattice(known)
+    scores = language.RunScores(lattice, np.full((lattice.size + 1, 2), 1e-5))
+    monkeypatch.setattr(language, "WORD", Counted)
+    counts = scores(language.runs_of("Über den Fluß, l’été ½ " * 1000))[:, 0]
+    assert sorted(searched) == ["fluß", "l’été", "½", "über"] and counts.tolist() == [1, 1, 1, 2, 0] * 1000
+
+
 def test_languages_held_out(spark, small, known):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "12 + 3 ½ ² Ⅷ")], "doc_id long, text string")
