@@ -163,6 +163,14 @@ def test_nothing_to_learn_from(spark):
     assert kneser_ney.score(docs.limit(0), docs).count() == 0
 
 
+def test_model_takes_few_bytes_a_word(spark, tmp_path):
+    """Nearly all triples of the made-up text come once, which takes the most room."""
+    rng = np.random.default_rng(4)
+    texts = [(" ".join(f"w{i}" for i in rng.zipf(1.2, 2000) % 20_000),) for _ in range(100)]
+    kneser_ney.train(spark.createDataFrame(texts, "text string"), str(tmp_path))
+    assert sum(f.stat().st_size for f in tmp_path.iterdir()) < 16 * 200_000
+
+
 def test_many_ranges_need_few_open_files(tmp_path):
     """4096 ranges are searched while 256 files may be open."""
     model = kneser_ney.Model(str(tmp_path), 12, {"totals": [1, 1, 1, 1], **{level: [1, 0, 0, 0] for level in ("triple", "pair", "word")}})
